@@ -18,14 +18,17 @@ from pyspark.sql import functions as F
 from docweave.catalogue import CATALOGUE, COLLECTION
 from docweave.functions.keys import doc_key
 from docweave.operators.conform import reasons_column, source_json
-from docweave.operators.loading import documents
-from docweave.operators.versioning import call_order_resolve
+from docweave.operators.requests import (
+    DELETE_ACTIONS,
+    accepted_bodies,
+    call_writes,
+    index_misses,
+    replay_calls,
+)
 from docweave.plans.common import DEFAULT_LOAD_MS, collection, new_suffix, snapshot_docs, source
 from docweave.sinks.generations import publish, write_generation
-from docweave.sources.fetch import fetch_misses
 from docweave.sources.tables import read_table
 
-DELETE_ACTIONS = ("delete", "batch_delete")
 # Default start of the re-index window: 2026-03-01 00:00:00 UTC.
 DEFAULT_SINCE = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -34,14 +37,6 @@ def requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "reindex_requests")
 
 
-def accepted_bodies(src: DataFrame) -> DataFrame:
-    """Per exact key, the accepted source row with the highest position and its body."""
-    ok = src.filter(F.size(reasons_column(src, CATALOGUE)) == 0)
-    return ok.groupBy("rec_id").agg(
-        F.max_by(F.struct(F.col("src_seq"), source_json(CATALOGUE).alias("_source")), F.col("src_seq")).alias("_w")
-    ).select("rec_id", F.col("_w._source").alias("_source"))
-
-
 def _replace(live: DataFrame, replacements: DataFrame) -> DataFrame:
     """`live` with every document of `replacements` replaced whole."""
     kept = live.join(replacements.select("_id"), "_id", "left_anti")
@@ -72,50 +67,6 @@ def delete_by_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return snapshot_docs(spark, base_dir).join(gone, "_id", "left_anti")
 
 
-def call_writes(reqs: DataFrame, src: DataFrame, run_ms: int) -> DataFrame:
-    """Effective calls as writes: _id, _version, _deleted, _source, _call (order)."""
-    call = F.struct(F.lit(1).alias("o"), F.col("requested_at"), F.col("request_id"))
-    named = reqs.filter(F.col("rec_id").isNotNull())
-    deletes = named.filter(F.col("action").isin(*DELETE_ACTIONS)).select(
-        doc_key(F.col("rec_id")).alias("_id"),
-        F.lit(None).cast("long").alias("_version"),
-        F.lit(True).alias("_deleted"),
-        F.lit(None).cast("string").alias("_source"),
-        call.alias("_call"),
-    )
-    indexes = named.filter(F.col("action") == "index").join(accepted_bodies(src), "rec_id").select(
-        doc_key(F.col("rec_id")).alias("_id"),
-        F.lit(run_ms).cast("long").alias("_version"),
-        F.lit(False).alias("_deleted"),
-        "_source",
-        call.alias("_call"),
-    )
-    return deletes.unionByName(indexes)
-
-
-def replay_calls(live: DataFrame, writes: DataFrame) -> DataFrame:
-    """Live documents after the calls, applied in call order."""
-    start = live.select(
-        "_id",
-        "_version",
-        F.lit(False).alias("_deleted"),
-        "_source",
-        F.struct(
-            F.lit(0).alias("o"), F.lit(None).cast("timestamp").alias("requested_at"),
-            F.lit(None).cast("long").alias("request_id"),
-        ).alias("_call"),
-    )
-    final = call_order_resolve(start.unionByName(writes), F.col("_call"))
-    return final.filter(~F.col("_deleted")).select("_id", "_version", "_source")
-
-
-def index_misses(reqs: DataFrame, src: DataFrame) -> DataFrame:
-    """Index calls whose id has no accepted source row."""
-    calls = reqs.filter((F.col("action") == "index") & F.col("rec_id").isNotNull())
-    ok = src.filter(F.size(reasons_column(src, CATALOGUE)) == 0).select("rec_id")
-    return fetch_misses(calls, ok, "rec_id").select("request_id", "rec_id", "requested_at")
-
-
 def apply_reindex_requests(
     spark: SparkSession, base_dir: str, run_ms: int = DEFAULT_LOAD_MS, suffix: str | None = None
 ) -> DataFrame:

@@ -24,9 +24,24 @@ def table_schema(spark: SparkSession, base_dir: str, name: str) -> T.StructType:
     return read_table(spark, base_dir, name).schema
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def read_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The table as a file stream: every file present or added later is read once."""
+    """The table as a file stream: every file present or added later is read once.
+
+    A table stored as a folder of files is streamed from that folder; a
+    table stored as a single file is streamed from its parent folder,
+    filtered to that file name.
+    """
     reader = spark.readStream.schema(table_schema(spark, base_dir, name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(base_dir, name))
+    path = table_path(base_dir, name)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
