@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 _BLANKS = r"(?U)^[\s\p{Z}]+|[\s\p{Z}]+$"
 # A decimal or exponent number in plain ASCII notation.
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# The same number with any leading or trailing blanks; group 1 is the number.
+_PADDED_NUMBER = r"(?U)^[\s\p{Z}]*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[\s\p{Z}]*$"
 _DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _DIGITS = r"^[0-9]+$"
@@ -37,11 +39,13 @@ def trim_blanks(text: Column) -> Column:
 
 
 def _number(text: Column) -> Column:
-    """The value of a strict number text as a finite double, else null."""
-    t = trim_blanks(text)
-    value = F.when(t.rlike(_NUMBER), t.try_cast("double"))
-    finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) <= F.lit(1.7976931348623157e308))
-    return F.when(finite, value)
+    """The value of a strict number text as a finite double, else null.
+
+    One regular expression both trims the blanks and checks the notation;
+    a text that does not match gives the empty string, which casts to null.
+    """
+    value = F.regexp_extract(text, _PADDED_NUMBER, 1).try_cast("double")
+    return F.when(F.abs(value) <= F.lit(1.7976931348623157e308), value)
 
 
 def double_or_null(raw: Column) -> Column:
