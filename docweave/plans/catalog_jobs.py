@@ -385,4 +385,51 @@ def rebuild_collection(
     return publish(spark, COLLECTION, generation, n)
 
 
-publish_generation = rebuild_collection
+def publish_generation(
+    spark: SparkSession, base_dir: str, load_ms: int = DEFAULT_LOAD_MS, suffix: str | None = None
+) -> DataFrame:
+    """Publishes a freshly loaded generation as the collection, whatever the name held."""
+    generation, n = _write_load(spark, base_dir, load_ms, suffix or new_suffix(load_ms))
+    return publish(spark, COLLECTION, generation, n)
+
+
+def concurrent_publish_reads(spark: SparkSession, base_dir: str, readers: int = 3, reads: int = 4) -> DataFrame:
+    """Readers query the collection while a new generation is published.
+
+    Two generations are loaded (versions based on `load_ms` and `load_ms + 1`
+    hours apart). The first is published, then readers run counts in parallel
+    threads while the second is published; the replaced generation is dropped
+    only after the readers finish. One row per read: which generation it saw
+    and whether it saw all of that generation's rows.
+    """
+    import threading
+    import time
+
+    first_ms, second_ms = DEFAULT_LOAD_MS, DEFAULT_LOAD_MS + 3_600_000
+    g1, n1 = _write_load(spark, base_dir, first_ms, new_suffix(first_ms))
+    publish(spark, COLLECTION, g1, n1)
+    g2, n2 = _write_load(spark, base_dir, second_ms, new_suffix(second_ms))
+    seen: list[tuple] = []
+    lock = threading.Lock()
+
+    def read(reader: int) -> None:
+        for i in range(reads):
+            r = spark.table(COLLECTION).agg(
+                F.count(F.lit(1)).alias("n"), F.min("_version").alias("lo"), F.max("_version").alias("hi")
+            ).first()
+            gen = g1 if r["hi"] is not None and r["hi"] < second_ms else g2
+            whole = r["n"] == (n1 if gen == g1 else n2) and (r["lo"] >= second_ms) == (gen == g2)
+            with lock:
+                seen.append((reader, i, gen, int(r["n"]), bool(whole)))
+            time.sleep(0.25)
+
+    threads = [threading.Thread(target=read, args=(k,)) for k in range(readers)]
+    for t in threads:
+        t.start()
+    publish(spark, COLLECTION, g2, n2, drop_replaced=False)
+    for t in threads:
+        t.join()
+    spark.sql(f"DROP TABLE IF EXISTS `{g1}`")
+    return spark.createDataFrame(
+        seen, "reader int, read_no int, generation string, n_rows long, whole boolean"
+    )
