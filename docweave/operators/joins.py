@@ -18,3 +18,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def broadcast_if_bounded(df: DataFrame, upper_bound_rows: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """`df` with a broadcast hint when a known upper bound on its rows is small enough."""
+    return F.broadcast(df) if upper_bound_rows <= max_rows else df

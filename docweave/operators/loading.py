@@ -33,7 +33,7 @@ def source_pages(source: DataFrame, order_col: str, keep: tuple[str, ...] = ())
     return ranked.select(
         order_col,
         *keep,
-        F.floor(F.col("_rank") / PAGE_SIZE).cast("long").alias("page_no"),
+        F.expr(f"_rank div {PAGE_SIZE}").alias("page_no"),
         (F.col("_rank") % PAGE_SIZE).cast("int").alias("row_in_page"),
     )
 
@@ -69,19 +69,24 @@ def first_in_page(paged: DataFrame, order_col: str) -> DataFrame:
     )
 
 
-def winner_order(page_no: Column, position: Column) -> Column:
-    """Ascending order whose minimum is the surviving row of a key."""
-    return F.struct(F.negative(page_no), position)
+def winner_weight(page_no: Column, row_in_page: Column) -> Column:
+    """A long that is largest for the surviving row of a key.
+
+    Higher pages weigh more; within a page an earlier row weighs more. Both
+    parts fit one long, so the choice is a `max_by` over fixed-width values
+    that Spark aggregates in a hash table.
+    """
+    return page_no * F.lit(PAGE_SIZE) + (F.lit(PAGE_SIZE - 1) - row_in_page)
 
 
 def winners(paged: DataFrame, order_col: str) -> DataFrame:
     """Per key of accepted rows: the surviving row's position and page."""
-    best = F.min_by(F.struct(F.col(order_col), F.col("page_no")), winner_order(F.col("page_no"), F.col(order_col)))
+    weight = winner_weight(F.col("page_no"), F.col("row_in_page"))
     return (
         paged.filter("_accepted")
         .groupBy("_id")
-        .agg(best.alias("_w"))
-        .select("_id", F.col(f"_w.{order_col}").alias(order_col), F.col("_w.page_no").alias("page_no"))
+        .agg(F.max_by(F.col(order_col), weight).alias(order_col), F.max(weight).alias("_w"))
+        .select("_id", order_col, F.expr(f"_w div {PAGE_SIZE}").alias("page_no"))
     )
 
 

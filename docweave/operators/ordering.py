@@ -35,8 +35,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def _target_partitions(spark: SparkSession) -> int:
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+# Rows per range partition when numbering; narrow rows, so a partition stays
+# well within one task's memory while sorting.
+ROWS_PER_PARTITION = 4_000_000
+MAX_PARTITIONS = 100_000
+
+
+def _target_partitions(df: DataFrame) -> int:
+    """Range partitions for numbering, from the row count of the input."""
+    rows = df.count()
+    return max(1, min(MAX_PARTITIONS, -(-rows // ROWS_PER_PARTITION)))
 
 
 def with_positions(
@@ -49,7 +57,7 @@ def with_positions(
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or _target_partitions(spark)
+    n = partitions or _target_partitions(df)
     ranged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)

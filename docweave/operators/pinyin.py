@@ -6,10 +6,11 @@ smaller syllable); Han characters missing from the dictionary and all other
 tokens pass through unchanged.
 
 The work is a join, not a lookup table shipped through the driver: the
-tokens of each row are exploded with their position, joined to the best
+tokens of each row are exploded, joined to the best
 readings, and gathered back into a per-row map. The readings side is
-broadcast only after its row count has been checked against a bound; a
-larger dictionary takes a shuffle join instead.
+broadcast only after the dictionary's row count (read from Parquet
+metadata) has been checked against a bound; a larger dictionary takes a
+shuffle join instead.
 """
 
 from __future__ import annotations
@@ -18,14 +19,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docweave.functions.analysis import is_han_token
-from docweave.operators.joins import broadcast_if_small
+from docweave.operators.joins import broadcast_if_bounded
 
 
 def best_readings(dictionary: DataFrame) -> DataFrame:
-    """One row per character: (ch, syllable) with the preferred reading."""
-    return dictionary.groupBy("ch").agg(
+    """One row per character: (ch, syllable) with the preferred reading.
+
+    The result has at most as many rows as the dictionary; it is marked for
+    broadcasting only when the dictionary's row count is within the bound.
+    """
+    best = dictionary.groupBy("ch").agg(
         F.min_by("syllable", F.struct(F.negative(F.col("freq")), F.col("syllable"))).alias("syllable")
     )
+    return broadcast_if_bounded(best, dictionary.count())
 
 
 def romanize(
@@ -39,9 +45,8 @@ def romanize(
         df.select(F.col(row_key).alias("_rk"), F.explode(token_col).alias("_tok"))
         .filter(is_han_token(F.col("_tok")))
     )
-    small = broadcast_if_small(readings.select(F.col("ch").alias("_tok"), "syllable"))
     per_row = (
-        han.join(small, "_tok", "inner")
+        han.join(readings.select(F.col("ch").alias("_tok"), "syllable"), "_tok", "inner")
         .groupBy("_rk")
         .agg(F.map_from_entries(F.collect_set(F.struct("_tok", "syllable"))).alias("_readings"))
     )

@@ -95,25 +95,33 @@ def analyze_terms(
     ).drop("_kind", "_mode", "_tok", "_py")
 
 
-def match_pairs(docs: DataFrame, analyzed: DataFrame, paths: list[str], key: str = "query_id", field: str = "field") -> DataFrame:
-    """Distinct (`key`, `_id`) of every query and document that match.
+def match_pairs(
+    docs: DataFrame,
+    analyzed: DataFrame,
+    paths: list[str],
+    key: str = "query_id",
+    field: str = "field",
+    carry: tuple[str, ...] = (),
+) -> DataFrame:
+    """Distinct (`key`, `_id`, `carry`...) of every query and document that match.
 
     `paths` lists the search paths to index; queries on other paths match
-    nothing.
+    nothing. `carry` names document columns to bring along (such as a sort
+    field), so the documents are read once.
     """
     if not paths:
-        return analyzed.select(key, F.lit(None).cast("string").alias("_id")).limit(0)
+        return docs.select(F.lit(None).cast("long").alias(key), "_id", *carry).limit(0)
     entries = F.array(
         *[F.struct(F.lit(p).alias("_path"), doc_values(p).alias("_vals")) for p in paths]
     )
     index = (
-        docs.select("_id", F.explode(entries).alias("_e"))
-        .select("_id", F.col("_e._path").alias("_path"), F.explode(F.array_distinct("_e._vals")).alias("_v"))
+        docs.select("_id", *carry, F.explode(entries).alias("_e"))
+        .select("_id", *carry, F.col("_e._path").alias("_path"), F.explode(F.array_distinct("_e._vals")).alias("_v"))
     )
     wanted = analyzed.filter(F.col("terms").isNotNull() & F.col(field).isin(paths)).select(
         key, F.col(field).alias("_path"), F.explode(F.array_distinct("terms")).alias("_v")
     )
-    return wanted.join(index, ["_path", "_v"], "inner").select(key, "_id").distinct()
+    return wanted.join(index, ["_path", "_v"], "inner").select(key, "_id", *carry).distinct()
 
 
 def ranked_top(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:

@@ -21,14 +21,14 @@ from docweave.operators.conform import (
     source_json,
     with_pinyin,
 )
-from docweave.operators.joins import broadcast_if_small
+from docweave.operators.joins import broadcast_if_bounded
 from docweave.operators.loading import (
     accepted_keys,
     first_in_page,
     paged_keys,
     rejects,
     source_pages as pages_of,
-    winner_order,
+    winner_weight,
 )
 from docweave.operators.pinyin import romanize
 from docweave.plans.common import DEFAULT_LOAD_MS, collection, new_suffix, readings, source
@@ -284,7 +284,7 @@ def duplicate_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_distinct("page_no").alias("n_pages"),
-            F.min_by(F.col(SEQ), winner_order(F.col("page_no"), F.col(SEQ))).alias("winner_src_seq"),
+            F.max_by(F.col(SEQ), winner_weight(F.col("page_no"), F.col("row_in_page"))).alias("winner_src_seq"),
             (F.count_distinct("_body") == 1).alias("same_body"),
         )
         .filter(F.col("n_rows") >= 2)
@@ -309,7 +309,8 @@ def _title_han(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pinyin_dict_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Han characters used in titles that have no reading in the dictionary."""
-    known = broadcast_if_small(read_table(spark, base_dir, "pinyin_dict").select("ch").distinct())
+    dictionary = read_table(spark, base_dir, "pinyin_dict")
+    known = broadcast_if_bounded(dictionary.select("ch").distinct(), dictionary.count())
     return (
         _title_han(spark, base_dir)
         .join(known, "ch", "left_anti")
@@ -330,7 +331,9 @@ def polyphone_titles(spark: SparkSession, base_dir: str) -> DataFrame:
         .select("ch", "chosen", F.array_remove("_all", F.col("chosen")).alias("others"))
     )
     used = _title_han(spark, base_dir).groupBy("ch").agg(F.count_distinct(SEQ).alias("n_titles"))
-    return used.join(broadcast_if_small(several), "ch").select("ch", "chosen", "others", "n_titles")
+    return used.join(broadcast_if_bounded(several, dictionary.count()), "ch").select(
+        "ch", "chosen", "others", "n_titles"
+    )
 
 
 # Fetch by id ---------------------------------------------------------------

@@ -91,11 +91,11 @@ def batch_term_search(spark: SparkSession, base_dir: str) -> DataFrame:
     queries = _queries(spark, base_dir)
     analyzed = analyze_terms(queries, readings(spark, base_dir))
     docs = collection(spark, base_dir)
-    pairs = match_pairs(docs, analyzed, _requested_paths(queries))
+    sort_name = CATALOGUE.sort_field.name
+    pairs = match_pairs(docs, analyzed, _requested_paths(queries), carry=(sort_name,))
     k = F.coalesce(F.col("k"), F.lit(DEFAULT_K))
     k_max = queries.agg(F.max(k)).first()[0] or DEFAULT_K
-    sort_name = CATALOGUE.sort_field.name
-    hits = pairs.join(docs.select("_id", sort_name), "_id").join(queries.select("query_id", k.alias("_k")), "query_id")
+    hits = pairs.join(queries.select("query_id", k.alias("_k")), "query_id")
     top = ranked_top_per_group(hits, "query_id", _default_sort(), F.col("_k"), int(k_max))
     return top.select("query_id", F.col("rank").cast("int").alias("rank"), "_id", sort_name)
 
