@@ -14,6 +14,10 @@ _NUMBER = regex.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
+def is_han(token):
+    return regex.fullmatch(r"\p{Han}", token) is not None
+
+
 def tokens(s):
     return None if s is None else _TOKEN.findall(s.lower())
 
