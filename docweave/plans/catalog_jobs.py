@@ -39,6 +39,54 @@ from docweave.spec import FieldType
 
 SEQ = "src_seq"
 
+# DuckDB statements of what some jobs return, over views named as the tables.
+SOURCE_PAGES_SQL = """
+SELECT src_seq,
+       (row_number() OVER (ORDER BY src_seq) - 1) // 500 AS page_no,
+       CAST((row_number() OVER (ORDER BY src_seq) - 1) % 500 AS INTEGER) AS row_in_page
+FROM catalog_source
+"""
+
+DOC_ID_SQL = """
+SELECT src_seq, rec_id,
+       CASE WHEN rec_id IS NULL THEN NULL
+            WHEN strlen(rec_id) <= 512 THEN rec_id
+            ELSE sha256(rec_id) END AS _id
+FROM catalog_source
+"""
+
+FIELD_KEYWORD_SQL = """
+SELECT src_seq, rec_id, category, CAST(shop.shop_id AS VARCHAR) AS shop_id, shop.city AS city
+FROM catalog_source
+"""
+
+TEXT_RAW_LOWER_SQL = """
+SELECT src_seq, lower(brand) AS brand_lower, lower(title) AS title_lower
+FROM catalog_source
+"""
+
+BRAND_VARIANT_REPORT_SQL = """
+SELECT lower(brand) AS brand_lower, list_sort(list_distinct(list(brand))) AS spellings, count(*) AS n_rows
+FROM catalog_source
+WHERE brand IS NOT NULL
+GROUP BY 1
+HAVING count(DISTINCT brand) >= 2
+"""
+
+SOURCE_FETCH_BY_ID_SQL = """
+SELECT q.request_id, s.src_seq, s.rec_id
+FROM reindex_requests q JOIN catalog_source s ON s.rec_id = q.rec_id
+WHERE q.action = 'index' AND q.rec_id IS NOT NULL
+"""
+
+SOURCE_FETCH_MISSES_SQL = """
+SELECT rec_id, count(*) AS n_requests, min(requested_at) AS first_at
+FROM reindex_requests q
+WHERE action = 'index' AND rec_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM catalog_source s WHERE s.rec_id = q.rec_id)
+GROUP BY rec_id
+"""
+
 
 def _field(df: DataFrame, name: str):
     f = CATALOGUE.field(name)
