@@ -126,13 +126,13 @@ def _build(f: FieldSpec, c: Column, dt: T.DataType, path: str, pinyin: dict[str,
             FieldSpec(f.name, FieldType.OBJECT, fields=f.fields), x, et, path, {}
         )
         value = F.transform(c, lambda x: inner(x).value)
-        n = len(inner(F.lit(None).cast(et)).failures)
+        paths = [p for p, _ in inner(F.lit(None).cast(et)).failures]
+
+        def failed_at(i: int):
+            return lambda x: inner(x).failures[i][1]
+
         failures = [
-            (
-                inner(F.lit(None).cast(et)).failures[i][0],
-                F.coalesce(F.exists(c, lambda x, i=i: inner(x).failures[i][1]), F.lit(False)),
-            )
-            for i in range(n)
+            (p, F.coalesce(F.exists(c, failed_at(i)), F.lit(False))) for i, p in enumerate(paths)
         ]
         return _Built(value, failures)
     value, failed = _scalar(f.type, c, dt)
