@@ -2,7 +2,8 @@
 
 The collection is what a full rebuild publishes from the catalogue source;
 each job builds it lazily so that Catalyst prunes it to the columns the job
-reads.
+reads. Pass `docs` (for example `spark.table("goods")`) to search an
+already published collection instead of rebuilding it.
 """
 
 from __future__ import annotations
@@ -53,44 +54,50 @@ def query_term_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
     return _analyzed(spark, base_dir).select("query_id", "field", "terms", "mode")
 
 
-def _pairs_for(spark: SparkSession, base_dir: str, field: str) -> DataFrame:
+def _docs(spark: SparkSession, base_dir: str, docs: DataFrame | None) -> DataFrame:
+    return collection(spark, base_dir) if docs is None else docs
+
+
+def _pairs_for(spark: SparkSession, base_dir: str, field: str, docs: DataFrame | None) -> DataFrame:
     analyzed = _analyzed(spark, base_dir, field)
-    return match_pairs(collection(spark, base_dir), analyzed, [field])
+    return match_pairs(_docs(spark, base_dir, docs), analyzed, [field])
 
 
-def pinyin_search(spark: SparkSession, base_dir: str) -> DataFrame:
+def pinyin_search(spark: SparkSession, base_dir: str, docs: DataFrame | None = None) -> DataFrame:
     """Latin-letter queries answered through the title's pinyin sub-field."""
-    return _pairs_for(spark, base_dir, "title.pinyin")
+    return _pairs_for(spark, base_dir, "title.pinyin", docs)
 
 
-def raw_lower_match(spark: SparkSession, base_dir: str) -> DataFrame:
+def raw_lower_match(spark: SparkSession, base_dir: str, docs: DataFrame | None = None) -> DataFrame:
     """Case-insensitive whole-title lookups."""
-    return _pairs_for(spark, base_dir, "title.raw_lower")
+    return _pairs_for(spark, base_dir, "title.raw_lower", docs)
 
 
-def copy_to_search(spark: SparkSession, base_dir: str) -> DataFrame:
+def copy_to_search(spark: SparkSession, base_dir: str, docs: DataFrame | None = None) -> DataFrame:
     """Queries over subtitle and body together through all_text."""
-    return _pairs_for(spark, base_dir, "all_text")
+    return _pairs_for(spark, base_dir, "all_text", docs)
 
 
-def tag_filter(spark: SparkSession, base_dir: str) -> DataFrame:
+def tag_filter(spark: SparkSession, base_dir: str, docs: DataFrame | None = None) -> DataFrame:
     """Exact keyword filter on the multi-valued tags field."""
-    return _pairs_for(spark, base_dir, "tags")
+    return _pairs_for(spark, base_dir, "tags", docs)
 
 
-def field_match(spark: SparkSession, base_dir: str, field: str = "title", term: str = "mini") -> DataFrame:
+def field_match(
+    spark: SparkSession, base_dir: str, field: str = "title", term: str = "mini", docs: DataFrame | None = None
+) -> DataFrame:
     """Documents matching one term on one field or sub-field."""
     params = spark.createDataFrame([(0, field, term)], "query_id long, field string, term string")
     analyzed = analyze_terms(params, readings(spark, base_dir))
     paths = [field] if field in PATHS else []
-    return match_pairs(collection(spark, base_dir), analyzed, paths).select("_id")
+    return match_pairs(_docs(spark, base_dir, docs), analyzed, paths).select("_id")
 
 
-def batch_term_search(spark: SparkSession, base_dir: str) -> DataFrame:
+def batch_term_search(spark: SparkSession, base_dir: str, docs: DataFrame | None = None) -> DataFrame:
     """Every logged query's best k hits by the default sort."""
     queries = _queries(spark, base_dir)
     analyzed = analyze_terms(queries, readings(spark, base_dir))
-    docs = collection(spark, base_dir)
+    docs = _docs(spark, base_dir, docs)
     sort_name = CATALOGUE.sort_field.name
     pairs = match_pairs(docs, analyzed, _requested_paths(queries), carry=(sort_name,))
     k = F.coalesce(F.col("k"), F.lit(DEFAULT_K))
@@ -100,23 +107,33 @@ def batch_term_search(spark: SparkSession, base_dir: str) -> DataFrame:
     return top.select("query_id", F.col("rank").cast("int").alias("rank"), "_id", sort_name)
 
 
-def sort_default_topk(spark: SparkSession, base_dir: str, k: int = DEFAULT_K) -> DataFrame:
+def sort_default_topk(
+    spark: SparkSession, base_dir: str, k: int = DEFAULT_K, docs: DataFrame | None = None
+) -> DataFrame:
     """The first k documents by the default sort: newest listing first."""
-    docs = collection(spark, base_dir).select("_id", "listed_at")
+    docs = _docs(spark, base_dir, docs).select("_id", "listed_at")
     top = ranked_top(docs, _default_sort(), k)
     return top.select(F.col("rank").cast("int").alias("rank"), "_id", "listed_at")
 
 
-def pinyin_sort_topk(spark: SparkSession, base_dir: str, k: int = DEFAULT_K) -> DataFrame:
+def pinyin_sort_topk(
+    spark: SparkSession, base_dir: str, k: int = DEFAULT_K, docs: DataFrame | None = None
+) -> DataFrame:
     """The first k documents by romanized title, so Han names sort by reading."""
-    docs = collection(spark, base_dir).select("_id", F.col("title.pinyin_raw").alias("pinyin_raw"))
+    docs = _docs(spark, base_dir, docs).select("_id", F.col("title.pinyin_raw").alias("pinyin_raw"))
     top = ranked_top(docs, [F.col("pinyin_raw").asc_nulls_last(), F.col("_id").asc()], k)
     return top.select(F.col("rank").cast("int").alias("rank"), "_id", "pinyin_raw")
 
 
-def shop_topk(spark: SparkSession, base_dir: str, shop_id: str | None = None, k: int = DEFAULT_K) -> DataFrame:
+def shop_topk(
+    spark: SparkSession,
+    base_dir: str,
+    shop_id: str | None = None,
+    k: int = DEFAULT_K,
+    docs: DataFrame | None = None,
+) -> DataFrame:
     """Newest k documents of one shop (by default the shop with most documents)."""
-    docs = collection(spark, base_dir).select("_id", "listed_at", F.col("shop.shop_id").alias("_shop"))
+    docs = _docs(spark, base_dir, docs).select("_id", "listed_at", F.col("shop.shop_id").alias("_shop"))
     if shop_id is None:
         busiest = (
             docs.filter(F.col("_shop").isNotNull())
@@ -132,17 +149,21 @@ def shop_topk(spark: SparkSession, base_dir: str, shop_id: str | None = None, k:
     return top.select(F.col("rank").cast("int").alias("rank"), "_id", "listed_at")
 
 
-def highlight_tags(spark: SparkSession, base_dir: str, term: str = "the", field: str = "body") -> DataFrame:
+def highlight_tags(
+    spark: SparkSession, base_dir: str, term: str = "the", field: str = "body", docs: DataFrame | None = None
+) -> DataFrame:
     """Documents whose field holds a term token, with every occurrence tagged."""
-    docs = collection(spark, base_dir).select("_id", F.col(field).alias("_f"))
+    docs = _docs(spark, base_dir, docs).select("_id", F.col(field).alias("_f"))
     term_tokens = analysis.tokens(F.lit(term))
     hits = docs.filter(analysis.shares_token(F.col("_f.tokens"), term_tokens))
     return hits.select("_id", analysis.highlight(F.col("_f.raw"), term_tokens).alias("fragment"))
 
 
-def longest_docs_with_term(spark: SparkSession, base_dir: str, term: str = "the") -> DataFrame:
+def longest_docs_with_term(
+    spark: SparkSession, base_dir: str, term: str = "the", docs: DataFrame | None = None
+) -> DataFrame:
     """The ten longest bodies holding a term, with the term highlighted."""
-    docs = collection(spark, base_dir).select("_id", "body")
+    docs = _docs(spark, base_dir, docs).select("_id", "body")
     term_tokens = analysis.tokens(F.lit(term))
     hits = docs.filter(analysis.shares_token(F.col("body.tokens"), term_tokens)).select(
         "_id", F.col("body.raw").alias("_raw"), F.char_length("body.raw").cast("int").alias("n_chars")
@@ -156,8 +177,8 @@ def longest_docs_with_term(spark: SparkSession, base_dir: str, term: str = "the"
     )
 
 
-def hits_without_document(spark: SparkSession, base_dir: str) -> DataFrame:
+def hits_without_document(spark: SparkSession, base_dir: str, docs: DataFrame | None = None) -> DataFrame:
     """Search hits pointing at ids the published collection does not hold."""
     hits = read_table(spark, base_dir, "search_hits").select("query_id", "hit_rank", "hit_id").distinct()
-    ids = collection(spark, base_dir).select(F.col("_id").alias("hit_id"))
+    ids = _docs(spark, base_dir, docs).select(F.col("_id").alias("hit_id"))
     return hits.join(ids, "hit_id", "left_anti").select("query_id", "hit_rank", "hit_id")

@@ -43,3 +43,15 @@ def test_generation_must_be_new(spark):
     with pytest.raises(GenerationExists):
         _gen(spark, "test_d1", [("2", "2")])
     assert [r.name for r in spark.table("test_d1").collect()] == ["1"]
+
+
+def test_search_on_published_collection(spark, data_root):
+    from docweave.plans import catalog_jobs, search_jobs
+
+    base = f"{data_root}/sf0.001"
+    published = catalog_jobs.rebuild_collection(spark, base)
+    lazy = search_jobs.batch_term_search(spark, base).collect()
+    stored = search_jobs.batch_term_search(spark, base, docs=published).collect()
+    assert sorted(map(tuple, lazy)) == sorted(map(tuple, stored))
+    assert search_jobs.longest_docs_with_term(spark, base, docs=spark.table("goods")).collect() == \
+        search_jobs.longest_docs_with_term(spark, base).collect()
