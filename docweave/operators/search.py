@@ -69,7 +69,9 @@ def analyze_terms(
 ) -> DataFrame:
     """`queries` plus `terms` (the analyzed term) and `mode` (any or whole).
 
-    A null term, or a path that is not searchable, gives null terms and mode.
+    `mode` follows the field: `any` for token paths, `whole` for one-token
+    paths. A null term gives null terms; a path that is not searchable gives
+    null terms and mode.
     """
     kind = F.lit(None).cast("string")
     mode = F.lit(None).cast("string")
@@ -91,7 +93,7 @@ def analyze_terms(
     )
     usable = t.isNotNull() & F.col("_kind").isNotNull()
     return staged.withColumn("terms", F.when(usable, terms)).withColumn(
-        "mode", F.when(usable, F.col("_mode"))
+        "mode", F.col("_mode")
     ).drop("_kind", "_mode", "_tok", "_py")
 
 

@@ -204,3 +204,27 @@ def test_result_pages(spark, base, rows):
         want |= {(q.query_id, r) for r in ranks}
     got = {(r.query_id, r.hit_rank) for r in hit_jobs.result_pages(spark, base).collect()}
     assert got == want
+
+
+def test_query_term_analysis(spark, base, rows):
+    readings = _best_readings(rows)
+    token_fields = {"title", "body", "all_text", "brand", "shop.shop_name"}
+    exact = {"title.raw", "brand.raw", "tags", "category", "variants.color"}
+    want = {}
+    for q in rows["search_queries"]:
+        t = q.term
+        if q.field in token_fields:
+            terms, mode = (None if t is None else brute.tokens(t)), "any"
+        elif q.field == "title.pinyin":
+            terms, mode = (None if t is None else [readings.get(x, x) for x in brute.tokens(t)]), "any"
+        elif q.field == "title.pinyin_raw":
+            terms, mode = (None if t is None else ["".join(readings.get(x, x) for x in brute.tokens(t))]), "whole"
+        elif q.field == "title.raw_lower":
+            terms, mode = (None if t is None else [t.lower()]), "whole"
+        elif q.field in exact:
+            terms, mode = (None if t is None else [t]), "whole"
+        else:
+            terms, mode = None, None
+        want[q.query_id] = (q.field, terms, mode)
+    got = {r.query_id: (r.field, r.terms, r.mode) for r in search_jobs.query_term_analysis(spark, base).collect()}
+    assert got == want
