@@ -5,7 +5,7 @@ Han token becomes the syllable with the highest frequency (ties go to the
 smaller syllable); Han characters missing from the dictionary and all other
 tokens pass through unchanged.
 
-The work is a join, not a lookup table shipped through the driver: the
+The work is a join, not a lookup table shipped through the Spark driver: the
 tokens of each row are exploded, joined to the best
 readings, and gathered back into a per-row map. The readings side is
 broadcast only after the dictionary's row count (read from Parquet

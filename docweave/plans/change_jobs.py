@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docweave.catalogue import CATALOGUE, COLLECTION, RECORD_SCHEMA
@@ -99,6 +99,29 @@ def hot_key_report(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame
     )
 
 
+def change_lag_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid changes per hour of lag (arrival minus version time), with cumulative share.
+
+    Shows how late changes arrive, to choose how far back a replay or a
+    rebuild must look so that late writes are not lost.
+    """
+    v = _valid(spark, base_dir)
+    total = v.count()
+    lag_hour = F.floor((F.unix_millis(F.col("arrived_at")) - F.col("version_ms")) / F.lit(3_600_000))
+    per_hour = v.groupBy(lag_hour.cast("long").alias("lag_hour")).agg(F.count(F.lit(1)).alias("n_changes"))
+    # One row per hour of lag: the running sum runs over this small table only.
+    running = F.sum("n_changes").over(
+        Window.orderBy("lag_hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    denominator = F.lit(float(max(total, 1)))
+    return per_hour.select(
+        "lag_hour",
+        "n_changes",
+        (F.col("n_changes") / denominator).alias("share"),
+        (running / denominator).alias("cumulative_share"),
+    )
+
+
 def version_tie_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys whose valid changes share a version, and the change the tie rules keep."""
     v = _valid(spark, base_dir)

@@ -182,3 +182,21 @@ def hits_without_document(spark: SparkSession, base_dir: str, docs: DataFrame |
     hits = read_table(spark, base_dir, "search_hits").select("query_id", "hit_rank", "hit_id").distinct()
     ids = _docs(spark, base_dir, docs).select(F.col("_id").alias("hit_id"))
     return hits.join(ids, "hit_id", "left_anti").select("query_id", "hit_rank", "hit_id")
+
+
+def shop_skew_report(spark: SparkSession, base_dir: str, k: int = 20, docs: DataFrame | None = None) -> DataFrame:
+    """The k shops holding the most documents and their share of the collection.
+
+    Shows how large the biggest key groups are (one shop may hold a large
+    share of all documents), to size per-shop queries and skew handling.
+    """
+    d = _docs(spark, base_dir, docs).select(F.col("shop.shop_id").alias("shop_id"))
+    total = d.count()
+    counts = d.filter(F.col("shop_id").isNotNull()).groupBy("shop_id").agg(F.count(F.lit(1)).alias("n_docs"))
+    top = ranked_top(counts, [F.col("n_docs").desc(), F.col("shop_id").asc()], k)
+    return top.select(
+        F.col("rank").cast("int").alias("rank"),
+        "shop_id",
+        "n_docs",
+        (F.col("n_docs") / F.lit(float(max(total, 1)))).alias("share"),
+    )

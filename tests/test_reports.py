@@ -228,3 +228,26 @@ def test_query_term_analysis(spark, base, rows):
         want[q.query_id] = (q.field, terms, mode)
     got = {r.query_id: (r.field, r.terms, r.mode) for r in search_jobs.query_term_analysis(spark, base).collect()}
     assert got == want
+
+
+def test_change_lag_histogram(spark, base, rows):
+    from test_changes import valid_changes
+
+    from docweave.plans import change_jobs
+
+    valid = valid_changes(spark, base)
+    hours = Counter()
+    epoch = __import__("datetime").datetime(1970, 1, 1)
+    for c in valid:
+        ms = int((c["at"] - epoch).total_seconds() * 1000 // 1)
+        hours[(ms - c["v"]) // 3_600_000] += 1
+    got = {r.lag_hour: (r.n_changes, r.share) for r in change_jobs.change_lag_histogram(spark, base).collect()}
+    assert got == {h: (n, n / len(valid)) for h, n in hours.items()}
+
+
+def test_shop_skew(spark, base, rows):
+    docs = common.collection(spark, base).select("shop").collect()
+    shops = Counter(d.shop.shop_id for d in docs if d.shop is not None and d.shop.shop_id is not None)
+    top = sorted(shops.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
+    got = [(r.rank, r.shop_id, r.n_docs) for r in search_jobs.shop_skew_report(spark, base).collect()]
+    assert sorted(got) == [(i + 1, s, n) for i, (s, n) in enumerate(top)]
