@@ -62,9 +62,15 @@ def once(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["change_id"])
 
 
-def valid_changes(changes: DataFrame, payload_ok: Column | None = None) -> DataFrame:
-    """Valid changes, each once: change_id, _id, op, version_ms, arrived_at, payload."""
-    checked = once(changes).withColumn("_reasons", change_reasons(changes, payload_ok=payload_ok))
+def valid_changes(changes: DataFrame, payload_ok: Column | None = None, dedupe: bool = True) -> DataFrame:
+    """Valid changes: change_id, _id, op, version_ms, arrived_at, payload.
+
+    With `dedupe` each change id appears once, which counts need. Resolution
+    does not: an exact copy of a change never changes the winner, so
+    `resolve` can take the rows as delivered and skip that shuffle.
+    """
+    rows = once(changes) if dedupe else changes
+    checked = rows.withColumn("_reasons", change_reasons(changes, payload_ok=payload_ok))
     return checked.filter(F.size("_reasons") == 0).select(
         "change_id",
         doc_key(F.col("rec_id")).alias("_id"),

@@ -140,7 +140,8 @@ def version_tie_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Snapshot plus every valid change, resolved per key (tombstones kept)."""
-    writes = live_as_writes(snapshot_docs(spark, base_dir)).unionByName(as_writes(_valid(spark, base_dir)))
+    valid = valid_changes(changes(spark, base_dir), dedupe=False)
+    writes = live_as_writes(snapshot_docs(spark, base_dir)).unionByName(as_writes(valid))
     return resolve(writes)
 
 
@@ -223,7 +224,7 @@ def rebuild_with_replay(
     )
     checked = late.join(body_ok, "change_id", "left")
     payload_ok = is_json_object(F.col("payload")) & F.coalesce(F.col("_values_ok"), F.lit(False))
-    replay = valid_changes(checked, payload_ok=payload_ok)
+    replay = valid_changes(checked, payload_ok=payload_ok, dedupe=False)
     state = resolve(live_as_writes(rebuilt).unionByName(as_writes(replay)))
     docs = _parsed_body(live(state), "_source")
     conformed = conform(

@@ -60,7 +60,7 @@ def apply_changes(
     """Starts the stream; the collection `name` is republished as batches apply."""
 
     def merge(previous: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-        return resolve(previous.unionByName(as_writes(valid_changes(batch))))
+        return resolve(previous.unionByName(as_writes(valid_changes(batch, dedupe=False))))
 
     sink = StateSink(
         spark,
