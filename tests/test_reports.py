@@ -251,3 +251,64 @@ def test_shop_skew(spark, base, rows):
     top = sorted(shops.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
     got = [(r.rank, r.shop_id, r.n_docs) for r in search_jobs.shop_skew_report(spark, base).collect()]
     assert sorted(got) == [(i + 1, s, n) for i, (s, n) in enumerate(top)]
+
+
+def _snapshot(rows):
+    return {r.doc_id: (r.doc_version, json.loads(r.source_json)) for r in rows["index_snapshot"]}
+
+
+def _docs(df):
+    return {r._id: (r._version, json.loads(r._source)) for r in df.collect()}
+
+
+def test_upsert_and_delete_by_ids(spark, base, rows):
+    best = {}
+    for r in _accepted(spark, base, rows):
+        if r.rec_id not in best or r.src_seq > best[r.rec_id]:
+            best[r.rec_id] = r.src_seq
+    bodies = {r.src_seq: json.loads(r._source) for r in catalog_jobs.doc_serialize(spark, base).collect()}
+    want = _snapshot(rows)
+    for c in rows["reindex_requests"]:
+        if c.action == "index" and c.rec_id in best:
+            want[brute.key(c.rec_id)] = (9, bodies[best[c.rec_id]])
+    assert _docs(request_jobs.upsert_by_id(spark, base, run_ms=9)) == want
+    gone = {brute.key(c.rec_id) for c in rows["reindex_requests"]
+            if c.action in ("delete", "batch_delete") and c.rec_id is not None}
+    want = {k: v for k, v in _snapshot(rows).items() if k not in gone}
+    assert _docs(request_jobs.delete_by_ids(spark, base)) == want
+
+
+def test_modified_since_and_stale(spark, base, rows):
+    import datetime as dt
+
+    since = dt.datetime(2026, 2, 1)
+    bodies = {r.src_seq: json.loads(r._source) for r in catalog_jobs.doc_serialize(spark, base).collect()}
+    accepted = _accepted(spark, base, rows)
+    best = {}
+    for r in accepted:
+        if r.modified_at >= since:
+            k = brute.key(r.rec_id)
+            if k not in best or r.src_seq > best[k]:
+                best[k] = r.src_seq
+    want = _snapshot(rows)
+    want.update({k: (3, bodies[s]) for k, s in best.items()})
+    got = request_jobs.reindex_modified_since(spark, base, since=since.replace(tzinfo=dt.timezone.utc), run_ms=3)
+    assert _docs(got) == want
+    keys = {brute.key(r.rec_id) for r in accepted}
+    want = {k: v for k, v in _snapshot(rows).items() if k in keys}
+    from docweave.plans.common import snapshot_docs
+
+    kept = snapshot_docs(spark, base).join(request_jobs._accepted_ids(common.source(spark, base)), "_id", "left_semi")
+    assert _docs(kept) == want
+
+
+def test_rebuild_drop_report(spark, base, rows):
+    accepted = {brute.key(r.rec_id) for r in _accepted(spark, base, rows)}
+    per_key = Counter(brute.key(r.rec_id) for r in rows["catalog_source"] if r.rec_id is not None)
+    want = {}
+    for r in rows["index_snapshot"]:
+        if r.doc_id not in accepted:
+            n = per_key.get(r.doc_id, 0)
+            want[r.doc_id] = ("rejected" if n else "missing", n)
+    got = {r._id: (r.cause, r.n_source_rows) for r in request_jobs.rebuild_drop_report(spark, base).collect()}
+    assert got == want
