@@ -138,3 +138,29 @@ def call_order_resolve(writes: DataFrame, order: Column) -> DataFrame:
     cols = [c for c in writes.columns if c != "_id"]
     best = F.max_by(F.struct(*[F.col(c) for c in cols]), order)
     return writes.groupBy("_id").agg(best.alias("_w")).select("_id", *[F.col(f"_w.{c}").alias(c) for c in cols])
+
+
+def merge_into_state(state: DataFrame, writes: DataFrame) -> DataFrame:
+    """A resolved state with new writes applied (same columns as `state`).
+
+    The new writes are resolved among themselves first (a shuffle of the
+    writes only), then joined to the state on `_id`. When the state is a
+    table bucketed by `_id`, the join reads it in place: only the writes
+    move. Per key the write that wins by external versioning is kept.
+    """
+    cols = [c for c in state.columns if c != "_id"]
+    fresh = resolve(writes.select("_id", *cols))
+    s = state.select("_id", F.struct(*[F.col(c) for c in cols]).alias("_s"))
+    n = fresh.select("_id", F.struct(*[F.col(c) for c in cols]).alias("_n"))
+
+    def order(x: str) -> Column:
+        return version_order(
+            F.col(f"{x}._version"), F.col(f"{x}._deleted"), F.col(f"{x}._origin"),
+            F.col(f"{x}._arrived_at"), F.col(f"{x}._change_id"),
+        )
+
+    joined = s.join(n, "_id", "full_outer")
+    pick = F.when(F.col("_n").isNull(), F.col("_s")).when(F.col("_s").isNull(), F.col("_n")).when(
+        order("_n") < order("_s"), F.col("_n")
+    ).otherwise(F.col("_s"))
+    return joined.select("_id", pick.alias("_w")).select("_id", *[F.col(f"_w.{c}").alias(c) for c in cols])

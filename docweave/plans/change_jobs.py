@@ -18,6 +18,7 @@ from docweave.operators.versioning import (
     is_json_object,
     live,
     live_as_writes,
+    merge_into_state,
     once,
     resolve,
     valid_changes,
@@ -190,17 +191,33 @@ def payload_conform(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _write_state(spark: SparkSession, state: DataFrame, suffix: str) -> DataFrame:
-    """Writes a resolved state (tombstones included) and publishes its live rows."""
+    """Writes a resolved state (tombstones included) and publishes its live rows.
+
+    The state table is bucketed by `_id`, so the next batch applied to it
+    joins without shuffling the state.
+    """
     generation = f"{COLLECTION}{suffix}"
     state_table = f"{generation}__state"
-    write_generation(state, state_table)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_generation(state, state_table, buckets=buckets)
     n = write_generation(live(spark.table(state_table)), generation)
     return publish(spark, COLLECTION, generation, n)
 
 
-def apply_change_batch(spark: SparkSession, base_dir: str, suffix: str | None = None) -> DataFrame:
-    """The whole change feed applied at once to the snapshot; next generation published."""
-    state = _state(spark, base_dir)
+def apply_change_batch(
+    spark: SparkSession, base_dir: str, suffix: str | None = None, previous_state: str | None = None
+) -> DataFrame:
+    """The whole change feed applied at once; next generation written and published.
+
+    The run starts from the snapshot, or from the state table a previous run
+    wrote (`previous_state`, tombstones included), so feeds can be applied
+    in consecutive runs.
+    """
+    if previous_state is None:
+        state = _state(spark, base_dir)
+    else:
+        valid = valid_changes(changes(spark, base_dir), dedupe=False)
+        state = merge_into_state(spark.table(previous_state), as_writes(valid))
     return _write_state(spark, state, suffix or new_suffix(DEFAULT_LOAD_MS))
 
 

@@ -40,12 +40,20 @@ def _qualified(spark: SparkSession, name: str) -> str:
     return f"spark_catalog.`{db}`.`{name}`"
 
 
-def write_generation(df: DataFrame, table: str) -> int:
-    """Writes `df` as a new table; fails if the table exists. Returns its row count."""
+def write_generation(df: DataFrame, table: str, buckets: int | None = None, bucket_col: str = "_id") -> int:
+    """Writes `df` as a new table; fails if the table exists. Returns its row count.
+
+    With `buckets`, rows are hash-bucketed and sorted by `bucket_col`, so a
+    later join or aggregation on that column reads the table without
+    shuffling it.
+    """
     spark = df.sparkSession
     if spark.catalog.tableExists(table):
         raise GenerationExists(table)
-    df.write.mode("errorifexists").format("parquet").saveAsTable(table)
+    writer = df.write.mode("errorifexists").format("parquet")
+    if buckets:
+        writer = writer.bucketBy(buckets, bucket_col).sortBy(bucket_col)
+    writer.saveAsTable(table)
     return spark.table(table).count()
 
 

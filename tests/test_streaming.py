@@ -68,3 +68,22 @@ def test_quarantine_stream_lists_each_invalid_row_once(spark, data_root, scratch
     assert all(r.reasons for r in got)
     valid = {r.change_id for r in change_jobs._valid(spark, src).collect()}
     assert not valid & set(ids)
+
+
+def test_consecutive_batch_runs_equal_one_run(spark, data_root, scratch):
+    import os
+
+    from docweave.sinks.generations import GENERATION_PROPERTY
+
+    src = f"{data_root}/odd"
+    want = _docs(change_jobs._state(spark, src).filter("NOT _deleted").select("_id", "_version", "_source"))
+    changes = read_table(spark, src, "record_changes")
+    half = F.abs(F.xxhash64("change_id")) % 2
+    for name, part in (("first", 0), ("second", 1)):
+        os.makedirs(f"{scratch}/{name}")
+        shutil.copy(f"{src}/index_snapshot.parquet", f"{scratch}/{name}/index_snapshot.parquet")
+        changes.filter(half == part).write.parquet(f"{scratch}/{name}/record_changes.parquet")
+    change_jobs.apply_change_batch(spark, f"{scratch}/first", suffix="_run1")
+    got = change_jobs.apply_change_batch(spark, f"{scratch}/second", suffix="_run2", previous_state="goods_run1__state")
+    assert _docs(got) == want
+    assert GENERATION_PROPERTY
