@@ -238,6 +238,6 @@ def conform(
     )
 
 
-def source_json(spec: DocSpec, df: DataFrame | None = None) -> Column:
+def source_json(spec: DocSpec) -> Column:
     """The stored body: JSON of the stored columns, null values left out."""
     return F.to_json(F.struct(*[F.col(c) for c in spec.stored]))

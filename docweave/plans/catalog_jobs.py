@@ -15,7 +15,6 @@ from docweave.functions.keys import MAX_KEY_BYTES, doc_key
 from docweave.operators.conform import (
     _build,
     conform,
-    conformed_columns,
     failures_column,
     reasons_column,
     source_json,
@@ -35,7 +34,6 @@ from docweave.plans.common import DEFAULT_LOAD_MS, collection, new_suffix, readi
 from docweave.sinks.generations import publish, write_generation
 from docweave.sources.fetch import fetch_by_id, fetch_misses
 from docweave.sources.tables import read_table
-from docweave.spec import FieldType
 
 SEQ = "src_seq"
 

@@ -19,7 +19,6 @@ from docweave.operators.versioning import (
     live,
     live_as_writes,
     merge_into_state,
-    once,
     resolve,
     valid_changes,
     version_order,

@@ -35,7 +35,7 @@ class GenerationExists(RuntimeError):
     """A generation of that name already exists; it was left untouched."""
 
 
-def _qualified(spark: SparkSession, name: str) -> str:
+def qualified_name(spark: SparkSession, name: str) -> str:
     db = spark.catalog.currentDatabase()
     return f"spark_catalog.`{db}`.`{name}`"
 
@@ -57,10 +57,6 @@ def write_generation(df: DataFrame, table: str, buckets: int | None = None, buck
     return spark.table(table).count()
 
 
-def append_table(df: DataFrame, table: str) -> None:
-    df.write.mode("append").format("parquet").saveAsTable(table)
-
-
 def _kind(spark: SparkSession, name: str) -> str | None:
     db = spark.catalog.currentDatabase()
     for t in spark.catalog.listTables(db):
@@ -73,7 +69,7 @@ def published_generation(spark: SparkSession, name: str) -> str | None:
     """The generation the view `name` currently reads, if recorded."""
     if _kind(spark, name) != "view":
         return None
-    for row in spark.sql(f"SHOW TBLPROPERTIES {_qualified(spark, name)}").collect():
+    for row in spark.sql(f"SHOW TBLPROPERTIES {qualified_name(spark, name)}").collect():
         if row["key"] == GENERATION_PROPERTY:
             return row["value"]
     return None
@@ -82,9 +78,9 @@ def published_generation(spark: SparkSession, name: str) -> str | None:
 def _create_view(spark: SparkSession, name: str, generation: str, replace: bool) -> None:
     verb = "CREATE OR REPLACE VIEW" if replace else "CREATE VIEW"
     spark.sql(
-        f"{verb} {_qualified(spark, name)} "
+        f"{verb} {qualified_name(spark, name)} "
         f"TBLPROPERTIES ('{GENERATION_PROPERTY}' = '{generation}') "
-        f"AS SELECT * FROM {_qualified(spark, generation)}"
+        f"AS SELECT * FROM {qualified_name(spark, generation)}"
     )
 
 
@@ -109,16 +105,16 @@ def publish(
         spark.table(generation).createOrReplaceTempView(name)
         renamed = False
         try:
-            spark.sql(f"ALTER TABLE {_qualified(spark, name)} RENAME TO `{aside}`")
+            spark.sql(f"ALTER TABLE {qualified_name(spark, name)} RENAME TO `{aside}`")
             renamed = True
             _create_view(spark, name, generation, replace=False)
         except Exception:
             if renamed:
-                spark.sql(f"ALTER TABLE {_qualified(spark, aside)} RENAME TO `{name}`")
+                spark.sql(f"ALTER TABLE {qualified_name(spark, aside)} RENAME TO `{name}`")
             raise
         finally:
             spark.catalog.dropTempView(name)
         replaced = aside
     if drop_replaced and replaced and replaced != generation:
-        spark.sql(f"DROP TABLE IF EXISTS {_qualified(spark, replaced)}")
+        spark.sql(f"DROP TABLE IF EXISTS {qualified_name(spark, replaced)}")
     return spark.table(name)

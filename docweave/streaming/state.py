@@ -22,7 +22,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docweave.sinks.generations import _qualified
+from docweave.sinks.generations import qualified_name
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -97,21 +97,34 @@ class StateSink:
             _remove(self.spark, old)
         self._made = self._made[-2:]
 
+    def _newest_on_disk(self) -> str | None:
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(f"{self.work_dir}/state")
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return None
+        done = [
+            st.getPath().toString()
+            for st in fs.listStatus(root)
+            if st.isDirectory() and fs.exists(st.getPath().suffix("/_SUCCESS"))
+        ]
+        return max(done) if done else None
+
     def publish(self) -> None:
-        """Points the collection view at the live rows of the latest state."""
+        """Points the collection view at the live rows of the latest state.
+
+        After a restart with nothing new to apply, the newest state a
+        previous run completed is published again.
+        """
+        if self.latest is None:
+            self.latest = self._newest_on_disk()
         if self.latest is None:
             return
         view = self.live(self.spark.read.parquet(self.latest))
         cols = ", ".join(f"`{c}`" for c in view.columns)
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {_qualified(self.spark, self.name)} AS "
+            f"CREATE OR REPLACE VIEW {qualified_name(self.spark, self.name)} AS "
             f"SELECT {cols} FROM parquet.`{self.latest}` WHERE NOT `_deleted`"
         )
         self._last_publish = time.monotonic()
 
-    def read_side(self, kind: str) -> DataFrame | None:
-        path = f"{self.work_dir}/{kind}"
-        try:
-            return self.spark.read.parquet(path)
-        except Exception:
-            return None

@@ -87,3 +87,12 @@ def test_consecutive_batch_runs_equal_one_run(spark, data_root, scratch):
     got = change_jobs.apply_change_batch(spark, f"{scratch}/second", suffix="_run2", previous_state="goods_run1__state")
     assert _docs(got) == want
     assert GENERATION_PROPERTY
+
+
+def test_restart_with_nothing_new_publishes_last_state(spark, data_root, scratch):
+    src = f"{data_root}/odd"
+    _split_copy(spark, src, scratch, "record_changes", 2, ["change_id"])
+    first = _docs(stream_jobs.stream_apply_changes(spark, scratch, work_dir=f"{scratch}/w"))
+    spark.sql("DROP VIEW IF EXISTS goods")
+    again = _docs(stream_jobs.stream_apply_changes(spark, scratch, work_dir=f"{scratch}/w"))
+    assert again == first
