@@ -96,3 +96,27 @@ def test_restart_with_nothing_new_publishes_last_state(spark, data_root, scratch
     spark.sql("DROP VIEW IF EXISTS goods")
     again = _docs(stream_jobs.stream_apply_changes(spark, scratch, work_dir=f"{scratch}/w"))
     assert again == first
+
+
+def test_quarantine_reasons_match_rules(spark, data_root, scratch):
+    from test_changes import _is_object
+
+    src = f"{data_root}/odd"
+    _split_copy(spark, src, scratch, "record_changes", 2, ["change_id"])
+    want = {}
+    for r in read_table(spark, src, "record_changes").collect():
+        op = None if r.op is None else r.op.strip().lower()
+        reasons = []
+        if r.version_ms is None:
+            reasons.append("null_version")
+        if op not in ("upsert", "delete"):
+            reasons.append("bad_op")
+        if r.rec_id is None:
+            reasons.append("bad_key")
+        if op == "upsert" and not _is_object(r.payload):
+            reasons.append("bad_payload")
+        if reasons:
+            want[r.change_id] = (r.rec_id, r.op, r.version_ms, reasons)
+    got = stream_jobs.stream_quarantine_changes(spark, scratch, work_dir=f"{scratch}/q").collect()
+    assert {r.change_id: (r.rec_id, r.op, r.version_ms, r.reasons) for r in got} == want
+    assert len(got) == len(want)
