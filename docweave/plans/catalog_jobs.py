@@ -21,6 +21,7 @@ from docweave.operators.conform import (
     with_pinyin,
 )
 from docweave.operators.joins import broadcast_if_bounded
+from docweave.operators.lists import flat_match, leaf_values, same_element
 from docweave.operators.loading import (
     accepted_keys,
     first_in_page,
@@ -186,36 +187,27 @@ def field_string_list(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _leaf(variants, name: str):
-    return F.coalesce(
-        F.array_compact(F.transform(variants, lambda v: v.getField(name))),
-        F.array().cast("array<string>" if name != "qty" else "array<int>"),
-    )
-
-
 def field_object_list(spark: SparkSession, base_dir: str) -> DataFrame:
     """Variants flattened: each leaf becomes its own multi-valued field."""
     src = source(spark, base_dir)
     v = _field(src, "variants").value
+    items = F.col("variants")
     return src.select(SEQ, v.alias("variants")).select(
         SEQ,
         "variants",
-        _leaf(F.col("variants"), "sku").alias("skus"),
-        _leaf(F.col("variants"), "color").alias("colors"),
-        _leaf(F.col("variants"), "size").alias("sizes"),
-        _leaf(F.col("variants"), "qty").alias("qtys"),
+        leaf_values(items, "sku").alias("skus"),
+        leaf_values(items, "color").alias("colors"),
+        leaf_values(items, "size").alias("sizes"),
+        leaf_values(items, "qty", "int").alias("qtys"),
     )
 
 
 def object_list_match(spark: SparkSession, base_dir: str, color: str = "red", size: str = "M") -> DataFrame:
     """Rows matching a colour and a size under flattened list semantics."""
     src = source(spark, base_dir)
-    v = F.col("variants")
-    has_color = F.exists(v, lambda x: x.getField("color") == F.lit(color))
-    has_size = F.exists(v, lambda x: x.getField("size") == F.lit(size))
-    both = F.exists(v, lambda x: (x.getField("color") == F.lit(color)) & (x.getField("size") == F.lit(size)))
-    return src.filter(F.coalesce(has_color & has_size, F.lit(False))).select(
-        SEQ, F.coalesce(both, F.lit(False)).alias("same_element")
+    wanted = {"color": color, "size": size}
+    return src.filter(flat_match(F.col("variants"), wanted)).select(
+        SEQ, same_element(F.col("variants"), wanted).alias("same_element")
     )
 
 

@@ -102,3 +102,31 @@ def test_highlight(spark):
     han = spark.createDataFrame([("中国中",)], "t string")
     got = han.select(analysis.highlight(F.col("t"), analysis.tokens(F.lit("中"))).alias("h")).first().h
     assert got == "\u200b中\u200c国\u200b中\u200c"
+
+
+def test_flattened_list_matching(spark):
+    from docweave.operators.lists import flat_match, leaf_values, same_element
+
+    df = spark.createDataFrame(
+        [(1, [(1, 9), (8, 2)]), (2, [(1, 2)]), (3, None), (4, []), (5, [(None, 2), None])],
+        "id int, items array<struct<a:int,b:int>>",
+    )
+    want = {"a": 1, "b": 2}
+    got = {r.id: (r.flat, r.same, r.bs) for r in df.select(
+        "id", flat_match(F.col("items"), want).alias("flat"), same_element(F.col("items"), want).alias("same"),
+        leaf_values(F.col("items"), "b", "int").alias("bs"),
+    ).collect()}
+    assert got == {1: (True, False, [9, 2]), 2: (True, True, [2]), 3: (False, False, []),
+                   4: (False, False, []), 5: (False, False, [2])}
+
+
+def test_top_k_by_reading_with_ties(spark):
+    from docweave.operators.search import ranked_top
+
+    # Made-up romanized titles: two documents share a reading.
+    df = spark.createDataFrame(
+        [("d", "zhongguo"), ("a", "liudehua"), ("c", None), ("b", "beijing"), ("e", "beijing")],
+        "_id string, pinyin_raw string",
+    )
+    top = ranked_top(df, [F.col("pinyin_raw").asc_nulls_last(), F.col("_id").asc()], 4).collect()
+    assert [(r.rank, r._id) for r in top] == [(1, "b"), (2, "e"), (3, "a"), (4, "d")]
