@@ -154,27 +154,70 @@ def _pinyin_paths(spec: DocSpec) -> list[str]:
     return out
 
 
+def _failures_of(f: FieldSpec, c: Column, dt: T.DataType, path: str) -> list[tuple[str, Column]]:
+    """(path, flag) for the values of one field that can fail, building nothing else."""
+    if f.type in (FieldType.TEXT, FieldType.KEYWORD):
+        return []
+    if f.type == FieldType.OBJECT:
+        out = []
+        for s in f.fields:
+            for p, fl in _failures_of(s, c.getField(s.name), _child_type(dt, s.name), f"{path}.{s.name}"):
+                out.append((p, c.isNotNull() & fl))
+        return out
+    if f.type == FieldType.LIST:
+        et = dt.elementType if isinstance(dt, T.ArrayType) else None
+        if et is None:
+            raise SpecError(f"{path}: a LIST field must hold an array")
+        if f.element is not None:
+            if _scalar(f.element, F.lit(None).cast(et), et)[1] is None:
+                return []
+            return [(path, F.coalesce(F.exists(c, lambda x: _scalar(f.element, x, et)[1]), F.lit(False)))]
+        obj = FieldSpec(f.name, FieldType.OBJECT, fields=f.fields)
+        paths = [p for p, _ in _failures_of(obj, F.lit(None).cast(et), et, path)]
+
+        def failed_at(i: int):
+            return lambda x: _failures_of(obj, x, et, path)[i][1]
+
+        return [(p, F.coalesce(F.exists(c, failed_at(i)), F.lit(False))) for i, p in enumerate(paths)]
+    failed = _scalar(f.type, c, dt)[1]
+    return [] if failed is None else [(path, failed)]
+
+
+# Built columns are plain expressions over column names, so one build serves
+# every DataFrame with the same spec and input schema.
+_CACHE: dict[tuple, object] = {}
+
+
+def _cached(kind: str, df: DataFrame, spec: DocSpec, extra: tuple, build):
+    key = (kind, spec, df.schema.json(), extra, id(df.sparkSession.sparkContext._jvm))
+    if key not in _CACHE:
+        if len(_CACHE) > 256:
+            _CACHE.clear()
+        _CACHE[key] = build()
+    return _CACHE[key]
+
+
 def field_failures(df: DataFrame, spec: DocSpec) -> list[tuple[str, Column]]:
     """(path, flag) for every declared value that fails its coercion, in field order."""
-    out: list[tuple[str, Column]] = []
-    schema = df.schema
-    for f in spec.fields:
-        b = _build(f, F.col(f.name), schema[f.name].dataType, f.name, _NoPinyin())
-        out.extend(b.failures)
-    return out
-
 
-class _NoPinyin(dict):
-    """Stand-in pinyin columns for when only failures are wanted."""
+    def build() -> list[tuple[str, Column]]:
+        schema = df.schema
+        out: list[tuple[str, Column]] = []
+        for f in spec.fields:
+            out.extend(_failures_of(f, F.col(f.name), schema[f.name].dataType, f.name))
+        return out
 
-    def get(self, key, default=None):
-        return F.array().cast("array<string>")
+    return _cached("failures", df, spec, (), build)
 
 
 def reasons_column(df: DataFrame, spec: DocSpec) -> Column:
     """Why a row cannot be loaded: the key field when null, then failing fields."""
-    flags = [(spec.key, F.col(spec.key).isNull())] + field_failures(df, spec)
-    return F.array_compact(F.array(*[F.when(fl, F.lit(p)) for p, fl in flags]))
+
+    def build() -> Column:
+        flags = [(spec.key, F.col(spec.key).isNull())] + field_failures(df, spec)
+        return F.array_compact(F.array(*[F.when(fl, F.lit(p)) for p, fl in flags]))
+
+    return _cached("reasons", df, spec, (), build)
 
 
 def failures_column(df: DataFrame, spec: DocSpec, only: tuple[str, ...] | None = None) -> Column:
@@ -186,6 +229,13 @@ def failures_column(df: DataFrame, spec: DocSpec, only: tuple[str, ...] | None =
 
 def conformed_columns(df: DataFrame, spec: DocSpec, pinyin: dict[str, Column]) -> list[Column]:
     """Typed and analyzed columns in field order, copy targets after their last source."""
+    return _cached(
+        "conformed", df, spec, tuple(sorted((k, str(v)) for k, v in pinyin.items())),
+        lambda: _conformed_columns(df, spec, pinyin),
+    )
+
+
+def _conformed_columns(df: DataFrame, spec: DocSpec, pinyin: dict[str, Column]) -> list[Column]:
     schema = df.schema
     built = [(f, _build(f, F.col(f.name), schema[f.name].dataType, f.name, pinyin)) for f in spec.fields]
     last_source: dict[str, str] = {}
