@@ -11,8 +11,6 @@ everything else is a projection and stays in whole-stage code generation.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,12 +22,6 @@ from docweave.spec import Analyzer, DocSpec, FieldSpec, FieldType, SpecError
 
 
 
-@dataclass
-class _Built:
-    value: Column
-    failures: list[tuple[str, Column]]
-
-
 def _scalar(ftype: FieldType, c: Column, dt: T.DataType) -> tuple[Column, Column | None]:
     """Conformed value and failure flag (None when it cannot fail)."""
     is_text = isinstance(dt, T.StringType)
@@ -100,43 +92,25 @@ def _child_type(dt: T.DataType, name: str) -> T.DataType:
     return dt[name].dataType
 
 
-def _build(f: FieldSpec, c: Column, dt: T.DataType, path: str, pinyin: dict[str, Column]) -> _Built:
+def field_value(f: FieldSpec, c: Column, dt: T.DataType, path: str, pinyin: dict[str, Column]) -> Column:
+    """The conformed value of one declared field; `pinyin` maps paths to romanized tokens."""
     if f.type == FieldType.TEXT:
-        return _Built(_text(f, c, pinyin.get(path)), [])
+        return _text(f, c, pinyin.get(path))
     if f.type == FieldType.OBJECT:
         subs = [
-            (s, _build(s, c.getField(s.name), _child_type(dt, s.name), f"{path}.{s.name}", pinyin))
+            field_value(s, c.getField(s.name), _child_type(dt, s.name), f"{path}.{s.name}", pinyin).alias(s.name)
             for s in f.fields
         ]
-        value = F.when(c.isNotNull(), F.struct(*[b.value.alias(s.name) for s, b in subs]))
-        failures = [(p, c.isNotNull() & fl) for _, b in subs for p, fl in b.failures]
-        return _Built(value, failures)
+        return F.when(c.isNotNull(), F.struct(*subs))
     if f.type == FieldType.LIST:
         if not isinstance(dt, T.ArrayType):
             raise SpecError(f"{path}: a LIST field must hold an array")
         et = dt.elementType
         if f.element is not None:
-            value = F.array_compact(F.transform(c, lambda x: _scalar(f.element, x, et)[0]))
-            fl = _scalar(f.element, F.lit(None).cast(et), et)[1]
-            failures = []
-            if fl is not None:
-                failures = [(path, F.coalesce(F.exists(c, lambda x: _scalar(f.element, x, et)[1]), F.lit(False)))]
-            return _Built(value, failures)
-        inner = lambda x: _build(
-            FieldSpec(f.name, FieldType.OBJECT, fields=f.fields), x, et, path, {}
-        )
-        value = F.transform(c, lambda x: inner(x).value)
-        paths = [p for p, _ in inner(F.lit(None).cast(et)).failures]
-
-        def failed_at(i: int):
-            return lambda x: inner(x).failures[i][1]
-
-        failures = [
-            (p, F.coalesce(F.exists(c, failed_at(i)), F.lit(False))) for i, p in enumerate(paths)
-        ]
-        return _Built(value, failures)
-    value, failed = _scalar(f.type, c, dt)
-    return _Built(value, [] if failed is None else [(path, failed)])
+            return F.array_compact(F.transform(c, lambda x: _scalar(f.element, x, et)[0]))
+        obj = FieldSpec(f.name, FieldType.OBJECT, fields=f.fields)
+        return F.transform(c, lambda x: field_value(obj, x, et, path, {}))
+    return _scalar(f.type, c, dt)[0]
 
 
 def _pinyin_paths(spec: DocSpec) -> list[str]:
@@ -154,14 +128,14 @@ def _pinyin_paths(spec: DocSpec) -> list[str]:
     return out
 
 
-def _failures_of(f: FieldSpec, c: Column, dt: T.DataType, path: str) -> list[tuple[str, Column]]:
+def field_failure_flags(f: FieldSpec, c: Column, dt: T.DataType, path: str) -> list[tuple[str, Column]]:
     """(path, flag) for the values of one field that can fail, building nothing else."""
     if f.type in (FieldType.TEXT, FieldType.KEYWORD):
         return []
     if f.type == FieldType.OBJECT:
         out = []
         for s in f.fields:
-            for p, fl in _failures_of(s, c.getField(s.name), _child_type(dt, s.name), f"{path}.{s.name}"):
+            for p, fl in field_failure_flags(s, c.getField(s.name), _child_type(dt, s.name), f"{path}.{s.name}"):
                 out.append((p, c.isNotNull() & fl))
         return out
     if f.type == FieldType.LIST:
@@ -173,10 +147,10 @@ def _failures_of(f: FieldSpec, c: Column, dt: T.DataType, path: str) -> list[tup
                 return []
             return [(path, F.coalesce(F.exists(c, lambda x: _scalar(f.element, x, et)[1]), F.lit(False)))]
         obj = FieldSpec(f.name, FieldType.OBJECT, fields=f.fields)
-        paths = [p for p, _ in _failures_of(obj, F.lit(None).cast(et), et, path)]
+        paths = [p for p, _ in field_failure_flags(obj, F.lit(None).cast(et), et, path)]
 
         def failed_at(i: int):
-            return lambda x: _failures_of(obj, x, et, path)[i][1]
+            return lambda x: field_failure_flags(obj, x, et, path)[i][1]
 
         return [(p, F.coalesce(F.exists(c, failed_at(i)), F.lit(False))) for i, p in enumerate(paths)]
     failed = _scalar(f.type, c, dt)[1]
@@ -204,7 +178,7 @@ def field_failures(df: DataFrame, spec: DocSpec) -> list[tuple[str, Column]]:
         schema = df.schema
         out: list[tuple[str, Column]] = []
         for f in spec.fields:
-            out.extend(_failures_of(f, F.col(f.name), schema[f.name].dataType, f.name))
+            out.extend(field_failure_flags(f, F.col(f.name), schema[f.name].dataType, f.name))
         return out
 
     return _cached("failures", df, spec, (), build)
@@ -237,14 +211,14 @@ def conformed_columns(df: DataFrame, spec: DocSpec, pinyin: dict[str, Column]) -
 
 def _conformed_columns(df: DataFrame, spec: DocSpec, pinyin: dict[str, Column]) -> list[Column]:
     schema = df.schema
-    built = [(f, _build(f, F.col(f.name), schema[f.name].dataType, f.name, pinyin)) for f in spec.fields]
+    built = [(f, field_value(f, F.col(f.name), schema[f.name].dataType, f.name, pinyin)) for f in spec.fields]
     last_source: dict[str, str] = {}
     for f in spec.fields:
         if f.copy_to:
             last_source[f.copy_to] = f.name
     cols: list[Column] = []
-    for f, b in built:
-        cols.append(b.value.alias(f.name))
+    for f, value in built:
+        cols.append(value.alias(f.name))
         for target, last in last_source.items():
             if last == f.name:
                 sources = [analysis.tokens(F.col(s.name)) for s in spec.fields if s.copy_to == target]

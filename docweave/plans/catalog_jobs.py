@@ -13,8 +13,9 @@ from docweave.catalogue import CATALOGUE, COLLECTION
 from docweave.functions import analysis
 from docweave.functions.keys import MAX_KEY_BYTES, doc_key
 from docweave.operators.conform import (
-    _build,
     conform,
+    field_failure_flags,
+    field_value,
     failures_column,
     reasons_column,
     source_json,
@@ -87,9 +88,9 @@ GROUP BY rec_id
 """
 
 
-def _field(df: DataFrame, name: str):
-    f = CATALOGUE.field(name)
-    return _build(f, F.col(name), df.schema[name].dataType, name, {})
+def _value(df: DataFrame, name: str):
+    """The conformed value of a top-level catalogue field (no pinyin)."""
+    return field_value(CATALOGUE.field(name), F.col(name), df.schema[name].dataType, name, {})
 
 
 # Keys and bodies -----------------------------------------------------------
@@ -157,7 +158,7 @@ def field_scalars(spark: SparkSession, base_dir: str) -> DataFrame:
     names = ("price", "stock", "on_sale", "rating")
     return src.select(
         SEQ,
-        *[_field(src, n).value.alias(n) for n in names],
+        *[_value(src, n).alias(n) for n in names],
         failures_column(src, CATALOGUE, only=names).alias("failed"),
     )
 
@@ -165,20 +166,21 @@ def field_scalars(spark: SparkSession, base_dir: str) -> DataFrame:
 def field_date(spark: SparkSession, base_dir: str) -> DataFrame:
     """The listing date in the three accepted formats as a UTC instant."""
     src = source(spark, base_dir)
-    b = _field(src, "listed_at")
-    return src.select(SEQ, b.value.alias("listed_at"), (~b.failures[0][1]).alias("ok"))
+    f = CATALOGUE.field("listed_at")
+    failed = field_failure_flags(f, F.col("listed_at"), src.schema["listed_at"].dataType, "listed_at")[0][1]
+    return src.select(SEQ, _value(src, "listed_at").alias("listed_at"), (~failed).alias("ok"))
 
 
 def field_object(spark: SparkSession, base_dir: str) -> DataFrame:
     """The shop object with its sub-record spec applied; a null shop stays null."""
     src = source(spark, base_dir)
-    return src.select(SEQ, _field(src, "shop").value.alias("shop"))
+    return src.select(SEQ, _value(src, "shop").alias("shop"))
 
 
 def field_string_list(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tags as a multi-valued keyword: null elements dropped, order and repeats kept."""
     src = source(spark, base_dir)
-    tags = _field(src, "tags").value
+    tags = _value(src, "tags")
     return src.select(SEQ, tags.alias("tags")).select(
         SEQ,
         "tags",
@@ -190,7 +192,7 @@ def field_string_list(spark: SparkSession, base_dir: str) -> DataFrame:
 def field_object_list(spark: SparkSession, base_dir: str) -> DataFrame:
     """Variants flattened: each leaf becomes its own multi-valued field."""
     src = source(spark, base_dir)
-    v = _field(src, "variants").value
+    v = _value(src, "variants")
     items = F.col("variants")
     return src.select(SEQ, v.alias("variants")).select(
         SEQ,
@@ -217,7 +219,7 @@ def object_list_match(spark: SparkSession, base_dir: str, color: str = "red", si
 def text_default(spark: SparkSession, base_dir: str) -> DataFrame:
     """Subtitle and body as tokens plus the untouched raw value."""
     src = source(spark, base_dir)
-    return src.select(SEQ, _field(src, "subtitle").value.alias("subtitle"), _field(src, "body").value.alias("body"))
+    return src.select(SEQ, _value(src, "subtitle").alias("subtitle"), _value(src, "body").alias("body"))
 
 
 def text_standard(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -261,8 +263,8 @@ def text_multi_field(spark: SparkSession, base_dir: str) -> DataFrame:
     src = source(spark, base_dir).select(SEQ, "title")
     staged, pinyin = with_pinyin(src, CATALOGUE, readings(spark, base_dir), SEQ)
     f = CATALOGUE.field("title")
-    b = _build(f, F.col("title"), src.schema["title"].dataType, "title", pinyin)
-    return staged.select(SEQ, b.value.alias("title"))
+    title = field_value(f, F.col("title"), src.schema["title"].dataType, "title", pinyin)
+    return staged.select(SEQ, title.alias("title"))
 
 
 def text_copy_to(spark: SparkSession, base_dir: str) -> DataFrame:
