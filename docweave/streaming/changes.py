@@ -21,13 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docweave.operators.requests import call_writes, index_misses, initial_call_state
+from docweave.operators.requests import call_writes, index_misses, initial_call_state, merge_calls_into_state
 from docweave.operators.versioning import (
     as_writes,
-    call_order_resolve,
     change_reasons,
     live_as_writes,
-    resolve,
+    merge_into_state,
     valid_changes,
 )
 from docweave.streaming.state import StateSink
@@ -60,7 +59,7 @@ def apply_changes(
     """Starts the stream; the collection `name` is republished as batches apply."""
 
     def merge(previous: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-        return resolve(previous.unionByName(as_writes(valid_changes(batch, dedupe=False))))
+        return merge_into_state(previous, as_writes(valid_changes(batch, dedupe=False)))
 
     sink = StateSink(
         spark,
@@ -88,8 +87,7 @@ def apply_requests(
 ) -> tuple[StreamingQuery, StateSink]:
     """Starts the stream of index and delete calls against `source`."""
     def merge(previous: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-        writes = call_writes(batch, source, run_ms)
-        return call_order_resolve(previous.unionByName(writes), F.col("_call"))
+        return merge_calls_into_state(previous, call_writes(batch, source, run_ms))
 
     sink = StateSink(
         spark,

@@ -2,12 +2,12 @@
 
 Structured Streaming runs each micro-batch through `foreachBatch`. The
 state of the collection (live documents plus tombstones) lives in Parquet
-folders, one per batch id, under a work folder that survives restarts:
-batch b reads the state of batch b - 1 (or the initial documents), merges
-its own writes, and overwrites ``state/b<id>``. A batch that is retried
-after a failure recomputes the same folder from the same input, so the sink
-is idempotent, and the stream's checkpoint guarantees that no batch is
-skipped or applied twice.
+folders under a work folder that survives restarts: batch b reads the
+newest completed state of an earlier batch (or the initial documents),
+merges its own writes, and writes a new folder. A batch that is retried
+after a failure recomputes the same rows from the same input into a new
+folder, so the sink is idempotent, and the stream's checkpoint guarantees
+that no batch is skipped or applied twice.
 
 After writing, the batch republishes the collection name as a view over the
 live rows of the new state, either on every batch or once a refresh
@@ -17,7 +17,9 @@ removed; folders of earlier runs are left alone.
 
 from __future__ import annotations
 
+import hashlib
 import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +27,6 @@ from pyspark.sql import DataFrame, SparkSession
 from docweave.sinks.generations import qualified_name
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath.suffix("/_SUCCESS")))
-
-
 def _remove(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -46,6 +41,13 @@ class StateSink:
     first batch gets `initial` as its previous state. `live` selects the
     published rows from a state. `side_outputs(batch_df, batch_id)` may
     return named DataFrames (quarantined rows, misses) written beside it.
+
+    Each state is written as a table bucketed and sorted by `_id` (with its
+    files in the work folder), so the next batch joins its few changes to
+    the state without shuffling the state. Every attempt writes a folder of
+    its own, named by batch, run and attempt; a batch that reruns after a
+    failure or a restart writes a new folder from the same input, and any
+    completed folder of a batch holds the same rows.
     """
 
     def __init__(
@@ -58,6 +60,7 @@ class StateSink:
         live: Callable[[DataFrame], DataFrame],
         side_outputs: Callable[[DataFrame, int], dict[str, DataFrame]] | None = None,
         refresh_interval_s: float | None = None,
+        buckets: int | None = None,
     ) -> None:
         self.spark = spark
         self.work_dir = work_dir.rstrip("/")
@@ -67,49 +70,81 @@ class StateSink:
         self.live = live
         self.side_outputs = side_outputs
         self.refresh_interval_s = refresh_interval_s
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._run = uuid.uuid4().hex[:12]
+        self._stream = hashlib.sha1(self.work_dir.encode()).hexdigest()[:10]
+        self._attempts: dict[int, int] = {}
         self._last_publish = 0.0
         self._made: list[str] = []
         self.latest: str | None = None
 
-    def state_path(self, batch_id: int) -> str:
-        return f"{self.work_dir}/state/b{batch_id:012d}"
+    # Folders and tables ----------------------------------------------------
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(f"{self.work_dir}/state")
+        return root, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _completed(self) -> list[str]:
+        """Completed state folders, oldest first (names sort by batch id)."""
+        root, fs = self._fs()
+        if not fs.exists(root):
+            return []
+        names = [
+            st.getPath().getName()
+            for st in fs.listStatus(root)
+            if st.isDirectory() and fs.exists(st.getPath().suffix("/_SUCCESS"))
+        ]
+        return sorted(names)
+
+    def _table(self, folder: str) -> str:
+        return f"{self.name}__stream_{self._stream}_{folder}"
+
+    def _read(self, folder: str) -> DataFrame:
+        """The state in `folder`, registered as a bucketed table if it is not yet."""
+        table = self._table(folder)
+        if not self.spark.catalog.tableExists(table):
+            path = f"{self.work_dir}/state/{folder}"
+            schema = self.spark.read.parquet(path).schema
+            ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            self.spark.sql(
+                f"CREATE TABLE {qualified_name(self.spark, table)} ({ddl}) USING parquet "
+                f"CLUSTERED BY (_id) SORTED BY (_id) INTO {self.buckets} BUCKETS LOCATION '{path}'"
+            )
+        return self.spark.table(table)
 
     def _previous(self, batch_id: int) -> DataFrame:
-        for b in range(batch_id - 1, -1, -1):
-            p = self.state_path(b)
-            if _exists(self.spark, p):
-                return self.spark.read.parquet(p)
-        return self.initial()
+        earlier = [f for f in self._completed() if int(f[1:13]) < batch_id]
+        return self._read(earlier[-1]) if earlier else self.initial()
+
+    # The batch function ---------------------------------------------------
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
+        attempt = self._attempts.get(batch_id, 0)
+        self._attempts[batch_id] = attempt + 1
+        tag = f"b{batch_id:012d}_{self._run}_{attempt}"
         if self.side_outputs is not None:
             for kind, out in self.side_outputs(batch_df, batch_id).items():
-                out.write.mode("overwrite").parquet(f"{self.work_dir}/{kind}/b{batch_id:012d}")
+                out.write.mode("errorifexists").parquet(f"{self.work_dir}/{kind}/{tag}")
         nxt = self.merge(self._previous(batch_id), batch_df, batch_id)
-        path = self.state_path(batch_id)
-        nxt.write.mode("overwrite").parquet(path)
-        self._made.append(path)
-        self.latest = path
+        (
+            nxt.write.mode("errorifexists")
+            .format("parquet")
+            .bucketBy(self.buckets, "_id")
+            .sortBy("_id")
+            .option("path", f"{self.work_dir}/state/{tag}")
+            .saveAsTable(self._table(tag))
+        )
+        self._made.append(tag)
+        self.latest = tag
         now = time.monotonic()
         if self.refresh_interval_s is None or now - self._last_publish >= self.refresh_interval_s:
             self.publish()
         for old in self._made[:-2]:
-            _remove(self.spark, old)
+            self.spark.sql(f"DROP TABLE IF EXISTS {qualified_name(self.spark, self._table(old))}")
+            _remove(self.spark, f"{self.work_dir}/state/{old}")
         self._made = self._made[-2:]
 
-    def _newest_on_disk(self) -> str | None:
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(f"{self.work_dir}/state")
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
-            return None
-        done = [
-            st.getPath().toString()
-            for st in fs.listStatus(root)
-            if st.isDirectory() and fs.exists(st.getPath().suffix("/_SUCCESS"))
-        ]
-        return max(done) if done else None
-
     def publish(self) -> None:
         """Points the collection view at the live rows of the latest state.
 
@@ -117,14 +152,14 @@ class StateSink:
         previous run completed is published again.
         """
         if self.latest is None:
-            self.latest = self._newest_on_disk()
+            done = self._completed()
+            self.latest = done[-1] if done else None
         if self.latest is None:
             return
-        view = self.live(self.spark.read.parquet(self.latest))
-        cols = ", ".join(f"`{c}`" for c in view.columns)
+        state = self._read(self.latest)
+        cols = ", ".join(f"`{c}`" for c in self.live(state).columns)
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {qualified_name(self.spark, self.name)} AS "
-            f"SELECT {cols} FROM parquet.`{self.latest}` WHERE NOT `_deleted`"
+            f"SELECT {cols} FROM {qualified_name(self.spark, self._table(self.latest))} WHERE NOT `_deleted`"
         )
         self._last_publish = time.monotonic()
-

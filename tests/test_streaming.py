@@ -41,6 +41,11 @@ def test_change_stream_equals_batch_and_survives_restart(spark, data_root, scrat
     held = files[-1]
     shutil.move(f"{scratch}/record_changes.parquet/{held}", f"{part}/{held}")
     first = stream_jobs.stream_apply_changes(spark, scratch, work_dir=f"{scratch}/w2")
+    # A new session knows none of the state tables: forget them (their files stay).
+    forgotten = [t.name for t in spark.catalog.listTables() if t.name.startswith("goods__stream_")]
+    for name in forgotten:
+        spark.sql(f"DROP TABLE `{name}`")
+    assert forgotten
     shutil.move(f"{part}/{held}", f"{scratch}/record_changes.parquet/{held}")
     resumed = stream_jobs.stream_apply_changes(spark, scratch, work_dir=f"{scratch}/w2")
     assert _docs(resumed) == want
