@@ -45,12 +45,13 @@ def rejects(source: DataFrame, spec: DocSpec, order_col: str) -> DataFrame:
     ).filter(F.size("reasons") > 0)
 
 
-def accepted_keys(source: DataFrame, spec: DocSpec, order_col: str) -> DataFrame:
-    """`order_col`, `_id` and `_accepted` for every source row (narrow)."""
+def accepted_keys(source: DataFrame, spec: DocSpec, order_col: str, *extra: Column) -> DataFrame:
+    """`order_col`, `_id`, `_accepted` and `extra` for every source row (narrow)."""
     return source.select(
         order_col,
         doc_key(F.col(spec.key)).alias("_id"),
         (F.size(reasons_column(source, spec)) == 0).alias("_accepted"),
+        *extra,
     )
 
 

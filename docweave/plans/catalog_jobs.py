@@ -315,9 +315,7 @@ def dedup_first_in_page(spark: SparkSession, base_dir: str) -> DataFrame:
 def duplicate_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys shared by several accepted rows, the row kept and whether bodies agree."""
     src = source(spark, base_dir)
-    keyed = accepted_keys(src, CATALOGUE, SEQ).join(
-        src.select(SEQ, F.sha2(source_json(CATALOGUE), 256).alias("_body")), SEQ
-    )
+    keyed = accepted_keys(src, CATALOGUE, SEQ, F.sha2(source_json(CATALOGUE), 256).alias("_body"))
     paged = pages_of(keyed, SEQ, keep=("_id", "_accepted", "_body")).filter("_accepted")
     return (
         paged.groupBy("_id")
