@@ -234,13 +234,14 @@ def rebuild_with_replay(
     )
     rebuilt = rebuilt.select(doc_key(F.col("rec_id")).alias("_id"), "_version", "_source")
     late = changes(spark, base_dir).filter(F.col("arrived_at") >= F.timestamp_millis(F.lit(load_ms)))
-    body = _parsed_body(late.select("change_id", "payload"), "payload")
-    body_ok = body.select(
-        "change_id", (F.size(failures_column(body, CATALOGUE)) == 0).alias("_values_ok")
-    )
-    checked = late.join(body_ok, "change_id", "left")
-    payload_ok = is_json_object(F.col("payload")) & F.coalesce(F.col("_values_ok"), F.lit(False))
-    replay = valid_changes(checked, payload_ok=payload_ok, dedupe=False)
+    # The payload's declared values sit beside the change columns (its rec_id is
+    # not needed: the change row's key decides), so they are checked in place.
+    declared = [f.name for f in RECORD_SCHEMA.fields if f.name != "rec_id"]
+    staged = late.withColumn("_rec", F.from_json(F.col("payload"), RECORD_SCHEMA)).select(
+        *late.columns, *[F.col(f"_rec.{n}").alias(n) for n in declared]
+    )
+    payload_ok = is_json_object(F.col("payload")) & (F.size(failures_column(staged, CATALOGUE)) == 0)
+    replay = valid_changes(staged, payload_ok=payload_ok, dedupe=False)
     state = resolve(live_as_writes(rebuilt).unionByName(as_writes(replay)))
     docs = _parsed_body(live(state), "_source")
     conformed = conform(
