@@ -107,8 +107,11 @@ def delete_stale_documents(spark: SparkSession, base_dir: str, suffix: str | Non
 
 
 def _canonical(body) -> F.Column:
-    """A JSON text in canonical form (keys sorted, no blanks), null if invalid."""
-    return F.to_json(F.try_parse_json(body))
+    """A digest of the JSON text in canonical form (keys sorted, no blanks); null if invalid.
+
+    Only the 32-byte digest travels through the comparison join, not the body.
+    """
+    return F.sha2(F.to_json(F.try_parse_json(body)), 256)
 
 
 def snapshot_source_diff(spark: SparkSession, base_dir: str) -> DataFrame:
