@@ -323,7 +323,7 @@ def duplicate_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
             F.count(F.lit(1)).alias("n_rows"),
             F.count_distinct("page_no").alias("n_pages"),
             F.max_by(F.col(SEQ), winner_weight(F.col("page_no"), F.col("row_in_page"))).alias("winner_src_seq"),
-            (F.count_distinct("_body") == 1).alias("same_body"),
+            (F.min("_body") == F.max("_body")).alias("same_body"),
         )
         .filter(F.col("n_rows") >= 2)
     )
