@@ -80,7 +80,7 @@ def redelivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
     body = F.sha2(F.to_json(F.struct(*[F.col(x) for x in c.columns])), 256)
     return (
         c.groupBy("change_id")
-        .agg(F.count(F.lit(1)).alias("n_copies"), (F.count_distinct(body) == 1).alias("all_equal"))
+        .agg(F.count(F.lit(1)).alias("n_copies"), (F.min(body) == F.max(body)).alias("all_equal"))
         .filter(F.col("n_copies") >= 2)
     )
 
