@@ -312,3 +312,26 @@ def test_rebuild_drop_report(spark, base, rows):
             want[r.doc_id] = ("rejected" if n else "missing", n)
     got = {r._id: (r.cause, r.n_source_rows) for r in request_jobs.rebuild_drop_report(spark, base).collect()}
     assert got == want
+
+
+def test_redelivery_report(spark, base, rows):
+    from docweave.plans import change_jobs
+
+    groups = defaultdict(list)
+    for r in rows["record_changes"]:
+        groups[r.change_id].append(tuple(r))
+    want = {k: (len(v), len(set(v)) == 1) for k, v in groups.items() if len(v) >= 2}
+    got = {r.change_id: (r.n_copies, r.all_equal) for r in change_jobs.redelivery_report(spark, base).collect()}
+    assert got == want
+
+
+def test_hot_keys(spark, base, rows):
+    from test_changes import valid_changes
+
+    from docweave.plans import change_jobs
+
+    valid = valid_changes(spark, base)
+    counts = Counter(c["id"] for c in valid)
+    top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
+    got = [(r.rank, r._id, r.n_changes, r.share) for r in change_jobs.hot_key_report(spark, base).collect()]
+    assert sorted(got) == [(i + 1, k, n, n / len(valid)) for i, (k, n) in enumerate(top)]
