@@ -200,3 +200,24 @@ def shop_skew_report(spark: SparkSession, base_dir: str, k: int = 20, docs: Data
         "n_docs",
         (F.col("n_docs") / F.lit(float(max(total, 1)))).alias("share"),
     )
+
+
+def field_coverage_report(spark: SparkSession, base_dir: str, docs: DataFrame | None = None) -> DataFrame:
+    """Per declared field of the collection: documents holding a value, and their share.
+
+    A field that loses coverage after a load points at a source or parsing
+    problem before users notice missing results.
+    """
+    d = _docs(spark, base_dir, docs)
+    fields = [f.name for f in CATALOGUE.fields]
+    copy_targets = sorted({f.copy_to for f in CATALOGUE.fields if f.copy_to})
+    names = fields + copy_targets
+    present = [F.count(F.col(n)).alias(n) for n in names]
+    totals = d.agg(F.count(F.lit(1)).alias("_n"), *present)
+    pairs = ", ".join(f"'{n}', `{n}`" for n in names)
+    long = totals.selectExpr("_n", f"stack({len(names)}, {pairs}) as (field, n_docs)")
+    return long.select(
+        "field",
+        F.col("n_docs").cast("long").alias("n_docs"),
+        (F.col("n_docs") / F.greatest(F.col("_n"), F.lit(1))).alias("share"),
+    )

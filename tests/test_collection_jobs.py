@@ -171,3 +171,14 @@ def test_payload_conform_failures(spark, base):
     got = {r.change_id: (r._id, r.failed, None if r.title is None else r.title.raw)
            for r in change_jobs.payload_conform(spark, base).collect()}
     assert got == want
+
+
+def test_field_coverage(spark, base, docs):
+    got = {r.field: (r.n_docs, r.share) for r in search_jobs.field_coverage_report(spark, base).collect()}
+    names = ["title", "subtitle", "body", "brand", "category", "tags", "price", "stock", "on_sale", "rating",
+             "listed_at", "shop", "variants", "all_text"]
+    want = {}
+    for n in names:
+        k = sum(1 for d in docs.values() if getattr(d, n) is not None)
+        want[n] = (k, k / len(docs))
+    assert got == want
