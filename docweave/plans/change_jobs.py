@@ -28,6 +28,50 @@ from docweave.sinks.generations import publish, write_generation
 from docweave.sources.tables import read_table
 
 
+# DuckDB statements of what some jobs return, over views named as the tables.
+# Valid changes, each change id once, keyed by the document key rule.
+VALID_CHANGES_SQL = """
+WITH once AS (
+  SELECT DISTINCT ON (change_id) * FROM record_changes ORDER BY change_id
+), valid AS (
+  SELECT change_id,
+         CASE WHEN strlen(rec_id) <= 512 THEN rec_id ELSE sha256(rec_id) END AS _id,
+         lower(trim(op)) AS op, version_ms, arrived_at
+  FROM once
+  WHERE version_ms IS NOT NULL AND rec_id IS NOT NULL
+    AND lower(trim(op)) IN ('upsert', 'delete')
+    AND (lower(trim(op)) = 'delete' OR (json_valid(payload) AND json_type(payload) = 'OBJECT'))
+)
+"""
+
+VERSION_LATEST_WINS_SQL = VALID_CHANGES_SQL + """
+SELECT _id,
+       arg_min(change_id, (-version_ms, CASE WHEN op = 'delete' THEN 0 ELSE 1 END, arrived_at, change_id)) AS change_id,
+       arg_min(op, (-version_ms, CASE WHEN op = 'delete' THEN 0 ELSE 1 END, arrived_at, change_id)) AS op,
+       max(version_ms) AS version_ms,
+       count(*) AS n_changes
+FROM valid GROUP BY _id
+"""
+
+VERSION_TIE_REPORT_SQL = VALID_CHANGES_SQL + """
+SELECT _id, version_ms, count(*) AS n_changes, bool_or(op = 'delete') AS has_delete,
+       arg_min(change_id, (CASE WHEN op = 'delete' THEN 0 ELSE 1 END, arrived_at, change_id)) AS winner_change_id
+FROM valid GROUP BY _id, version_ms HAVING count(*) >= 2
+"""
+
+HOT_KEY_REPORT_SQL = VALID_CHANGES_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, _id) AS INTEGER) AS rank, _id,
+       count(*) AS n_changes, count(*) / sum(count(*)) OVER () AS share
+FROM valid GROUP BY _id ORDER BY rank LIMIT 20
+"""
+
+REDELIVERY_REPORT_SQL = """
+SELECT change_id, count(*) AS n_copies,
+       count(DISTINCT (rec_id, op, version_ms, arrived_at, payload)) = 1 AS all_equal
+FROM record_changes GROUP BY change_id HAVING count(*) >= 2
+"""
+
+
 def changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "record_changes")
 
