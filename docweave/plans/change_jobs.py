@@ -36,7 +36,7 @@ WITH once AS (
 ), valid AS (
   SELECT change_id,
          CASE WHEN strlen(rec_id) <= 512 THEN rec_id ELSE sha256(rec_id) END AS _id,
-         lower(trim(op)) AS op, version_ms, arrived_at
+         lower(trim(op)) AS op, version_ms, arrived_at, payload
   FROM once
   WHERE version_ms IS NOT NULL AND rec_id IS NOT NULL
     AND lower(trim(op)) IN ('upsert', 'delete')
@@ -65,6 +65,53 @@ SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, _id) AS INTEGER) AS rank,
 FROM valid GROUP BY _id ORDER BY rank LIMIT 20
 """
 
+LATE_CHANGE_REPORT_SQL = VALID_CHANGES_SQL + """
+SELECT change_id, _id, version_ms, best_before, epoch_us(arrived_at) // 1000 - version_ms AS lag_ms
+FROM (
+  SELECT *,
+         max(version_ms) OVER w AS best_before,
+         max(CASE WHEN op = 'delete' THEN version_ms END) OVER w AS best_delete
+  FROM valid
+  WINDOW w AS (PARTITION BY _id ORDER BY arrived_at, change_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+WHERE best_before > version_ms OR best_delete >= version_ms OR (op = 'upsert' AND best_before >= version_ms)
+"""
+
+# The snapshot as writes that arrived first, then every valid change; the
+# winner per key orders by version (high first), delete before upsert, origin,
+# arrival time and change id.
+RESOLVED_STATE_SQL = VALID_CHANGES_SQL + """
+, writes AS (
+  SELECT doc_id AS _id, doc_version AS v, false AS del, 0 AS origin,
+         CAST(NULL AS TIMESTAMPTZ) AS arr, CAST(NULL AS BIGINT) AS cid, source_json AS src
+  FROM index_snapshot
+  UNION ALL
+  SELECT _id, version_ms, op = 'delete', 1, arrived_at, change_id, payload FROM valid
+), state AS (
+  SELECT _id,
+         arg_min(v, (-v, CASE WHEN del THEN 0 ELSE 1 END, origin, arr, cid)) AS v,
+         arg_min(del, (-v, CASE WHEN del THEN 0 ELSE 1 END, origin, arr, cid)) AS del,
+         arg_min(arr, (-v, CASE WHEN del THEN 0 ELSE 1 END, origin, arr, cid)) AS arr,
+         arg_min(cid, (-v, CASE WHEN del THEN 0 ELSE 1 END, origin, arr, cid)) AS cid,
+         arg_min(src, (-v, CASE WHEN del THEN 0 ELSE 1 END, origin, arr, cid)) AS src
+  FROM writes GROUP BY _id
+)
+"""
+
+APPLY_CHANGE_BATCH_SQL = RESOLVED_STATE_SQL + """
+SELECT _id, v AS _version, src AS _source FROM state WHERE NOT del
+"""
+
+TOMBSTONES_SQL = RESOLVED_STATE_SQL + """
+SELECT s._id, s.v AS version_ms,
+       count(u.change_id) AS refused
+FROM state s
+LEFT JOIN valid u
+  ON u._id = s._id AND u.op = 'upsert' AND (u.arrived_at, u.change_id) > (s.arr, s.cid)
+WHERE s.del
+GROUP BY s._id, s.v
+"""
+
 REDELIVERY_REPORT_SQL = """
 SELECT change_id, count(*) AS n_copies,
        count(DISTINCT (rec_id, op, version_ms, arrived_at, payload)) = 1 AS all_equal
