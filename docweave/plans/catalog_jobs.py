@@ -79,6 +79,70 @@ FROM reindex_requests q JOIN catalog_source s ON s.rec_id = q.rec_id
 WHERE q.action = 'index' AND q.rec_id IS NOT NULL
 """
 
+# Every source row with why it cannot be loaded (an empty list when it can):
+# numbers trimmed and in plain notation, INTEGER within 32 bits after
+# truncation, FLOAT within 32-bit range, BOOLEAN exactly true or false, dates
+# in the three formats with real calendar days in years 1 to 9999.
+SOURCE_REASONS_SQL = r"""
+WITH num AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(trim(price, ' ' || chr(9) || chr(10) || chr(13)), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(trim(price, ' ' || chr(9) || chr(10) || chr(13)) AS DOUBLE) END AS _p,
+    CASE WHEN regexp_full_match(trim(stock, ' ' || chr(9) || chr(10) || chr(13)), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(trim(stock, ' ' || chr(9) || chr(10) || chr(13)) AS DOUBLE) END AS _s,
+    CASE WHEN regexp_full_match(trim(rating, ' ' || chr(9) || chr(10) || chr(13)), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(trim(rating, ' ' || chr(9) || chr(10) || chr(13)) AS DOUBLE) END AS _r
+  FROM catalog_source
+), flags AS (
+  SELECT *,
+    rec_id IS NULL AS _bad_key,
+    price IS NOT NULL AND (_p IS NULL OR NOT isfinite(_p)) AS _bad_price,
+    stock IS NOT NULL AND (_s IS NULL OR NOT isfinite(_s) OR trunc(_s) < -2147483648 OR trunc(_s) > 2147483647) AS _bad_stock,
+    on_sale IS NOT NULL AND on_sale NOT IN ('true', 'false') AS _bad_on_sale,
+    rating IS NOT NULL AND (_r IS NULL OR NOT isfinite(_r) OR abs(_r) > 3.4028234663852886e38) AS _bad_rating,
+    listed_at IS NOT NULL AND NOT coalesce(
+      (regexp_full_match(listed_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+        AND substr(listed_at, 1, 4) <> '0000'
+        AND try_strptime(listed_at, '%Y-%m-%d %H:%M:%S') IS NOT NULL)
+      OR (regexp_full_match(listed_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+        AND substr(listed_at, 1, 4) <> '0000'
+        AND try_strptime(listed_at, '%Y-%m-%d') IS NOT NULL)
+      OR (regexp_full_match(listed_at, '[0-9]+')
+        AND length(ltrim(listed_at, '0')) <= 15
+        AND TRY_CAST(listed_at AS DECIMAL(38, 0)) <= 253402300799999), false) AS _bad_date
+  FROM num
+), reasons AS (
+  SELECT *,
+    list_concat(
+      CASE WHEN _bad_key THEN ['rec_id'] ELSE [] END,
+      CASE WHEN _bad_price THEN ['price'] ELSE [] END,
+      CASE WHEN _bad_stock THEN ['stock'] ELSE [] END,
+      CASE WHEN _bad_on_sale THEN ['on_sale'] ELSE [] END,
+      CASE WHEN _bad_rating THEN ['rating'] ELSE [] END,
+      CASE WHEN _bad_date THEN ['listed_at'] ELSE [] END) AS reasons,
+    CASE WHEN rec_id IS NULL THEN NULL WHEN strlen(rec_id) <= 512 THEN rec_id ELSE sha256(rec_id) END AS _id,
+    (row_number() OVER (ORDER BY src_seq) - 1) // 500 AS page_no
+  FROM flags
+)
+"""
+
+BULK_REJECTS_SQL = SOURCE_REASONS_SQL + """
+SELECT src_seq, rec_id, reasons FROM reasons WHERE len(reasons) > 0
+"""
+
+REJECT_SUMMARY_SQL = SOURCE_REASONS_SQL + """
+SELECT reason, count(*) AS n_rows, count(DISTINCT rec_id) AS n_keys,
+       count(*) / (SELECT count(*) FROM catalog_source) AS share
+FROM (SELECT rec_id, unnest(reasons) AS reason FROM reasons)
+GROUP BY reason
+"""
+
+DEDUP_FIRST_IN_PAGE_SQL = SOURCE_REASONS_SQL + """
+SELECT page_no, _id, min(src_seq) AS src_seq, CAST(count(*) - 1 AS INTEGER) AS n_dropped
+FROM reasons WHERE len(reasons) = 0
+GROUP BY page_no, _id
+"""
+
 SOURCE_FETCH_MISSES_SQL = """
 SELECT rec_id, count(*) AS n_requests, min(requested_at) AS first_at
 FROM reindex_requests q

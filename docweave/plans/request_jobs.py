@@ -25,6 +25,7 @@ from docweave.operators.requests import (
     index_misses,
     replay_calls,
 )
+from docweave.plans.catalog_jobs import SOURCE_REASONS_SQL
 from docweave.plans.common import DEFAULT_LOAD_MS, collection, new_suffix, snapshot_docs, source
 from docweave.sinks.generations import publish, write_generation
 from docweave.sources.tables import read_table
@@ -33,6 +34,35 @@ from docweave.sources.tables import read_table
 DEFAULT_SINCE = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
 
+# DuckDB statements of what some jobs return, over views named as the tables.
+DELETE_BY_IDS_SQL = """
+SELECT doc_id AS _id, doc_version AS _version, source_json AS _source
+FROM index_snapshot
+WHERE doc_id NOT IN (
+  SELECT CASE WHEN strlen(rec_id) <= 512 THEN rec_id ELSE sha256(rec_id) END
+  FROM reindex_requests
+  WHERE action IN ('delete', 'batch_delete') AND rec_id IS NOT NULL)
+"""
+
+DELETE_STALE_DOCUMENTS_SQL = SOURCE_REASONS_SQL + """
+SELECT doc_id AS _id, doc_version AS _version, source_json AS _source
+FROM index_snapshot
+WHERE doc_id IN (SELECT _id FROM reasons WHERE len(reasons) = 0)
+"""
+
+REBUILD_DROP_REPORT_SQL = SOURCE_REASONS_SQL + """
+, per_key AS (
+  SELECT _id, count(*) AS n, bool_or(len(reasons) = 0) AS any_ok
+  FROM reasons WHERE rec_id IS NOT NULL GROUP BY _id
+)
+SELECT s.doc_id AS _id,
+       CASE WHEN coalesce(k.n, 0) > 0 THEN 'rejected' ELSE 'missing' END AS cause,
+       coalesce(k.n, 0) AS n_source_rows
+FROM index_snapshot s LEFT JOIN per_key k ON k._id = s.doc_id
+WHERE NOT coalesce(k.any_ok, false)
+"""
+
+
 def requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "reindex_requests")
 
