@@ -79,6 +79,49 @@ FROM reindex_requests q JOIN catalog_source s ON s.rec_id = q.rec_id
 WHERE q.action = 'index' AND q.rec_id IS NOT NULL
 """
 
+DOC_ID_LONG_SQL = """
+SELECT rec_id, CAST(strlen(rec_id) AS INTEGER) AS n_bytes, sha256(rec_id) AS _id,
+       bool_or(t = 's') AS in_source, bool_or(t = 'c') AS in_changes, bool_or(t = 'r') AS in_requests
+FROM (
+  SELECT rec_id, 's' AS t FROM catalog_source
+  UNION ALL SELECT rec_id, 'c' FROM record_changes
+  UNION ALL SELECT rec_id, 'r' FROM reindex_requests
+)
+WHERE strlen(rec_id) > 512
+GROUP BY rec_id
+"""
+
+OBJECT_LIST_MATCH_SQL = """
+SELECT src_seq, bool_or(v.color = 'red' AND v.size = 'M') AS same_element
+FROM (SELECT src_seq, unnest(variants) AS v FROM catalog_source)
+GROUP BY src_seq
+HAVING bool_or(v.color = 'red') AND bool_or(v.size = 'M')
+"""
+
+# Han characters of titles: each one is a token of its own.
+PINYIN_DICT_GAPS_SQL = r"""
+SELECT ch, count(DISTINCT src_seq) AS n_titles, count(*) AS n_occurrences
+FROM (SELECT src_seq, unnest(regexp_extract_all(title, '\p{Han}')) AS ch FROM catalog_source)
+WHERE ch NOT IN (SELECT ch FROM pinyin_dict)
+GROUP BY ch
+"""
+
+POLYPHONE_TITLES_SQL = r"""
+WITH used AS (
+  SELECT ch, count(DISTINCT src_seq) AS n_titles
+  FROM (SELECT src_seq, unnest(regexp_extract_all(title, '\p{Han}')) AS ch FROM catalog_source)
+  GROUP BY ch
+), best AS (
+  SELECT ch, arg_min(syllable, (-freq, syllable)) AS chosen
+  FROM pinyin_dict GROUP BY ch HAVING count(DISTINCT syllable) >= 2
+)
+SELECT u.ch, b.chosen,
+       (SELECT list_sort(list_distinct(list(p.syllable))) FROM pinyin_dict p
+        WHERE p.ch = b.ch AND p.syllable <> b.chosen) AS others,
+       u.n_titles
+FROM used u JOIN best b ON b.ch = u.ch
+"""
+
 # Every source row with why it cannot be loaded (an empty list when it can):
 # numbers trimmed and in plain notation, INTEGER within 32 bits after
 # truncation, FLOAT within 32-bit range, BOOLEAN exactly true or false, dates
