@@ -122,6 +122,52 @@ SELECT u.ch, b.chosen,
 FROM used u JOIN best b ON b.ch = u.ch
 """
 
+FIELD_STRING_LIST_SQL = """
+SELECT src_seq,
+       list_filter(tags, lambda x: x IS NOT NULL) AS tags,
+       CAST(coalesce(len(list_filter(tags, lambda x: x IS NOT NULL)), 0) AS INTEGER) AS n_tags,
+       list_sort(list_distinct(tags)) AS distinct_tags
+FROM catalog_source
+"""
+
+FIELD_OBJECT_LIST_SQL = """
+SELECT src_seq, variants,
+       coalesce(list_filter(list_transform(variants, lambda v: v.sku), lambda x: x IS NOT NULL), []) AS skus,
+       coalesce(list_filter(list_transform(variants, lambda v: v.color), lambda x: x IS NOT NULL), []) AS colors,
+       coalesce(list_filter(list_transform(variants, lambda v: v.size), lambda x: x IS NOT NULL), []) AS sizes,
+       coalesce(list_filter(list_transform(variants, lambda v: v.qty), lambda x: x IS NOT NULL), []) AS qtys
+FROM catalog_source
+"""
+
+# Tokens: after lower-casing, each Han character alone and each run of
+# characters that are letters or digits but not Han (the complement of Han,
+# punctuation, symbols, separators, controls and marks).
+TEXT_STANDARD_SQL = r"""
+SELECT src_seq,
+       regexp_extract_all(lower(title), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+') AS title_tokens,
+       regexp_extract_all(lower(shop.shop_name), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+') AS shop_name_tokens
+FROM catalog_source
+"""
+
+TEXT_DEFAULT_SQL = r"""
+SELECT src_seq,
+       CASE WHEN subtitle IS NOT NULL THEN struct_pack(
+         tokens := regexp_extract_all(lower(subtitle), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'),
+         raw := subtitle) END AS subtitle,
+       CASE WHEN body IS NOT NULL THEN struct_pack(
+         tokens := regexp_extract_all(lower(body), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'),
+         raw := body) END AS body
+FROM catalog_source
+"""
+
+TEXT_COPY_TO_SQL = r"""
+SELECT src_seq,
+       list_concat(
+         coalesce(regexp_extract_all(lower(subtitle), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'), []),
+         coalesce(regexp_extract_all(lower(body), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'), [])) AS all_text
+FROM catalog_source
+"""
+
 # Every source row with why it cannot be loaded (an empty list when it can):
 # numbers trimmed and in plain notation, INTEGER within 32 bits after
 # truncation, FLOAT within 32-bit range, BOOLEAN exactly true or false, dates
@@ -169,6 +215,32 @@ WITH num AS (
 )
 """
 
+FIELD_SCALARS_SQL = SOURCE_REASONS_SQL + """
+SELECT src_seq,
+       CASE WHEN NOT _bad_price THEN _p END AS price,
+       CASE WHEN NOT _bad_stock THEN CAST(trunc(_s) AS INTEGER) END AS stock,
+       CASE on_sale WHEN 'true' THEN true WHEN 'false' THEN false END AS on_sale,
+       CASE WHEN NOT _bad_rating THEN CAST(_r AS FLOAT) END AS rating,
+       list_concat(
+         CASE WHEN _bad_price THEN ['price'] ELSE [] END,
+         CASE WHEN _bad_stock THEN ['stock'] ELSE [] END,
+         CASE WHEN _bad_on_sale THEN ['on_sale'] ELSE [] END,
+         CASE WHEN _bad_rating THEN ['rating'] ELSE [] END) AS failed
+FROM reasons
+"""
+
+FIELD_DATE_SQL = SOURCE_REASONS_SQL + """
+SELECT src_seq,
+       CASE WHEN _bad_date OR listed_at IS NULL THEN NULL
+            WHEN regexp_full_match(listed_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN try_strptime(listed_at, '%Y-%m-%d %H:%M:%S')
+            WHEN regexp_full_match(listed_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN try_strptime(listed_at, '%Y-%m-%d')
+            ELSE make_timestamp(CAST(listed_at AS BIGINT) * 1000) END AS listed_at,
+       NOT _bad_date AS ok
+FROM reasons
+"""
+
 BULK_REJECTS_SQL = SOURCE_REASONS_SQL + """
 SELECT src_seq, rec_id, reasons FROM reasons WHERE len(reasons) > 0
 """
