@@ -168,6 +168,57 @@ SELECT src_seq,
 FROM catalog_source
 """
 
+FIELD_OBJECT_SQL = r"""
+SELECT src_seq,
+       CASE WHEN shop IS NOT NULL THEN struct_pack(
+         shop_id := CAST(shop.shop_id AS VARCHAR),
+         shop_name := CASE WHEN shop.shop_name IS NOT NULL THEN struct_pack(
+           tokens := regexp_extract_all(lower(shop.shop_name), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'),
+           raw := shop.shop_name) END,
+         city := shop.city,
+         level := shop.level) END AS shop
+FROM catalog_source
+"""
+
+# Title tokens with each Han token replaced by its most frequent reading
+# (ties to the smaller syllable); one row per source row.
+TITLE_PINYIN_SQL = r"""
+WITH best AS (
+  SELECT ch, arg_min(syllable, (-freq, syllable)) AS syl FROM pinyin_dict GROUP BY ch
+), toks AS (
+  SELECT src_seq,
+         unnest(regexp_extract_all(lower(title), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+')) AS tok,
+         generate_subscripts(regexp_extract_all(lower(title), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'), 1) AS pos
+  FROM catalog_source
+), py AS (
+  SELECT t.src_seq, list(coalesce(b.syl, t.tok) ORDER BY t.pos) AS pinyin
+  FROM toks t LEFT JOIN best b ON b.ch = t.tok
+  GROUP BY t.src_seq
+), titles AS (
+  SELECT s.src_seq, s.title, CASE WHEN s.title IS NOT NULL THEN coalesce(py.pinyin, []) END AS pinyin
+  FROM catalog_source s LEFT JOIN py USING (src_seq)
+)
+"""
+
+TEXT_PINYIN_SQL = TITLE_PINYIN_SQL + """
+SELECT src_seq, pinyin FROM titles
+"""
+
+TEXT_PINYIN_RAW_SQL = TITLE_PINYIN_SQL + """
+SELECT src_seq, array_to_string(pinyin, '') AS pinyin_raw FROM titles
+"""
+
+TEXT_MULTI_FIELD_SQL = TITLE_PINYIN_SQL + r"""
+SELECT src_seq,
+       CASE WHEN title IS NOT NULL THEN struct_pack(
+         tokens := regexp_extract_all(lower(title), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'),
+         pinyin := pinyin,
+         raw := title,
+         pinyin_raw := array_to_string(pinyin, ''),
+         raw_lower := lower(title)) END AS title
+FROM titles
+"""
+
 # Every source row with why it cannot be loaded (an empty list when it can):
 # numbers trimmed and in plain notation, INTEGER within 32 bits after
 # truncation, FLOAT within 32-bit range, BOOLEAN exactly true or false, dates
