@@ -182,8 +182,8 @@ FROM catalog_source
 
 # Title tokens with each Han token replaced by its most frequent reading
 # (ties to the smaller syllable); one row per source row.
-TITLE_PINYIN_SQL = r"""
-WITH best AS (
+TITLE_PINYIN_CTES = r"""
+best AS (
   SELECT ch, arg_min(syllable, (-freq, syllable)) AS syl FROM pinyin_dict GROUP BY ch
 ), toks AS (
   SELECT src_seq,
@@ -200,6 +200,8 @@ WITH best AS (
 )
 """
 
+TITLE_PINYIN_SQL = "WITH " + TITLE_PINYIN_CTES
+
 TEXT_PINYIN_SQL = TITLE_PINYIN_SQL + """
 SELECT src_seq, pinyin FROM titles
 """
@@ -309,6 +311,66 @@ FROM reasons WHERE len(reasons) = 0
 GROUP BY page_no, _id
 """
 
+# The documents a full rebuild publishes: per key of accepted rows, the row
+# of the highest page, the lowest position within it; with the parsed listing
+# date and the romanized title.
+COLLECTION_SQL = SOURCE_REASONS_SQL + r"""
+, winners AS (
+  SELECT _id, arg_max(src_seq, (page_no, -src_seq)) AS src_seq
+  FROM reasons WHERE len(reasons) = 0 GROUP BY _id
+), dated AS (
+  SELECT r.*, CASE
+      WHEN regexp_full_match(listed_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+        THEN try_strptime(listed_at, '%Y-%m-%d %H:%M:%S')
+      WHEN regexp_full_match(listed_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+        THEN try_strptime(listed_at, '%Y-%m-%d')
+      WHEN listed_at IS NOT NULL THEN make_timestamp(CAST(listed_at AS BIGINT) * 1000) END AS _listed
+  FROM reasons r JOIN winners w ON w.src_seq = r.src_seq
+), """ + TITLE_PINYIN_CTES + """
+, docs AS (
+  SELECT d.*, t.pinyin, array_to_string(t.pinyin, '') AS pinyin_raw
+  FROM dated d JOIN titles t USING (src_seq)
+)
+"""
+
+SORT_DEFAULT_TOPK_SQL = COLLECTION_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY _listed DESC NULLS LAST, _id) AS INTEGER) AS rank,
+       _id, _listed AS listed_at
+FROM docs ORDER BY rank LIMIT 10
+"""
+
+PINYIN_SORT_TOPK_SQL = COLLECTION_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY CASE WHEN title IS NULL THEN NULL ELSE pinyin_raw END NULLS LAST, _id)
+            AS INTEGER) AS rank,
+       _id, CASE WHEN title IS NULL THEN NULL ELSE pinyin_raw END AS pinyin_raw
+FROM docs ORDER BY rank LIMIT 10
+"""
+
+SHOP_TOPK_SQL = COLLECTION_SQL + """
+, busiest AS (
+  SELECT CAST(shop.shop_id AS VARCHAR) AS shop_id FROM docs
+  WHERE shop.shop_id IS NOT NULL
+  GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1
+)
+SELECT CAST(row_number() OVER (ORDER BY _listed DESC NULLS LAST, _id) AS INTEGER) AS rank,
+       _id, _listed AS listed_at
+FROM docs WHERE CAST(shop.shop_id AS VARCHAR) = (SELECT shop_id FROM busiest)
+ORDER BY rank LIMIT 10
+"""
+
+SHOP_SKEW_REPORT_SQL = COLLECTION_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, CAST(shop.shop_id AS VARCHAR)) AS INTEGER) AS rank,
+       CAST(shop.shop_id AS VARCHAR) AS shop_id, count(*) AS n_docs,
+       count(*) / (SELECT count(*) FROM docs) AS share
+FROM docs WHERE shop.shop_id IS NOT NULL
+GROUP BY CAST(shop.shop_id AS VARCHAR) ORDER BY rank LIMIT 20
+"""
+
+HITS_WITHOUT_DOCUMENT_SQL = COLLECTION_SQL + """
+SELECT DISTINCT query_id, hit_rank, hit_id FROM search_hits
+WHERE hit_id NOT IN (SELECT _id FROM docs)
+"""
+
 SOURCE_FETCH_MISSES_SQL = """
 SELECT rec_id, count(*) AS n_requests, min(requested_at) AS first_at
 FROM reindex_requests q
