@@ -459,6 +459,38 @@ SELECT _id FROM docvals
 WHERE list_has_any(v_title, regexp_extract_all(lower('mini'), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'))
 """
 
+DUPLICATE_KEY_REPORT_SQL = SOURCE_REASONS_SQL + """
+, accepted AS (
+  SELECT *, to_json(struct_pack(rec_id, title, subtitle, body, brand, category, tags, price, stock, on_sale,
+                                rating, listed_at, shop, variants, memo)) AS body_json
+  FROM reasons WHERE len(reasons) = 0
+)
+SELECT _id, count(*) AS n_rows, count(DISTINCT page_no) AS n_pages,
+       arg_max(src_seq, (page_no, -src_seq)) AS winner_src_seq,
+       count(DISTINCT body_json) = 1 AS same_body
+FROM accepted GROUP BY _id HAVING count(*) >= 2
+"""
+
+FIELD_COVERAGE_REPORT_SQL = COLLECTION_SQL + """
+SELECT field, n_docs, n_docs / (SELECT count(*) FROM docs) AS share
+FROM (
+  SELECT 'title' AS field, count(title) AS n_docs FROM docs
+  UNION ALL SELECT 'subtitle', count(subtitle) FROM docs
+  UNION ALL SELECT 'body', count(body) FROM docs
+  UNION ALL SELECT 'brand', count(brand) FROM docs
+  UNION ALL SELECT 'category', count(category) FROM docs
+  UNION ALL SELECT 'tags', count(tags) FROM docs
+  UNION ALL SELECT 'price', count(price) FROM docs
+  UNION ALL SELECT 'stock', count(stock) FROM docs
+  UNION ALL SELECT 'on_sale', count(on_sale) FROM docs
+  UNION ALL SELECT 'rating', count(rating) FROM docs
+  UNION ALL SELECT 'listed_at', count(listed_at) FROM docs
+  UNION ALL SELECT 'shop', count(shop) FROM docs
+  UNION ALL SELECT 'variants', count(variants) FROM docs
+  UNION ALL SELECT 'all_text', count(*) FROM docs
+)
+"""
+
 SOURCE_FETCH_MISSES_SQL = """
 SELECT rec_id, count(*) AS n_requests, min(requested_at) AS first_at
 FROM reindex_requests q

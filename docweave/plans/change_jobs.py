@@ -40,7 +40,8 @@ WITH once AS (
   FROM once
   WHERE version_ms IS NOT NULL AND rec_id IS NOT NULL
     AND lower(trim(op)) IN ('upsert', 'delete')
-    AND (lower(trim(op)) = 'delete' OR (json_valid(payload) AND json_type(payload) = 'OBJECT'))
+    AND (lower(trim(op)) = 'delete'
+         OR CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END)
 )
 """
 
@@ -112,6 +113,29 @@ WHERE s.del
 GROUP BY s._id, s.v
 """
 
+STREAM_QUARANTINE_CHANGES_SQL = """
+SELECT change_id, rec_id, op, version_ms, reasons FROM (
+  SELECT *, list_concat(
+      CASE WHEN version_ms IS NULL THEN ['null_version'] ELSE [] END,
+      CASE WHEN coalesce(lower(trim(op)) IN ('upsert', 'delete'), false) THEN [] ELSE ['bad_op'] END,
+      CASE WHEN rec_id IS NULL THEN ['bad_key'] ELSE [] END,
+      CASE WHEN coalesce(lower(trim(op)) = 'upsert', false)
+                AND NOT coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END, false)
+           THEN ['bad_payload'] ELSE [] END) AS reasons
+  FROM (SELECT DISTINCT ON (change_id) * FROM record_changes ORDER BY change_id)
+) WHERE len(reasons) > 0
+"""
+
+CHANGE_LAG_HISTOGRAM_SQL = VALID_CHANGES_SQL + """
+SELECT lag_hour, n_changes, n_changes / total AS share,
+       sum(n_changes) OVER (ORDER BY lag_hour) / total AS cumulative_share
+FROM (
+  SELECT CAST(floor((epoch_us(arrived_at) // 1000 - version_ms) / 3600000) AS BIGINT) AS lag_hour,
+         count(*) AS n_changes, (SELECT count(*) FROM valid) AS total
+  FROM valid GROUP BY 1
+)
+"""
+
 REDELIVERY_REPORT_SQL = """
 SELECT change_id, count(*) AS n_copies,
        count(DISTINCT (rec_id, op, version_ms, arrived_at, payload)) = 1 AS all_equal
