@@ -101,3 +101,26 @@ def test_resolution_is_split_independent_and_idempotent(spark, ws, parts):
             state = merge_into_state(state, spark.createDataFrame(chunk, schema))
     state = merge_into_state(state, allw)
     assert {r._id: tuple(r) for r in state.collect()} == once
+
+
+dates = st.lists(
+    st.one_of(
+        st.from_regex(r"\A[0-9]{4}-[0-1][0-9]-[0-3][0-9]( [0-2][0-9]:[0-6][0-9]:[0-6][0-9])?\Z"),
+        st.from_regex(r"\A[0-9]{1,16}\Z"),
+        st.sampled_from(["2024-02-29", "2023-02-29", "0000-01-01", "2024-01-02T03:04:05", "2024/01/02", " 2024-01-02",
+                         "9223372036854775807", "253402300799999", "253402300800000"]),
+    ),
+    min_size=1,
+    max_size=40,
+)
+
+
+@SETTINGS
+@given(dates)
+def test_date_coercion_matches_the_rule(spark, values):
+    import datetime as dt
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    got = {r.i: r.d for r in df.select("i", scalars.date_or_null(F.col("v")).alias("d")).collect()}
+    want = {i: brute.date(v) for i, v in enumerate(values)}
+    assert {i: None if d is None else d.replace(tzinfo=dt.timezone.utc) for i, d in got.items()} == want
