@@ -333,6 +333,45 @@ COLLECTION_SQL = SOURCE_REASONS_SQL + r"""
 )
 """
 
+CONFORM_FIELDS_SQL = SOURCE_REASONS_SQL + r""", """ + TITLE_PINYIN_CTES + r"""
+SELECT r.src_seq, r._id,
+  CASE WHEN r.title IS NOT NULL THEN struct_pack(
+    tokens := regexp_extract_all(lower(r.title), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'),
+    pinyin := t.pinyin, raw := r.title, pinyin_raw := array_to_string(t.pinyin, ''),
+    raw_lower := lower(r.title)) END AS title,
+  CASE WHEN r.subtitle IS NOT NULL THEN struct_pack(
+    tokens := regexp_extract_all(lower(r.subtitle), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'),
+    raw := r.subtitle) END AS subtitle,
+  CASE WHEN r.body IS NOT NULL THEN struct_pack(
+    tokens := regexp_extract_all(lower(r.body), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'),
+    raw := r.body) END AS body,
+  list_concat(
+    coalesce(regexp_extract_all(lower(r.subtitle), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'), []),
+    coalesce(regexp_extract_all(lower(r.body), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'), [])) AS all_text,
+  CASE WHEN r.brand IS NOT NULL THEN struct_pack(
+    tokens := regexp_extract_all(lower(r.brand), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'),
+    text := lower(r.brand), raw := r.brand) END AS brand,
+  r.category,
+  list_filter(r.tags, lambda x: x IS NOT NULL) AS tags,
+  r._p AS price,
+  CAST(trunc(r._s) AS INTEGER) AS stock,
+  CASE r.on_sale WHEN 'true' THEN true WHEN 'false' THEN false END AS on_sale,
+  CAST(r._r AS FLOAT) AS rating,
+  CASE WHEN regexp_full_match(r.listed_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN try_strptime(r.listed_at, '%Y-%m-%d %H:%M:%S')
+       WHEN regexp_full_match(r.listed_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(r.listed_at, '%Y-%m-%d')
+       WHEN r.listed_at IS NOT NULL THEN make_timestamp(CAST(r.listed_at AS BIGINT) * 1000) END AS listed_at,
+  CASE WHEN r.shop IS NOT NULL THEN struct_pack(
+    shop_id := CAST(r.shop.shop_id AS VARCHAR),
+    shop_name := CASE WHEN r.shop.shop_name IS NOT NULL THEN struct_pack(
+      tokens := regexp_extract_all(lower(r.shop.shop_name), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'),
+      raw := r.shop.shop_name) END,
+    city := r.shop.city, level := r.shop.level) END AS shop,
+  r.variants
+FROM reasons r JOIN titles t USING (src_seq)
+WHERE len(r.reasons) = 0
+"""
+
 SORT_DEFAULT_TOPK_SQL = COLLECTION_SQL + """
 SELECT CAST(row_number() OVER (ORDER BY _listed DESC NULLS LAST, _id) AS INTEGER) AS rank,
        _id, _listed AS listed_at
