@@ -136,6 +136,91 @@ FROM (
 )
 """
 
+# Valid upserts with their payload typed and analyzed as a source row is.
+PAYLOAD_CONFORM_SQL = VALID_CHANGES_SQL + r"""
+, ups AS (
+  SELECT change_id, _id,
+    payload->>'$.title' AS title, payload->>'$.subtitle' AS subtitle, payload->>'$.body' AS body,
+    payload->>'$.brand' AS brand, payload->>'$.category' AS category,
+    CAST(json_extract(payload, '$.tags') AS VARCHAR[]) AS tags,
+    payload->>'$.price' AS _price, payload->>'$.stock' AS _stock, payload->>'$.on_sale' AS _on_sale,
+    payload->>'$.rating' AS _rating, payload->>'$.listed_at' AS _listed,
+    json_transform(json_extract(payload, '$.shop'),
+      '{"shop_id": "BIGINT", "shop_name": "VARCHAR", "city": "VARCHAR", "level": "INTEGER"}') AS shop,
+    json_transform(json_extract(payload, '$.variants'),
+      '[{"sku": "VARCHAR", "color": "VARCHAR", "size": "VARCHAR", "qty": "INTEGER"}]') AS variants
+  FROM valid WHERE op = 'upsert'
+), num AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(trim(_price), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(trim(_price) AS DOUBLE) END AS _p,
+    CASE WHEN regexp_full_match(trim(_stock), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(trim(_stock) AS DOUBLE) END AS _s,
+    CASE WHEN regexp_full_match(trim(_rating), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(trim(_rating) AS DOUBLE) END AS _r,
+    CASE WHEN regexp_full_match(_listed, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              AND substr(_listed, 1, 4) <> '0000' THEN try_strptime(_listed, '%Y-%m-%d %H:%M:%S')
+         WHEN regexp_full_match(_listed, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              AND substr(_listed, 1, 4) <> '0000' THEN try_strptime(_listed, '%Y-%m-%d')
+         WHEN regexp_full_match(_listed, '[0-9]+') AND length(ltrim(_listed, '0')) <= 15
+              AND TRY_CAST(_listed AS DECIMAL(38, 0)) <= 253402300799999
+           THEN make_timestamp(CAST(_listed AS BIGINT) * 1000) END AS listed_at
+  FROM ups
+), typed AS (
+  SELECT *,
+    CASE WHEN _p IS NOT NULL AND isfinite(_p) THEN _p END AS price,
+    CASE WHEN _s IS NOT NULL AND isfinite(_s) AND trunc(_s) BETWEEN -2147483648 AND 2147483647
+         THEN CAST(trunc(_s) AS INTEGER) END AS stock,
+    CASE _on_sale WHEN 'true' THEN true WHEN 'false' THEN false END AS on_sale,
+    CASE WHEN _r IS NOT NULL AND isfinite(_r) AND abs(_r) <= 3.4028234663852886e38 THEN CAST(_r AS FLOAT) END AS rating
+  FROM num
+), best AS (
+  SELECT ch, arg_min(syllable, (-freq, syllable)) AS syl FROM pinyin_dict GROUP BY ch
+), toks AS (
+  SELECT change_id,
+         unnest(regexp_extract_all(lower(title), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+')) AS tok,
+         generate_subscripts(regexp_extract_all(lower(title), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'), 1) AS pos
+  FROM ups
+), py AS (
+  SELECT t.change_id, list(coalesce(b.syl, t.tok) ORDER BY t.pos) AS pinyin
+  FROM toks t LEFT JOIN best b ON b.ch = t.tok GROUP BY t.change_id
+)
+SELECT u.change_id, u._id,
+  CASE WHEN u.title IS NOT NULL THEN struct_pack(
+    tokens := regexp_extract_all(lower(u.title), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'),
+    pinyin := coalesce(p.pinyin, []), raw := u.title,
+    pinyin_raw := array_to_string(coalesce(p.pinyin, []), ''), raw_lower := lower(u.title)) END AS title,
+  CASE WHEN u.subtitle IS NOT NULL THEN struct_pack(
+    tokens := regexp_extract_all(lower(u.subtitle), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'),
+    raw := u.subtitle) END AS subtitle,
+  CASE WHEN u.body IS NOT NULL THEN struct_pack(
+    tokens := regexp_extract_all(lower(u.body), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'),
+    raw := u.body) END AS body,
+  list_concat(
+    coalesce(regexp_extract_all(lower(u.subtitle), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'), []),
+    coalesce(regexp_extract_all(lower(u.body), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'), [])) AS all_text,
+  CASE WHEN u.brand IS NOT NULL THEN struct_pack(
+    tokens := regexp_extract_all(lower(u.brand), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'),
+    text := lower(u.brand), raw := u.brand) END AS brand,
+  u.category,
+  list_filter(u.tags, lambda x: x IS NOT NULL) AS tags,
+  u.price, u.stock, u.on_sale, u.rating, u.listed_at,
+  CASE WHEN u.shop IS NOT NULL THEN struct_pack(
+    shop_id := CAST(u.shop.shop_id AS VARCHAR),
+    shop_name := CASE WHEN u.shop.shop_name IS NOT NULL THEN struct_pack(
+      tokens := regexp_extract_all(lower(u.shop.shop_name), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'),
+      raw := u.shop.shop_name) END,
+    city := u.shop.city, level := u.shop.level) END AS shop,
+  u.variants,
+  list_concat(
+    CASE WHEN u._price IS NOT NULL AND u.price IS NULL THEN ['price'] ELSE [] END,
+    CASE WHEN u._stock IS NOT NULL AND u.stock IS NULL THEN ['stock'] ELSE [] END,
+    CASE WHEN u._on_sale IS NOT NULL AND u.on_sale IS NULL THEN ['on_sale'] ELSE [] END,
+    CASE WHEN u._rating IS NOT NULL AND u.rating IS NULL THEN ['rating'] ELSE [] END,
+    CASE WHEN u._listed IS NOT NULL AND u.listed_at IS NULL THEN ['listed_at'] ELSE [] END) AS failed
+FROM typed u LEFT JOIN py p USING (change_id)
+"""
+
 REDELIVERY_REPORT_SQL = """
 SELECT change_id, count(*) AS n_copies,
        count(DISTINCT (rec_id, op, version_ms, arrived_at, payload)) = 1 AS all_equal
