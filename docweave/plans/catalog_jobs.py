@@ -263,7 +263,11 @@ WITH num AS (
       CASE WHEN _bad_rating THEN ['rating'] ELSE [] END,
       CASE WHEN _bad_date THEN ['listed_at'] ELSE [] END) AS reasons,
     CASE WHEN rec_id IS NULL THEN NULL WHEN strlen(rec_id) <= 512 THEN rec_id ELSE sha256(rec_id) END AS _id,
-    (row_number() OVER (ORDER BY src_seq) - 1) // 500 AS page_no
+    (row_number() OVER (ORDER BY src_seq) - 1) // 500 AS page_no,
+    CAST(json_merge_patch('{}', to_json(struct_pack(
+      rec_id, title, subtitle, body, brand, category, tags, price, stock, on_sale, rating, listed_at, shop,
+      variants := list_transform(variants, lambda v: CASE WHEN v IS NOT NULL THEN json_merge_patch('{}', to_json(v)) END),
+      memo))) AS VARCHAR) AS _body
   FROM flags
 )
 """
@@ -333,8 +337,9 @@ COLLECTION_SQL = SOURCE_REASONS_SQL + r"""
 )
 """
 
-CONFORM_FIELDS_SQL = SOURCE_REASONS_SQL + r""", """ + TITLE_PINYIN_CTES + r"""
-SELECT r.src_seq, r._id,
+# The declared fields of a source row `r`, typed and analyzed, with its
+# romanized title tokens from `t`.
+CONFORMED_COLUMNS_SQL = r"""
   CASE WHEN r.title IS NOT NULL THEN struct_pack(
     tokens := regexp_extract_all(lower(r.title), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'),
     pinyin := t.pinyin, raw := r.title, pinyin_raw := array_to_string(t.pinyin, ''),
@@ -368,10 +373,24 @@ SELECT r.src_seq, r._id,
       raw := r.shop.shop_name) END,
     city := r.shop.city, level := r.shop.level) END AS shop,
   r.variants
-FROM reasons r JOIN titles t USING (src_seq)
+"""
+
+CONFORM_FIELDS_SQL = SOURCE_REASONS_SQL + ", " + TITLE_PINYIN_CTES + """
+SELECT r.src_seq, r._id,""" + CONFORMED_COLUMNS_SQL + """FROM reasons r JOIN titles t USING (src_seq)
 WHERE len(r.reasons) = 0
 """
 
+# The documents a full rebuild writes with the default load time
+# (2026-03-01 00:00:00 UTC in epoch ms): version = load time + page.
+REBUILD_COLLECTION_SQL = COLLECTION_SQL + """
+SELECT r._id, 1772323200000 + r.page_no AS _version, r._body AS _source,""" + CONFORMED_COLUMNS_SQL + """FROM docs r JOIN titles t USING (src_seq)
+"""
+
+DOC_SERIALIZE_SQL = SOURCE_REASONS_SQL + """
+SELECT src_seq, _body AS _source FROM reasons
+"""
+
+
 SORT_DEFAULT_TOPK_SQL = COLLECTION_SQL + """
 SELECT CAST(row_number() OVER (ORDER BY _listed DESC NULLS LAST, _id) AS INTEGER) AS rank,
        _id, _listed AS listed_at

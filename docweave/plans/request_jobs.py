@@ -44,6 +44,66 @@ WHERE doc_id NOT IN (
   WHERE action IN ('delete', 'batch_delete') AND rec_id IS NOT NULL)
 """
 
+# Per exact key, the body of the accepted source row with the highest position.
+_BEST_BODIES_SQL = SOURCE_REASONS_SQL + """
+, best AS (
+  SELECT rec_id, arg_max(_body, src_seq) AS _body
+  FROM reasons WHERE len(reasons) = 0 GROUP BY rec_id
+)
+"""
+
+# The id-request jobs run with the default run time, 2026-03-01 00:00:00 UTC
+# in epoch ms.
+UPSERT_BY_ID_SQL = _BEST_BODIES_SQL + """
+, found AS (
+  SELECT CASE WHEN strlen(b.rec_id) <= 512 THEN b.rec_id ELSE sha256(b.rec_id) END AS _id,
+         1772323200000 AS _version, b._body AS _source
+  FROM best b
+  WHERE b.rec_id IN (SELECT rec_id FROM reindex_requests WHERE action = 'index' AND rec_id IS NOT NULL)
+)
+SELECT doc_id AS _id, doc_version AS _version, source_json AS _source
+FROM index_snapshot WHERE doc_id NOT IN (SELECT _id FROM found)
+UNION ALL
+SELECT * FROM found
+"""
+
+REINDEX_MODIFIED_SINCE_SQL = SOURCE_REASONS_SQL + """
+, found AS (
+  SELECT _id, 1772323200000 AS _version, arg_max(_body, src_seq) AS _source
+  FROM reasons
+  WHERE len(reasons) = 0 AND modified_at >= TIMESTAMPTZ '2026-03-01 00:00:00+00'
+  GROUP BY _id
+)
+SELECT doc_id AS _id, doc_version AS _version, source_json AS _source
+FROM index_snapshot WHERE doc_id NOT IN (SELECT _id FROM found)
+UNION ALL
+SELECT * FROM found
+"""
+
+# Calls in call order: the latest effective call per key decides; an index
+# call with no accepted source row changes nothing.
+APPLY_REINDEX_REQUESTS_SQL = _BEST_BODIES_SQL + """
+, writes AS (
+  SELECT doc_id AS _id, doc_version AS v, false AS del, source_json AS src,
+         0 AS o, CAST(NULL AS TIMESTAMPTZ) AS t, CAST(NULL AS BIGINT) AS rid
+  FROM index_snapshot
+  UNION ALL
+  SELECT CASE WHEN strlen(q.rec_id) <= 512 THEN q.rec_id ELSE sha256(q.rec_id) END,
+         NULL, true, NULL, 1, q.requested_at, q.request_id
+  FROM reindex_requests q
+  WHERE q.action IN ('delete', 'batch_delete') AND q.rec_id IS NOT NULL
+  UNION ALL
+  SELECT CASE WHEN strlen(q.rec_id) <= 512 THEN q.rec_id ELSE sha256(q.rec_id) END,
+         1772323200000, false, b._body, 1, q.requested_at, q.request_id
+  FROM reindex_requests q JOIN best b ON b.rec_id = q.rec_id
+  WHERE q.action = 'index'
+), latest AS (
+  SELECT _id, arg_max(v, (o, t, rid)) AS v, arg_max(del, (o, t, rid)) AS del, arg_max(src, (o, t, rid)) AS src
+  FROM writes GROUP BY _id
+)
+SELECT _id, v AS _version, src AS _source FROM latest WHERE NOT del
+"""
+
 DELETE_STALE_DOCUMENTS_SQL = SOURCE_REASONS_SQL + """
 SELECT doc_id AS _id, doc_version AS _version, source_json AS _source
 FROM index_snapshot
