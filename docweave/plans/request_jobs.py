@@ -25,7 +25,7 @@ from docweave.operators.requests import (
     index_misses,
     replay_calls,
 )
-from docweave.plans.catalog_jobs import SOURCE_REASONS_SQL
+from docweave.plans.catalog_jobs import COLLECTION_SQL, SOURCE_REASONS_SQL
 from docweave.plans.common import DEFAULT_LOAD_MS, collection, new_suffix, snapshot_docs, source
 from docweave.sinks.generations import publish, write_generation
 from docweave.sources.tables import read_table
@@ -104,6 +104,19 @@ APPLY_REINDEX_REQUESTS_SQL = _BEST_BODIES_SQL + """
 SELECT _id, v AS _version, src AS _source FROM latest WHERE NOT del
 """
 
+# Bodies compared as their top-level entries sorted by key (values as
+# minified JSON), so key order and blanks do not count.
+SNAPSHOT_SOURCE_DIFF_SQL = COLLECTION_SQL + """
+SELECT coalesce(s.doc_id, d._id) AS _id,
+       CASE WHEN d._id IS NULL THEN 'only_live'
+            WHEN s.doc_id IS NULL THEN 'only_source'
+            WHEN list_sort(map_entries(CAST(json(s.source_json) AS MAP(VARCHAR, JSON))))
+               = list_sort(map_entries(CAST(json(d._body) AS MAP(VARCHAR, JSON)))) THEN 'same'
+            ELSE 'changed' END AS status,
+       s.doc_version AS live_version
+FROM index_snapshot s FULL OUTER JOIN docs d ON d._id = s.doc_id
+"""
+
 DELETE_STALE_DOCUMENTS_SQL = SOURCE_REASONS_SQL + """
 SELECT doc_id AS _id, doc_version AS _version, source_json AS _source
 FROM index_snapshot
