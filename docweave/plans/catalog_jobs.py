@@ -391,6 +391,31 @@ SELECT src_seq, _body AS _source FROM reasons
 """
 
 
+# Highlighting the registered default term `the` in bodies: the text is cut
+# into runs of letters and digits and runs of anything else; a run of letters
+# and digits equal to the term, ignoring case, is an occurrence not touched by
+# another letter or digit, and is wrapped in U+200B and U+200C.
+BODY_HITS_SQL = COLLECTION_SQL + r"""
+, hits AS (
+  SELECT _id, body,
+         array_to_string(list_transform(
+           regexp_extract_all(body, '[\p{L}\p{N}]+|[^\p{L}\p{N}]+'),
+           lambda r: CASE WHEN lower(r) = 'the' THEN chr(8203) || r || chr(8204) ELSE r END), '') AS tagged
+  FROM docs
+  WHERE list_has_any(regexp_extract_all(lower(body), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'), ['the'])
+)
+"""
+
+HIGHLIGHT_TAGS_SQL = BODY_HITS_SQL + """
+SELECT _id, tagged AS fragment FROM hits
+"""
+
+LONGEST_DOCS_WITH_TERM_SQL = BODY_HITS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY length(body) DESC, _id) AS INTEGER) AS rank, _id,
+       CAST(length(body) AS INTEGER) AS n_chars, tagged AS body
+FROM hits ORDER BY rank LIMIT 10
+"""
+
 SORT_DEFAULT_TOPK_SQL = COLLECTION_SQL + """
 SELECT CAST(row_number() OVER (ORDER BY _listed DESC NULLS LAST, _id) AS INTEGER) AS rank,
        _id, _listed AS listed_at
