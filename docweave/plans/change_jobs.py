@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docweave.catalogue import CATALOGUE, COLLECTION, RECORD_SCHEMA
+from docweave.plans.catalog_jobs import COLLECTION_SQL
 from docweave.functions.keys import doc_key
 from docweave.operators.conform import conform, failures_column, source_json
 from docweave.operators.loading import paged_keys, winners
@@ -136,10 +137,11 @@ FROM (
 )
 """
 
-# Valid upserts with their payload typed and analyzed as a source row is.
-PAYLOAD_CONFORM_SQL = VALID_CHANGES_SQL + r"""
-, ups AS (
-  SELECT change_id, _id,
+# JSON bodies (relation `bodies`: _key, _id, payload) typed and analyzed as a
+# source row is; `conformed` holds one row per body with its failing values.
+BODY_CONFORM_CTES = r"""
+, bups AS (
+  SELECT _key, _id,
     payload->>'$.title' AS title, payload->>'$.subtitle' AS subtitle, payload->>'$.body' AS body,
     payload->>'$.brand' AS brand, payload->>'$.category' AS category,
     CAST(json_extract(payload, '$.tags') AS VARCHAR[]) AS tags,
@@ -149,8 +151,8 @@ PAYLOAD_CONFORM_SQL = VALID_CHANGES_SQL + r"""
       '{"shop_id": "BIGINT", "shop_name": "VARCHAR", "city": "VARCHAR", "level": "INTEGER"}') AS shop,
     json_transform(json_extract(payload, '$.variants'),
       '[{"sku": "VARCHAR", "color": "VARCHAR", "size": "VARCHAR", "qty": "INTEGER"}]') AS variants
-  FROM valid WHERE op = 'upsert'
-), num AS (
+  FROM bodies
+), bnum AS (
   SELECT *,
     CASE WHEN regexp_full_match(trim(_price), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
          THEN TRY_CAST(trim(_price) AS DOUBLE) END AS _p,
@@ -165,60 +167,140 @@ PAYLOAD_CONFORM_SQL = VALID_CHANGES_SQL + r"""
          WHEN regexp_full_match(_listed, '[0-9]+') AND length(ltrim(_listed, '0')) <= 15
               AND TRY_CAST(_listed AS DECIMAL(38, 0)) <= 253402300799999
            THEN make_timestamp(CAST(_listed AS BIGINT) * 1000) END AS listed_at
-  FROM ups
-), typed AS (
+  FROM bups
+), btyped AS (
   SELECT *,
     CASE WHEN _p IS NOT NULL AND isfinite(_p) THEN _p END AS price,
     CASE WHEN _s IS NOT NULL AND isfinite(_s) AND trunc(_s) BETWEEN -2147483648 AND 2147483647
          THEN CAST(trunc(_s) AS INTEGER) END AS stock,
     CASE _on_sale WHEN 'true' THEN true WHEN 'false' THEN false END AS on_sale,
     CASE WHEN _r IS NOT NULL AND isfinite(_r) AND abs(_r) <= 3.4028234663852886e38 THEN CAST(_r AS FLOAT) END AS rating
-  FROM num
-), best AS (
+  FROM bnum
+), breadings AS (
   SELECT ch, arg_min(syllable, (-freq, syllable)) AS syl FROM pinyin_dict GROUP BY ch
-), toks AS (
-  SELECT change_id,
+), btoks AS (
+  SELECT _key,
          unnest(regexp_extract_all(lower(title), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+')) AS tok,
          generate_subscripts(regexp_extract_all(lower(title), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'), 1) AS pos
-  FROM ups
-), py AS (
-  SELECT t.change_id, list(coalesce(b.syl, t.tok) ORDER BY t.pos) AS pinyin
-  FROM toks t LEFT JOIN best b ON b.ch = t.tok GROUP BY t.change_id
+  FROM bups
+), bpy AS (
+  SELECT t._key, list(coalesce(b.syl, t.tok) ORDER BY t.pos) AS pinyin
+  FROM btoks t LEFT JOIN breadings b ON b.ch = t.tok GROUP BY t._key
+), conformed AS (
+  SELECT u._key, u._id,
+    CASE WHEN u.title IS NOT NULL THEN struct_pack(
+      tokens := regexp_extract_all(lower(u.title), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'),
+      pinyin := coalesce(p.pinyin, []), raw := u.title,
+      pinyin_raw := array_to_string(coalesce(p.pinyin, []), ''), raw_lower := lower(u.title)) END AS title,
+    CASE WHEN u.subtitle IS NOT NULL THEN struct_pack(
+      tokens := regexp_extract_all(lower(u.subtitle), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'),
+      raw := u.subtitle) END AS subtitle,
+    CASE WHEN u.body IS NOT NULL THEN struct_pack(
+      tokens := regexp_extract_all(lower(u.body), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'),
+      raw := u.body) END AS body,
+    list_concat(
+      coalesce(regexp_extract_all(lower(u.subtitle), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'), []),
+      coalesce(regexp_extract_all(lower(u.body), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'), [])) AS all_text,
+    CASE WHEN u.brand IS NOT NULL THEN struct_pack(
+      tokens := regexp_extract_all(lower(u.brand), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'),
+      text := lower(u.brand), raw := u.brand) END AS brand,
+    u.category,
+    list_filter(u.tags, lambda x: x IS NOT NULL) AS tags,
+    u.price, u.stock, u.on_sale, u.rating, u.listed_at,
+    CASE WHEN u.shop IS NOT NULL THEN struct_pack(
+      shop_id := CAST(u.shop.shop_id AS VARCHAR),
+      shop_name := CASE WHEN u.shop.shop_name IS NOT NULL THEN struct_pack(
+        tokens := regexp_extract_all(lower(u.shop.shop_name), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'),
+        raw := u.shop.shop_name) END,
+      city := u.shop.city, level := u.shop.level) END AS shop,
+    u.variants,
+    list_concat(
+      CASE WHEN u._price IS NOT NULL AND u.price IS NULL THEN ['price'] ELSE [] END,
+      CASE WHEN u._stock IS NOT NULL AND u.stock IS NULL THEN ['stock'] ELSE [] END,
+      CASE WHEN u._on_sale IS NOT NULL AND u.on_sale IS NULL THEN ['on_sale'] ELSE [] END,
+      CASE WHEN u._rating IS NOT NULL AND u.rating IS NULL THEN ['rating'] ELSE [] END,
+      CASE WHEN u._listed IS NOT NULL AND u.listed_at IS NULL THEN ['listed_at'] ELSE [] END) AS failed
+  FROM btyped u LEFT JOIN bpy p USING (_key)
 )
-SELECT u.change_id, u._id,
-  CASE WHEN u.title IS NOT NULL THEN struct_pack(
-    tokens := regexp_extract_all(lower(u.title), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'),
-    pinyin := coalesce(p.pinyin, []), raw := u.title,
-    pinyin_raw := array_to_string(coalesce(p.pinyin, []), ''), raw_lower := lower(u.title)) END AS title,
-  CASE WHEN u.subtitle IS NOT NULL THEN struct_pack(
-    tokens := regexp_extract_all(lower(u.subtitle), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'),
-    raw := u.subtitle) END AS subtitle,
-  CASE WHEN u.body IS NOT NULL THEN struct_pack(
-    tokens := regexp_extract_all(lower(u.body), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'),
-    raw := u.body) END AS body,
-  list_concat(
-    coalesce(regexp_extract_all(lower(u.subtitle), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'), []),
-    coalesce(regexp_extract_all(lower(u.body), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'), [])) AS all_text,
-  CASE WHEN u.brand IS NOT NULL THEN struct_pack(
-    tokens := regexp_extract_all(lower(u.brand), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'),
-    text := lower(u.brand), raw := u.brand) END AS brand,
-  u.category,
-  list_filter(u.tags, lambda x: x IS NOT NULL) AS tags,
-  u.price, u.stock, u.on_sale, u.rating, u.listed_at,
-  CASE WHEN u.shop IS NOT NULL THEN struct_pack(
-    shop_id := CAST(u.shop.shop_id AS VARCHAR),
-    shop_name := CASE WHEN u.shop.shop_name IS NOT NULL THEN struct_pack(
-      tokens := regexp_extract_all(lower(u.shop.shop_name), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'),
-      raw := u.shop.shop_name) END,
-    city := u.shop.city, level := u.shop.level) END AS shop,
-  u.variants,
-  list_concat(
-    CASE WHEN u._price IS NOT NULL AND u.price IS NULL THEN ['price'] ELSE [] END,
-    CASE WHEN u._stock IS NOT NULL AND u.stock IS NULL THEN ['stock'] ELSE [] END,
-    CASE WHEN u._on_sale IS NOT NULL AND u.on_sale IS NULL THEN ['on_sale'] ELSE [] END,
-    CASE WHEN u._rating IS NOT NULL AND u.rating IS NULL THEN ['rating'] ELSE [] END,
-    CASE WHEN u._listed IS NOT NULL AND u.listed_at IS NULL THEN ['listed_at'] ELSE [] END) AS failed
-FROM typed u LEFT JOIN py p USING (change_id)
+"""
+
+# The conformed columns of a `conformed` row `c`, in collection order.
+CONFORMED_BODY_COLUMNS_SQL = """
+  c.title, c.subtitle, c.body, c.all_text, c.brand, c.category, c.tags, c.price, c.stock, c.on_sale,
+  c.rating, c.listed_at, c.shop, c.variants
+"""
+
+# Valid upserts with their payload typed and analyzed as a source row is.
+PAYLOAD_CONFORM_SQL = VALID_CHANGES_SQL + """
+, bodies AS (SELECT change_id AS _key, _id, payload FROM valid WHERE op = 'upsert')
+""" + BODY_CONFORM_CTES + """
+SELECT c._key AS change_id, c._id,""" + CONFORMED_BODY_COLUMNS_SQL + """, c.failed
+FROM conformed c
+"""
+
+# The rebuild with the default load time (2026-03-01 00:00:00 UTC in epoch
+# ms), then the changes that arrived since, valid only when an upsert's
+# declared values pass their coercions; rebuilt documents count as upserts
+# that arrived first.
+REBUILD_WITH_REPLAY_SQL = COLLECTION_SQL + r"""
+, late AS (
+  SELECT DISTINCT ON (change_id) *,
+         lower(trim(op)) AS _op,
+         CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END AS _obj
+  FROM record_changes
+  WHERE arrived_at >= TIMESTAMPTZ '2026-03-01 00:00:00+00'
+  ORDER BY change_id
+), lraw AS (
+  SELECT *,
+    CASE WHEN _obj THEN payload->>'$.price' END AS _price,
+    CASE WHEN _obj THEN payload->>'$.stock' END AS _stock,
+    CASE WHEN _obj THEN payload->>'$.on_sale' END AS _on_sale,
+    CASE WHEN _obj THEN payload->>'$.rating' END AS _rating,
+    CASE WHEN _obj THEN payload->>'$.listed_at' END AS _listed
+  FROM late
+), lnum AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(trim(_price), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(trim(_price) AS DOUBLE) END AS _p,
+    CASE WHEN regexp_full_match(trim(_stock), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(trim(_stock) AS DOUBLE) END AS _s,
+    CASE WHEN regexp_full_match(trim(_rating), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(trim(_rating) AS DOUBLE) END AS _r
+  FROM lraw
+), lvalid AS (
+  SELECT change_id,
+         CASE WHEN strlen(rec_id) <= 512 THEN rec_id ELSE sha256(rec_id) END AS _id,
+         _op AS op, version_ms, arrived_at, payload
+  FROM lnum
+  WHERE version_ms IS NOT NULL AND rec_id IS NOT NULL AND _op IN ('upsert', 'delete')
+    AND (_op = 'delete' OR (_obj
+      AND (_price IS NULL OR coalesce(isfinite(_p), false))
+      AND (_stock IS NULL OR coalesce(isfinite(_s) AND trunc(_s) BETWEEN -2147483648 AND 2147483647, false))
+      AND (_on_sale IS NULL OR _on_sale IN ('true', 'false'))
+      AND (_rating IS NULL OR coalesce(isfinite(_r) AND abs(_r) <= 3.4028234663852886e38, false))
+      AND (_listed IS NULL OR coalesce(
+        (regexp_full_match(_listed, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+          AND substr(_listed, 1, 4) <> '0000' AND try_strptime(_listed, '%Y-%m-%d %H:%M:%S') IS NOT NULL)
+        OR (regexp_full_match(_listed, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+          AND substr(_listed, 1, 4) <> '0000' AND try_strptime(_listed, '%Y-%m-%d') IS NOT NULL)
+        OR (regexp_full_match(_listed, '[0-9]+') AND length(ltrim(_listed, '0')) <= 15
+          AND TRY_CAST(_listed AS DECIMAL(38, 0)) <= 253402300799999), false))))
+), rwrites AS (
+  SELECT _id, 1772323200000 + page_no AS v, false AS del, 0 AS origin,
+         CAST(NULL AS TIMESTAMPTZ) AS arr, CAST(NULL AS BIGINT) AS cid, _body AS src
+  FROM docs
+  UNION ALL
+  SELECT _id, version_ms, op = 'delete', 1, arrived_at, change_id, payload FROM lvalid
+), rstate AS (
+  SELECT _id,
+         arg_min(v, (-v, CASE WHEN del THEN 0 ELSE 1 END, origin, arr, cid)) AS v,
+         arg_min(del, (-v, CASE WHEN del THEN 0 ELSE 1 END, origin, arr, cid)) AS del,
+         arg_min(src, (-v, CASE WHEN del THEN 0 ELSE 1 END, origin, arr, cid)) AS src
+  FROM rwrites GROUP BY _id
+), bodies AS (SELECT _id AS _key, _id, src AS payload FROM rstate WHERE NOT del)
+""" + BODY_CONFORM_CTES + """
+SELECT c._id, s.v AS _version, s.src AS _source,""" + CONFORMED_BODY_COLUMNS_SQL + """
+FROM conformed c JOIN rstate s ON s._id = c._key
 """
 
 REDELIVERY_REPORT_SQL = """
