@@ -1,4 +1,11 @@
-"""Join helpers with an explicit size check before broadcasting."""
+"""Join helpers with an explicit size check before broadcasting.
+
+A side is marked for broadcasting only when a known upper bound on its rows
+(for example the row count of the table it is derived from, read from
+Parquet metadata) is within `BROADCAST_MAX_ROWS`. Beyond the bound it is left
+unmarked, so Spark plans a shuffle join and adaptive execution can still
+switch to a broadcast at run time from measured sizes.
+"""
 
 from __future__ import annotations
 
@@ -9,17 +16,6 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """`df` with a broadcast hint when it has at most `max_rows` rows.
-
-    Counting is a small job over the (small) side. Beyond the bound the side
-    is returned as it is, so Spark plans a shuffle join and adaptive
-    execution can still switch it at run time.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def broadcast_if_bounded(df: DataFrame, upper_bound_rows: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """`df` with a broadcast hint when a known upper bound on its rows is small enough."""
     return F.broadcast(df) if upper_bound_rows <= max_rows else df
