@@ -10,7 +10,7 @@ from docweave.plans.catalog_jobs import COLLECTION_SQL
 from docweave.functions.keys import doc_key
 from docweave.operators.conform import conform, failures_column, source_json
 from docweave.operators.loading import paged_keys, winners
-from docweave.operators.prefix import prior_max_by_key
+from docweave.operators.prefix import DEFAULT_BLOCK_ROWS, prior_max_by_key
 from docweave.operators.search import ranked_top
 from docweave.operators.versioning import (
     DELETE,
@@ -330,8 +330,13 @@ def version_latest_wins(spark: SparkSession, base_dir: str) -> DataFrame:
     ).select("_id", "_w.change_id", "_w.op", "_w.version_ms", "n_changes")
 
 
-def late_change_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Changes refused because an equal or higher version of the key arrived first."""
+def late_change_report(spark: SparkSession, base_dir: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Changes refused because an equal or higher version of the key arrived first.
+
+    The running maximum per key is computed in blocks of `block_rows`
+    consecutive arrivals, so a key with very many changes is spread over
+    many tasks.
+    """
     v = _valid(spark, base_dir).select("change_id", "_id", "op", "version_ms", "arrived_at")
     scanned = prior_max_by_key(
         v,
@@ -341,6 +346,7 @@ def late_change_report(spark: SparkSession, base_dir: str) -> DataFrame:
             "best_before": F.col("version_ms"),
             "_best_delete": F.when(F.col("op") == DELETE, F.col("version_ms")),
         },
+        block_rows=block_rows,
     )
     refused = (
         (F.col("best_before") > F.col("version_ms"))

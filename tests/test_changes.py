@@ -138,3 +138,10 @@ def test_version_ties(spark, data_root, name):
     got = {(r._id, r.version_ms): (r.n_changes, r.has_delete, r.winner_change_id)
            for r in change_jobs.version_tie_report(spark, base).collect()}
     assert got == want
+
+
+def test_late_changes_do_not_depend_on_block_size(spark, data_root):
+    base = f"{data_root}/odd"
+    whole = {tuple(r) for r in change_jobs.late_change_report(spark, base).collect()}
+    blocked = {tuple(r) for r in change_jobs.late_change_report(spark, base, block_rows=37).collect()}
+    assert blocked == whole and whole
