@@ -26,10 +26,16 @@ from docweave.spec import DocSpec
 PAGE_SIZE = 500
 
 
-def source_pages(source: DataFrame, order_col: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """`order_col`, `keep`, `page_no` and `row_in_page` for every source row."""
+def source_pages(
+    source: DataFrame, order_col: str, keep: tuple[str, ...] = (), partitions: int | None = None
+) -> DataFrame:
+    """`order_col`, `keep`, `page_no` and `row_in_page` for every source row.
+
+    `partitions` sets how many range partitions number the rows (by default
+    one per few million rows); the numbering does not depend on it.
+    """
     narrow = source.select(order_col, *keep)
-    ranked = with_positions(narrow, [F.col(order_col)], "_rank")
+    ranked = with_positions(narrow, [F.col(order_col)], "_rank", partitions=partitions)
     return ranked.select(
         order_col,
         *keep,

@@ -81,3 +81,13 @@ def test_source_json_keeps_null_list_elements(spark):
     cols = {c: F.lit(None).cast("string") for c in CATALOGUE.stored if c not in row.columns}
     body = row.select("*", *[v.alias(c) for c, v in cols.items()]).select(source_json(CATALOGUE).alias("j")).first().j
     assert json.loads(body) == {"rec_id": "k", "tags": ["a", None]}
+
+
+@pytest.mark.parametrize("parts", [1, 3, 11])
+def test_pages_do_not_depend_on_partitions(spark, data_root, parts):
+    from docweave.operators.loading import source_pages
+
+    src = spark.read.parquet(f"{data_root}/sf0.01/catalog_source.parquet")
+    base = {tuple(r) for r in source_pages(src, "src_seq").collect()}
+    got = {tuple(r) for r in source_pages(src.repartition(5), "src_seq", partitions=parts).collect()}
+    assert got == base
