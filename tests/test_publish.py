@@ -55,3 +55,12 @@ def test_search_on_published_collection(spark, data_root):
     assert sorted(map(tuple, lazy)) == sorted(map(tuple, stored))
     assert search_jobs.longest_docs_with_term(spark, base, docs=spark.table("goods")).collect() == \
         search_jobs.longest_docs_with_term(spark, base).collect()
+
+
+def test_readers_see_whole_generations_while_publishing(spark, data_root):
+    from docweave.plans import catalog_jobs
+
+    reads = catalog_jobs.concurrent_publish_reads(spark, f"{data_root}/sf0.001", readers=3, reads=4).collect()
+    assert len(reads) == 12
+    assert all(r.whole for r in reads)
+    assert len({r.generation for r in reads}) <= 2
