@@ -391,157 +391,6 @@ SELECT src_seq, _body AS _source FROM reasons
 """
 
 
-# Highlighting the registered default term `the` in bodies: the text is cut
-# into runs of letters and digits and runs of anything else; a run of letters
-# and digits equal to the term, ignoring case, is an occurrence not touched by
-# another letter or digit, and is wrapped in U+200B and U+200C.
-BODY_HITS_SQL = COLLECTION_SQL + r"""
-, hits AS (
-  SELECT _id, body,
-         array_to_string(list_transform(
-           regexp_extract_all(body, '[\p{L}\p{N}]+|[^\p{L}\p{N}]+'),
-           lambda r: CASE WHEN lower(r) = 'the' THEN chr(8203) || r || chr(8204) ELSE r END), '') AS tagged
-  FROM docs
-  WHERE list_has_any(regexp_extract_all(lower(body), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'), ['the'])
-)
-"""
-
-HIGHLIGHT_TAGS_SQL = BODY_HITS_SQL + """
-SELECT _id, tagged AS fragment FROM hits
-"""
-
-LONGEST_DOCS_WITH_TERM_SQL = BODY_HITS_SQL + """
-SELECT CAST(row_number() OVER (ORDER BY length(body) DESC, _id) AS INTEGER) AS rank, _id,
-       CAST(length(body) AS INTEGER) AS n_chars, tagged AS body
-FROM hits ORDER BY rank LIMIT 10
-"""
-
-SORT_DEFAULT_TOPK_SQL = COLLECTION_SQL + """
-SELECT CAST(row_number() OVER (ORDER BY _listed DESC NULLS LAST, _id) AS INTEGER) AS rank,
-       _id, _listed AS listed_at
-FROM docs ORDER BY rank LIMIT 10
-"""
-
-PINYIN_SORT_TOPK_SQL = COLLECTION_SQL + """
-SELECT CAST(row_number() OVER (ORDER BY CASE WHEN title IS NULL THEN NULL ELSE pinyin_raw END NULLS LAST, _id)
-            AS INTEGER) AS rank,
-       _id, CASE WHEN title IS NULL THEN NULL ELSE pinyin_raw END AS pinyin_raw
-FROM docs ORDER BY rank LIMIT 10
-"""
-
-SHOP_TOPK_SQL = COLLECTION_SQL + """
-, busiest AS (
-  SELECT CAST(shop.shop_id AS VARCHAR) AS shop_id FROM docs
-  WHERE shop.shop_id IS NOT NULL
-  GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1
-)
-SELECT CAST(row_number() OVER (ORDER BY _listed DESC NULLS LAST, _id) AS INTEGER) AS rank,
-       _id, _listed AS listed_at
-FROM docs WHERE CAST(shop.shop_id AS VARCHAR) = (SELECT shop_id FROM busiest)
-ORDER BY rank LIMIT 10
-"""
-
-SHOP_SKEW_REPORT_SQL = COLLECTION_SQL + """
-SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, CAST(shop.shop_id AS VARCHAR)) AS INTEGER) AS rank,
-       CAST(shop.shop_id AS VARCHAR) AS shop_id, count(*) AS n_docs,
-       count(*) / (SELECT count(*) FROM docs) AS share
-FROM docs WHERE shop.shop_id IS NOT NULL
-GROUP BY CAST(shop.shop_id AS VARCHAR) ORDER BY rank LIMIT 20
-"""
-
-HITS_WITHOUT_DOCUMENT_SQL = COLLECTION_SQL + """
-SELECT DISTINCT query_id, hit_rank, hit_id FROM search_hits
-WHERE hit_id NOT IN (SELECT _id FROM docs)
-"""
-
-# Logged query terms analyzed as their target field was, the searchable
-# values of every document, and every (query, document) pair that matches.
-SEARCH_SQL = COLLECTION_SQL + r"""
-, qtoks AS (
-  SELECT query_id,
-         unnest(regexp_extract_all(lower(term), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+')) AS tok,
-         generate_subscripts(regexp_extract_all(lower(term), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'), 1) AS pos
-  FROM search_queries WHERE term IS NOT NULL
-), qpy AS (
-  SELECT q.query_id, list(coalesce(b.syl, q.tok) ORDER BY q.pos) AS pinyin
-  FROM qtoks q LEFT JOIN best b ON b.ch = q.tok GROUP BY q.query_id
-), analyzed AS (
-  SELECT s.query_id, s.field, s.k,
-    CASE WHEN s.term IS NULL THEN NULL
-         WHEN s.field IN ('title', 'body', 'all_text', 'brand', 'shop.shop_name')
-           THEN regexp_extract_all(lower(s.term), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+')
-         WHEN s.field = 'title.pinyin' THEN coalesce(p.pinyin, [])
-         WHEN s.field = 'title.pinyin_raw' THEN [array_to_string(coalesce(p.pinyin, []), '')]
-         WHEN s.field = 'title.raw_lower' THEN [lower(s.term)]
-         WHEN s.field IN ('title.raw', 'brand.raw', 'tags', 'category', 'variants.color') THEN [s.term]
-    END AS terms,
-    CASE WHEN s.field IN ('title', 'body', 'all_text', 'brand', 'shop.shop_name', 'title.pinyin') THEN 'any'
-         WHEN s.field IN ('title.pinyin_raw', 'title.raw_lower', 'title.raw', 'brand.raw', 'tags', 'category',
-                          'variants.color') THEN 'whole'
-    END AS mode
-  FROM search_queries s LEFT JOIN qpy p USING (query_id)
-), docvals AS (
-  SELECT _id, _listed,
-    regexp_extract_all(lower(title), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+') AS v_title,
-    CASE WHEN title IS NOT NULL THEN pinyin END AS v_pinyin,
-    [title] AS v_raw, [lower(title)] AS v_raw_lower,
-    CASE WHEN title IS NOT NULL THEN [pinyin_raw] END AS v_pinyin_raw,
-    regexp_extract_all(lower(body), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+') AS v_body,
-    list_concat(
-      coalesce(regexp_extract_all(lower(subtitle), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'), []),
-      coalesce(regexp_extract_all(lower(body), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'), [])) AS v_all,
-    regexp_extract_all(lower(brand), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+') AS v_brand,
-    [brand] AS v_brand_raw, [category] AS v_category, tags AS v_tags,
-    regexp_extract_all(lower(shop.shop_name), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+') AS v_shop_name,
-    list_transform(variants, lambda v: v.color) AS v_color
-  FROM docs
-), matches AS (
-  SELECT a.query_id, a.field, a.k, d._id, d._listed
-  FROM analyzed a JOIN docvals d ON coalesce(list_has_any(
-    CASE a.field
-      WHEN 'title' THEN d.v_title WHEN 'title.pinyin' THEN d.v_pinyin WHEN 'title.raw' THEN d.v_raw
-      WHEN 'title.raw_lower' THEN d.v_raw_lower WHEN 'title.pinyin_raw' THEN d.v_pinyin_raw
-      WHEN 'body' THEN d.v_body WHEN 'all_text' THEN d.v_all WHEN 'brand' THEN d.v_brand
-      WHEN 'brand.raw' THEN d.v_brand_raw WHEN 'category' THEN d.v_category WHEN 'tags' THEN d.v_tags
-      WHEN 'shop.shop_name' THEN d.v_shop_name WHEN 'variants.color' THEN d.v_color END,
-    a.terms), false)
-)
-"""
-
-QUERY_TERM_ANALYSIS_SQL = SEARCH_SQL + """
-SELECT query_id, field, terms, mode FROM analyzed
-"""
-
-PINYIN_SEARCH_SQL = SEARCH_SQL + """
-SELECT query_id, _id FROM matches WHERE field = 'title.pinyin'
-"""
-
-RAW_LOWER_MATCH_SQL = SEARCH_SQL + """
-SELECT query_id, _id FROM matches WHERE field = 'title.raw_lower'
-"""
-
-COPY_TO_SEARCH_SQL = SEARCH_SQL + """
-SELECT query_id, _id FROM matches WHERE field = 'all_text'
-"""
-
-TAG_FILTER_SQL = SEARCH_SQL + """
-SELECT query_id, _id FROM matches WHERE field = 'tags'
-"""
-
-BATCH_TERM_SEARCH_SQL = SEARCH_SQL + """
-SELECT query_id, rank, _id, listed_at FROM (
-  SELECT query_id, k, _id, _listed AS listed_at,
-         CAST(row_number() OVER (PARTITION BY query_id ORDER BY _listed DESC NULLS LAST, _id) AS INTEGER) AS rank
-  FROM matches
-) WHERE rank <= coalesce(k, 10)
-"""
-
-# The registered field_match job searches `title` for `mini`.
-FIELD_MATCH_SQL = SEARCH_SQL + r"""
-SELECT _id FROM docvals
-WHERE list_has_any(v_title, regexp_extract_all(lower('mini'), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'))
-"""
-
 DUPLICATE_KEY_REPORT_SQL = SOURCE_REASONS_SQL + """
 , accepted AS (
   SELECT *, to_json(struct_pack(rec_id, title, subtitle, body, brand, category, tags, price, stock, on_sale,
@@ -554,26 +403,6 @@ SELECT _id, count(*) AS n_rows, count(DISTINCT page_no) AS n_pages,
 FROM accepted GROUP BY _id HAVING count(*) >= 2
 """
 
-FIELD_COVERAGE_REPORT_SQL = COLLECTION_SQL + """
-SELECT field, n_docs, n_docs / (SELECT count(*) FROM docs) AS share
-FROM (
-  SELECT 'title' AS field, count(title) AS n_docs FROM docs
-  UNION ALL SELECT 'subtitle', count(subtitle) FROM docs
-  UNION ALL SELECT 'body', count(body) FROM docs
-  UNION ALL SELECT 'brand', count(brand) FROM docs
-  UNION ALL SELECT 'category', count(category) FROM docs
-  UNION ALL SELECT 'tags', count(tags) FROM docs
-  UNION ALL SELECT 'price', count(price) FROM docs
-  UNION ALL SELECT 'stock', count(stock) FROM docs
-  UNION ALL SELECT 'on_sale', count(on_sale) FROM docs
-  UNION ALL SELECT 'rating', count(rating) FROM docs
-  UNION ALL SELECT 'listed_at', count(listed_at) FROM docs
-  UNION ALL SELECT 'shop', count(shop) FROM docs
-  UNION ALL SELECT 'variants', count(variants) FROM docs
-  UNION ALL SELECT 'all_text', count(*) FROM docs
-)
-"""
-
 SOURCE_FETCH_MISSES_SQL = """
 SELECT rec_id, count(*) AS n_requests, min(requested_at) AS first_at
 FROM reindex_requests q
