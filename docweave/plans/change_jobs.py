@@ -310,12 +310,12 @@ FROM record_changes GROUP BY change_id HAVING count(*) >= 2
 """
 
 
-def changes(spark: SparkSession, base_dir: str) -> DataFrame:
+def _changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "record_changes")
 
 
 def _valid(spark: SparkSession, base_dir: str) -> DataFrame:
-    return valid_changes(changes(spark, base_dir))
+    return valid_changes(_changes(spark, base_dir))
 
 
 def version_latest_wins(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -364,7 +364,7 @@ def late_change_report(spark: SparkSession, base_dir: str, block_rows: int = DEF
 
 def redelivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Change ids delivered more than once and whether the copies agree."""
-    c = changes(spark, base_dir)
+    c = _changes(spark, base_dir)
     body = F.sha2(F.to_json(F.struct(*[F.col(x) for x in c.columns])), 256)
     return (
         c.groupBy("change_id")
@@ -428,7 +428,7 @@ def version_tie_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Snapshot plus every valid change, resolved per key (tombstones kept)."""
-    valid = valid_changes(changes(spark, base_dir), dedupe=False)
+    valid = valid_changes(_changes(spark, base_dir), dedupe=False)
     writes = live_as_writes(snapshot_docs(spark, base_dir)).unionByName(as_writes(valid))
     return resolve(writes)
 
@@ -503,7 +503,7 @@ def apply_change_batch(
     if previous_state is None:
         state = _state(spark, base_dir)
     else:
-        valid = valid_changes(changes(spark, base_dir), dedupe=False)
+        valid = valid_changes(_changes(spark, base_dir), dedupe=False)
         state = merge_into_state(spark.table(previous_state), as_writes(valid))
     return _write_state(spark, state, suffix or new_suffix(DEFAULT_LOAD_MS))
 
@@ -521,7 +521,7 @@ def rebuild_with_replay(
         source_json(CATALOGUE).alias("_source"),
     )
     rebuilt = rebuilt.select(doc_key(F.col("rec_id")).alias("_id"), "_version", "_source")
-    late = changes(spark, base_dir).filter(F.col("arrived_at") >= F.timestamp_millis(F.lit(load_ms)))
+    late = _changes(spark, base_dir).filter(F.col("arrived_at") >= F.timestamp_millis(F.lit(load_ms)))
     # The payload's declared values sit beside the change columns (its rec_id is
     # not needed: the change row's key decides), so they are checked in place.
     declared = [f.name for f in RECORD_SCHEMA.fields if f.name != "rec_id"]

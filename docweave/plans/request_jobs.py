@@ -136,7 +136,7 @@ WHERE NOT coalesce(k.any_ok, false)
 """
 
 
-def requests(spark: SparkSession, base_dir: str) -> DataFrame:
+def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "reindex_requests")
 
 
@@ -149,7 +149,7 @@ def _replace(live: DataFrame, replacements: DataFrame) -> DataFrame:
 def upsert_by_id(spark: SparkSession, base_dir: str, run_ms: int = DEFAULT_LOAD_MS) -> DataFrame:
     """Every id asked for re-indexing re-read from the source and replaced whole."""
     asked = (
-        requests(spark, base_dir)
+        _requests(spark, base_dir)
         .filter((F.col("action") == "index") & F.col("rec_id").isNotNull())
         .select("rec_id")
         .distinct()
@@ -163,7 +163,7 @@ def upsert_by_id(spark: SparkSession, base_dir: str, run_ms: int = DEFAULT_LOAD_
 def delete_by_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents named by delete and batch_delete calls removed, whatever their version."""
     gone = (
-        requests(spark, base_dir)
+        _requests(spark, base_dir)
         .filter(F.col("action").isin(*DELETE_ACTIONS) & F.col("rec_id").isNotNull())
         .select(doc_key(F.col("rec_id")).alias("_id"))
     )
@@ -174,7 +174,7 @@ def apply_reindex_requests(
     spark: SparkSession, base_dir: str, run_ms: int = DEFAULT_LOAD_MS, suffix: str | None = None
 ) -> DataFrame:
     """Index, delete and batch_delete calls replayed in call order; written as the next generation."""
-    reqs, src = requests(spark, base_dir), source(spark, base_dir)
+    reqs, src = _requests(spark, base_dir), source(spark, base_dir)
     result = replay_calls(snapshot_docs(spark, base_dir), call_writes(reqs, src, run_ms))
     generation = f"{COLLECTION}{suffix or new_suffix(run_ms)}"
     n = write_generation(result, generation)

@@ -145,7 +145,7 @@ def test_reindex_requests_replay(spark, base, rows):
     from docweave.operators.requests import call_writes, replay_calls
 
     got = replay_calls(common.snapshot_docs(spark, base), call_writes(
-        request_jobs.requests(spark, base), common.source(spark, base), 5)).collect()
+        request_jobs._requests(spark, base), common.source(spark, base), 5)).collect()
     assert {r._id: (r._version, json.loads(r._source)) for r in got} == state
 
 

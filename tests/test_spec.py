@@ -61,3 +61,12 @@ def test_nested_specs_compose(spark):
     docs = {d._id: d for d in documents(rows, spec, None, load_ms=0, order_col="seq").collect()}
     assert set(docs) == {"y"}
     assert docs["y"].owner is None and docs["y"].items is None and docs["y"].tags is None
+
+
+def test_command_line_runs_a_job(spark, data_root, scratch):
+    from docweave.__main__ import jobs, main
+
+    assert {"rebuild_collection", "batch_term_search", "stream_apply_changes"} <= set(jobs())
+    out = f"{scratch}/pages"
+    assert main(["source_pages", f"{data_root}/sf0.001", "--out", out]) == 0
+    assert spark.read.parquet(out).count() == spark.read.parquet(f"{data_root}/sf0.001/catalog_source.parquet").count()

@@ -55,7 +55,7 @@ def test_change_stream_equals_batch_and_survives_restart(spark, data_root, scrat
 def test_request_stream_equals_batch(spark, data_root, scratch):
     src = f"{data_root}/odd"
     _split_copy(spark, src, scratch, "reindex_requests", 3, ["request_id"])
-    reqs, source = request_jobs.requests(spark, src), request_jobs.source(spark, src)
+    reqs, source = request_jobs._requests(spark, src), request_jobs.source(spark, src)
     from docweave.operators.requests import call_writes, replay_calls
     from docweave.plans.common import snapshot_docs
 
