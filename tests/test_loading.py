@@ -91,3 +91,21 @@ def test_pages_do_not_depend_on_partitions(spark, data_root, parts):
     base = {tuple(r) for r in source_pages(src, "src_seq").collect()}
     got = {tuple(r) for r in source_pages(src.repartition(5), "src_seq", partitions=parts).collect()}
     assert got == base
+
+
+def test_winners_with_a_hot_key(spark):
+    from docweave.operators.loading import source_pages, winners
+
+    # Made-up keys: one key holds a third of the rows, the rest are spread out.
+    rows = [(seq, "hot" if seq % 3 == 0 else f"k{seq % 97}", seq % 11 != 0) for seq in range(3000)]
+    df = spark.createDataFrame(rows, "src_seq long, _id string, _accepted boolean")
+    paged = source_pages(df, "src_seq", keep=("_id", "_accepted"), partitions=4)
+    got = {r._id: (r.src_seq, r.page_no) for r in winners(paged, "src_seq").collect()}
+    want = {}
+    for rank, (seq, key, ok) in enumerate(sorted(rows)):
+        if not ok:
+            continue
+        page = rank // 500
+        if key not in want or page > want[key][1]:
+            want[key] = (seq, page)
+    assert got == want
