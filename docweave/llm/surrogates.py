@@ -51,7 +51,11 @@ PATTERNS = {
     # The form of address stays.
     "name": rf"(?<!\p{{L}})(?:{'|'.join(MALE + FEMALE)})\.? {_NAME}(?: {_NAME})?",
 }
-ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+# All but mail addresses begin with one of a few characters; asked first, this passes most places quickly.
+_FIRST = "".join(sorted({name[0] for name in MALE + FEMALE}))
+ANY = rf"{PATTERNS['mail']}|(?=[\d+({_FIRST}])(?:" + "|".join(f"(?:{p})" for k, p in PATTERNS.items() if k != "mail") + ")"
+# What every text with an entity has.
+SIGN = rf"[\d@]|(?=[{_FIRST}])(?:{'|'.join(MALE + FEMALE)})\.? "
 
 
 _TITLE = rf"^(?:{'|'.join(MALE + FEMALE)})\.? "
@@ -164,14 +168,13 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
 
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of `docs`: doc_id, text with surrogates, n_replaced."""
-    texts = docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text")).withColumn(
-        "found", F.coalesce(F.regexp_extract_all("text", F.lit(ANY), F.lit(0)), F.array().cast("array<string>"))
-    )
+    texts = docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text"))
+    has_sign = F.coalesce(F.col("text").rlike(SIGN), F.lit(False))
+    searched = texts.where(has_sign).withColumn("found", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
     name_of_list = F.sha2(F.array_join("found", "\n"), 256)
     kind = kind_of(F.col("entity"))
     lists = materialized(
-        texts.where(F.size("found") > 0).select(name_of_list.alias("list"), "found").groupBy("list")
-        .agg(F.first("found").alias("found"))
+        searched.select(name_of_list.alias("list"), "found").groupBy("list").agg(F.first("found").alias("found"))
         .select("list", F.posexplode("found").alias("place", "entity"))
         .withColumn("kind", kind).withColumn("form", common_form(F.col("entity"), F.col("kind")))
     )
@@ -186,9 +189,8 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
         F.transform(between, lambda piece, i: F.concat(piece, F.coalesce(F.get("written", i), F.lit("")))), ""
     )
     changed = (
-        texts.where(F.size("found") > 0).withColumn("list", name_of_list)
-        .join(replaced, F.col("list") == F.col("same_list"))
-        .select("doc_id", joined.alias("text"), F.size("found").cast("long").alias("n_replaced"))
+        searched.withColumn("list", name_of_list).join(replaced, F.col("list") == F.col("same_list"), "left")
+        .select("doc_id", F.when(F.size("found") > 0, joined).otherwise(F.col("text")).alias("text"),
+                F.size("found").cast("long").alias("n_replaced"))
     )
-    unchanged = texts.where(F.size("found") == 0).select("doc_id", "text", F.lit(0).cast("long").alias("n_replaced"))
-    return unchanged.unionByName(changed)
+    return texts.where(~has_sign).select("doc_id", "text", F.lit(0).cast("long").alias("n_replaced")).unionByName(changed)

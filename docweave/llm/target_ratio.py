@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from docweave.llm.common import let, words
 
 BUCKETS = 1 << 14
-THRESHOLD = -0.1
+THRESHOLD = -0.05
 LEAST_WORDS = 10
 REPEATED_PERCENT = 20
 SPAN = 5
