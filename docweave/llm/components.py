@@ -22,7 +22,8 @@ def _hung(edges: DataFrame, larger: bool) -> DataFrame:
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near")
     )
     lowest = near.groupBy(F.col("node").alias("centre")).agg(F.min("near").alias("lowest"))
-    lowest = lowest.select("centre", F.least("centre", "lowest").alias("lowest"))
+    # Written first, so that Spark can split the join below at a node with many neighbours.
+    lowest = materialized(lowest.select("centre", F.least("centre", "lowest").alias("lowest")))
     hung = near.join(lowest, near["node"] == lowest["centre"])
     if larger:
         moved = hung.where("near > node").select(F.col("near").alias("a"), F.col("lowest").alias("b"))

@@ -94,9 +94,10 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     flagged = hashed.withColumn("repeated", possibly_repeated(hashed.select("digest"), hashed.count()))
     flagged = materialized(flagged)
     maybe = flagged.where("repeated").select("doc_id", "digest")
-    groups = maybe.groupBy(F.col("digest").alias("group")).agg(
+    # Written first, so that Spark can split the join below where one text has many copies.
+    groups = materialized(maybe.groupBy(F.col("digest").alias("group")).agg(
         F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
-    )
+    ))
     grouped = maybe.join(groups, F.col("digest") == F.col("group")).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest"
     )

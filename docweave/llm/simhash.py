@@ -208,7 +208,8 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: i
     included; rows without an id take part and are null where no id is reached.
     """
     prints = materialized(fingerprints(docs, shingle_words, id_col, text_col))
-    classes = _classes(prints, max_bits)
+    # Written first, so that Spark can split the join below where many texts share a fingerprint.
+    classes = materialized(_classes(prints, max_bits))
     return prints.join(classes, prints["fingerprint"] == classes["print"]).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
