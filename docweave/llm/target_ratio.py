@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from docweave.llm.common import let, words
 
+# A power of two.
 BUCKETS = 1 << 14
 THRESHOLD = -0.05
 LEAST_WORDS = 10
@@ -32,8 +33,8 @@ def _places(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
 
 
-def repeated_words(w: Column) -> Column:
-    """Words that lie in a run of `SPAN` words which the text has twice or more."""
+def repeated_words(hashes: Column) -> Column:
+    """Words that lie in a run of `SPAN` words which the text has twice or more, by the words' hashes."""
 
     def covered(starts: Column) -> Column:
         return F.aggregate(
@@ -53,14 +54,24 @@ def repeated_words(w: Column) -> Column:
             let(F.sort_array(placed), lambda s: let(starts(s), covered))
         )
 
-    runs = F.transform(_places(F.size(w) - (SPAN - 1)), lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(SPAN))))
+    runs = F.transform(
+        _places(F.size(hashes) - (SPAN - 1)), lambda i: F.xxhash64(*(F.get(hashes, i + k) for k in range(SPAN)))
+    )
     return let(runs, count)
 
 
-def _buckets(w: Column, i: Column) -> tuple[Column, Column]:
-    """Buckets of the word at `i` and of the pair it begins, null for the last word's."""
-    of = lambda hashed: F.pmod(hashed, F.lit(BUCKETS)).cast("int")
-    return of(F.xxhash64(F.get(w, i))), F.when(i + 1 < F.size(w), of(F.xxhash64(F.get(w, i), F.get(w, i + 1))))
+def _hashes(w: Column) -> Column:
+    return F.transform(w, lambda word: F.xxhash64(word))
+
+
+def buckets(hashes: Column) -> Column:
+    """Buckets of all words and of all pairs of neighbours."""
+    bucket = lambda hashed: hashed.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
+    pairs = F.greatest(F.size(hashes) - 1, F.lit(0))
+    return F.concat(F.transform(hashes, bucket), F.zip_with(
+        F.slice(hashes, F.lit(1), pairs), F.slice(hashes, F.lit(2), pairs),
+        lambda a, b: bucket(F.shiftright(a, 17).bitwiseXOR(b)),
+    ))
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> list[float]:
@@ -71,11 +82,10 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text
     """
     marked = trusted.select(F.col("id").alias("trusted_id")).distinct().hint("shuffle_hash")
     texts = docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text"))
-    both = lambda w: F.flatten(F.transform(_places(F.size(w)), lambda i: F.array(*_buckets(w, i))))
     rows = (
         texts.join(marked, F.col("doc_id") == F.col("trusted_id"), "left")
-        .select(F.col("trusted_id").isNotNull().cast("long").alias("is_trusted"), F.explode(let(words(F.col("text")), both)).alias("bucket"))
-        .where("bucket is not null").groupBy("bucket")
+        .select(F.col("trusted_id").isNotNull().cast("long").alias("is_trusted"), F.explode(let(_hashes(words(F.col("text"))), buckets)).alias("bucket"))
+        .groupBy("bucket")
         .agg(F.count(F.lit(1)).alias("corpus"), F.sum("is_trusted").alias("trusted")).collect()
     )
     corpus, inside = [1] * BUCKETS, [1] * BUCKETS
@@ -93,15 +103,16 @@ def judge(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD, id_
     text = F.coalesce(docs[text_col], F.lit(""))
 
     def measured(w: Column) -> Column:
-        def add(total: Column, i: Column) -> Column:
-            one, pair = _buckets(w, i)
-            return total + F.get(ratios, one) + F.coalesce(F.get(ratios, pair), F.lit(0.0))
+        def scored(hashes: Column) -> Column:
+            total = F.aggregate(buckets(hashes), F.lit(0.0), lambda total, bucket: total + F.get(ratios, bucket))
+            return F.struct(
+                repeated_words(hashes).cast("long").alias("n_repeat_words"),
+                (total / F.greatest(F.lit(1), 2 * F.size(hashes) - 1)).alias("score"),
+            )
 
         return F.struct(
-            F.size(w).cast("long").alias("n_words"),
-            F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
-            repeated_words(w).cast("long").alias("n_repeat_words"),
-            (F.aggregate(_places(F.size(w)), F.lit(0.0), add) / F.greatest(F.lit(1), 2 * F.size(w) - 1)).alias("score"),
+            F.size(w).cast("long").alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
+            let(_hashes(w), scored).alias("by_hash"),
         )
 
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -109,6 +120,6 @@ def judge(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD, id_
         docs[id_col].alias("doc_id"), let(words(text), measured).alias("m"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-    ).select("doc_id", "m.n_words", "m.word_chars", "n_symbols", "n_dup_lines", "m.n_repeat_words", "m.score")
+    ).select("doc_id", "m.n_words", "m.word_chars", "n_symbols", "n_dup_lines", "m.by_hash.n_repeat_words", "m.by_hash.score")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > REPEATED_PERCENT * F.col("n_words"))
     return counted.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("score") >= threshold))
