@@ -25,9 +25,9 @@ _BLANKS = r"(?U)^[\s\p{Z}]+|[\s\p{Z}]+$"
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # The same number with any leading or trailing blanks; group 1 is the number.
 _PADDED_NUMBER = r"(?U)^[\s\p{Z}]*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[\s\p{Z}]*$"
-_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_DIGITS = r"^[0-9]+$"
+_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DIGITS = r"^[0-9]+\z"
 # Last millisecond of year 9999, the largest accepted epoch value.
 _MAX_EPOCH_MS = 253402300799999
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1

@@ -39,9 +39,14 @@ def normalized_op(op: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one whole JSON object."""
-    whole = text.rlike(r"(?s)^\s*\{.*\}\s*$")
-    return F.coalesce(whole & F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True when the text is one whole JSON object.
+
+    Read as the only element of an array, so that anything after the object is an error.
+    """
+    whole = text.rlike(r"(?s)^\s*\{.*\}\s*\z")
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    second = F.try_variant_get(alone, "$[1]", "variant")
+    return F.coalesce(whole & alone.isNotNull() & second.isNull(), F.lit(False))
 
 
 def change_reasons(df: DataFrame, key: str = "rec_id", payload_ok: Column | None = None) -> Column:

@@ -365,7 +365,9 @@ def late_change_report(spark: SparkSession, base_dir: str, block_rows: int = DEF
 def redelivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Change ids delivered more than once and whether the copies agree."""
     c = _changes(spark, base_dir)
-    body = F.sha2(F.to_json(F.struct(*[F.col(x) for x in c.columns])), 256)
+    # JSON text has no microseconds, so times are compared as numbers.
+    exact = [F.unix_micros(x).alias(x) if kind == "timestamp" else F.col(x) for x, kind in c.dtypes]
+    body = F.sha2(F.to_json(F.struct(*exact)), 256)
     return (
         c.groupBy("change_id")
         .agg(F.count(F.lit(1)).alias("n_copies"), (F.min(body) == F.max(body)).alias("all_equal"))

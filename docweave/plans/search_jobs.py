@@ -8,7 +8,7 @@ already published collection instead of rebuilding it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docweave.catalogue import CATALOGUE
@@ -376,6 +376,22 @@ def shop_skew_report(spark: SparkSession, base_dir: str, k: int = 20, docs: Data
     )
 
 
+def brand_skew_report(spark: SparkSession, base_dir: str, docs: DataFrame | None = None) -> DataFrame:
+    """Documents per raw brand and per lower-cased brand, with their shares.
+
+    Shows how large a filter on one brand gets, and which spellings belong together.
+    """
+    d = _docs(spark, base_dir, docs).select(F.col("brand.raw").alias("brand"))
+    counts = d.groupBy("brand").agg(F.count(F.lit(1)).alias("n_docs"))
+    total = F.lit(float(max(d.count(), 1)))
+    spellings = counts.where("brand is not null").withColumn("brand_lower", F.lower("brand"))
+    folded = Window.partitionBy("brand_lower")
+    return spellings.withColumn("n_docs_lower", F.sum("n_docs").over(folded)).select(
+        "brand", "brand_lower", "n_docs", (F.col("n_docs") / total).alias("share"), "n_docs_lower",
+        (F.col("n_docs_lower") / total).alias("share_lower"), F.count(F.lit(1)).over(folded).alias("n_spellings"),
+    )
+
+
 def field_coverage_report(spark: SparkSession, base_dir: str, docs: DataFrame | None = None) -> DataFrame:
     """Per declared field of the collection: documents holding a value, and their share.
 

@@ -18,6 +18,7 @@ removed; folders of earlier runs are left alone.
 from __future__ import annotations
 
 import hashlib
+import re
 import time
 import uuid
 from collections.abc import Callable
@@ -45,7 +46,7 @@ class StateSink:
     Each state is written as a table bucketed and sorted by `_id` (with its
     files in the work folder), so the next batch joins its few changes to
     the state without shuffling the state. Every attempt writes a folder of
-    its own, named by batch, run and attempt; a batch that reruns after a
+    its own, named by batch, run, attempt and bucket count; a batch that reruns after a
     failure or a restart writes a new folder from the same input, and any
     completed folder of a batch holds the same rows.
     """
@@ -77,6 +78,7 @@ class StateSink:
         self._last_publish = 0.0
         self._made: list[str] = []
         self.latest: str | None = None
+        self.published: str | None = None
 
     # Folders and tables ----------------------------------------------------
 
@@ -107,9 +109,11 @@ class StateSink:
             path = f"{self.work_dir}/state/{folder}"
             schema = self.spark.read.parquet(path).schema
             ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            # The folder name tells how many buckets its files were written in; without it they are read as plain files.
+            written = re.search(r"_n(\d+)$", folder)
+            clustered = f"CLUSTERED BY (_id) SORTED BY (_id) INTO {written[1]} BUCKETS " if written else ""
             self.spark.sql(
-                f"CREATE TABLE {qualified_name(self.spark, table)} ({ddl}) USING parquet "
-                f"CLUSTERED BY (_id) SORTED BY (_id) INTO {self.buckets} BUCKETS LOCATION '{path}'"
+                f"CREATE TABLE {qualified_name(self.spark, table)} ({ddl}) USING parquet {clustered}LOCATION '{path}'"
             )
         return self.spark.table(table)
 
@@ -122,7 +126,7 @@ class StateSink:
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         attempt = self._attempts.get(batch_id, 0)
         self._attempts[batch_id] = attempt + 1
-        tag = f"b{batch_id:012d}_{self._run}_{attempt}"
+        tag = f"b{batch_id:012d}_{self._run}_{attempt}_n{self.buckets}"
         if self.side_outputs is not None:
             for kind, out in self.side_outputs(batch_df, batch_id).items():
                 out.write.mode("errorifexists").parquet(f"{self.work_dir}/{kind}/{tag}")
@@ -140,10 +144,12 @@ class StateSink:
         now = time.monotonic()
         if self.refresh_interval_s is None or now - self._last_publish >= self.refresh_interval_s:
             self.publish()
-        for old in self._made[:-2]:
+        # The published state stays for its readers, however many batches have followed it.
+        unused = [t for t in self._made[:-2] if t != self.published]
+        for old in unused:
             self.spark.sql(f"DROP TABLE IF EXISTS {qualified_name(self.spark, self._table(old))}")
             _remove(self.spark, f"{self.work_dir}/state/{old}")
-        self._made = self._made[-2:]
+        self._made = [t for t in self._made if t not in unused]
 
     def publish(self) -> None:
         """Points the collection view at the live rows of the latest state.
@@ -162,4 +168,5 @@ class StateSink:
             f"CREATE OR REPLACE VIEW {qualified_name(self.spark, self.name)} AS "
             f"SELECT {cols} FROM {qualified_name(self.spark, self._table(self.latest))} WHERE NOT `_deleted`"
         )
+        self.published = self.latest
         self._last_publish = time.monotonic()

@@ -1,6 +1,7 @@
 """Streams equal the batch result for any split into micro-batches and across restarts."""
 
 import json
+import os
 import shutil
 
 from pyspark.sql import functions as F
@@ -52,6 +53,26 @@ def test_change_stream_equals_batch_and_survives_restart(spark, data_root, scrat
     assert first is not None
 
 
+def test_restart_with_other_shuffle_partitions_and_a_late_refresh(spark, data_root, scratch):
+    src = f"{data_root}/odd"
+    _split_copy(spark, src, scratch, "record_changes", 4, ["change_id"])
+    want = _docs(change_jobs._state(spark, src).filter("NOT _deleted").select("_id", "_version", "_source"))
+    folder, before = f"{scratch}/record_changes.parquet", spark.conf.get("spark.sql.shuffle.partitions")
+    held = sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))[1:]
+    os.makedirs(f"{scratch}/later")
+    for name in held:
+        shutil.move(f"{folder}/{name}", f"{scratch}/later/{name}")
+    try:
+        for partitions, name in zip(("8", "5", "16", "3"), [None, *held]):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            if name:
+                shutil.move(f"{scratch}/later/{name}", f"{folder}/{name}")
+            got = stream_jobs.stream_apply_changes(spark, scratch, work_dir=f"{scratch}/w")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert _docs(got) == want
+
+
 def test_request_stream_equals_batch(spark, data_root, scratch):
     src = f"{data_root}/odd"
     _split_copy(spark, src, scratch, "reindex_requests", 3, ["request_id"])
