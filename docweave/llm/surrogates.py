@@ -180,7 +180,8 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     )
     table = surrogate_table(materialized(lists.select("kind", "form").distinct()), key)
     written = F.struct("place", written_like(F.col("entity"), F.col("kind"), F.col("surrogate")).alias("written"))
-    replaced = (
+    # Written first, so that Spark can split the join below where many texts have the same entities.
+    replaced = materialized(
         lists.join(table, ["kind", "form"]).groupBy(F.col("list").alias("same_list"))
         .agg(F.sort_array(F.collect_list(written))["written"].alias("written"))
     )
