@@ -22,8 +22,12 @@ from docweave.sources.fetch import fetch_misses
 DELETE_ACTIONS = ("delete", "batch_delete")
 
 
-def accepted_bodies(src: DataFrame) -> DataFrame:
-    """Per exact key, the accepted source row with the highest position and its body."""
+def accepted_bodies(src: DataFrame, asked: DataFrame) -> DataFrame:
+    """Per asked key, the body of the accepted source row with the highest position.
+
+    The source is cut to the asked keys first, so no other row is checked or serialized.
+    """
+    src = src.join(asked.select("rec_id"), "rec_id", "left_semi")
     ok = src.filter(F.size(reasons_column(src, CATALOGUE)) == 0)
     return ok.groupBy("rec_id").agg(
         F.max_by(F.struct(F.col("src_seq"), source_json(CATALOGUE).alias("_source")), F.col("src_seq")).alias("_w")
@@ -41,7 +45,8 @@ def call_writes(reqs: DataFrame, src: DataFrame, run_ms: int) -> DataFrame:
         F.lit(None).cast("string").alias("_source"),
         call.alias("_call"),
     )
-    indexes = named.filter(F.col("action") == "index").join(accepted_bodies(src), "rec_id").select(
+    asked = named.filter(F.col("action") == "index")
+    indexes = asked.join(accepted_bodies(src, asked), "rec_id").select(
         doc_key(F.col("rec_id")).alias("_id"),
         F.lit(run_ms).cast("long").alias("_version"),
         F.lit(False).alias("_deleted"),
@@ -60,6 +65,7 @@ def replay_calls(live: DataFrame, writes: DataFrame) -> DataFrame:
 def index_misses(reqs: DataFrame, src: DataFrame) -> DataFrame:
     """Index calls whose id has no accepted source row."""
     calls = reqs.filter((F.col("action") == "index") & F.col("rec_id").isNotNull())
+    src = src.join(calls.select("rec_id"), "rec_id", "left_semi")
     ok = src.filter(F.size(reasons_column(src, CATALOGUE)) == 0).select("rec_id")
     return fetch_misses(calls, ok, "rec_id").select("request_id", "rec_id", "requested_at")
 

@@ -62,21 +62,16 @@ def change_reasons(df: DataFrame, key: str = "rec_id", payload_ok: Column | None
     return F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in flags]))
 
 
-def once(changes: DataFrame) -> DataFrame:
-    """Exact redeliveries (same change id) counted once."""
-    return changes.dropDuplicates(["change_id"])
-
-
 def valid_changes(changes: DataFrame, payload_ok: Column | None = None, dedupe: bool = True) -> DataFrame:
     """Valid changes: change_id, _id, op, version_ms, arrived_at, payload.
 
     With `dedupe` each change id appears once, which counts need. Resolution
     does not: an exact copy of a change never changes the winner, so
-    `resolve` can take the rows as delivered and skip that shuffle.
+    `resolve` can take the rows as delivered and skip that shuffle. Repeats
+    go after the check, so a caller that needs no payload shuffles none.
     """
-    rows = once(changes) if dedupe else changes
-    checked = rows.withColumn("_reasons", change_reasons(changes, payload_ok=payload_ok))
-    return checked.filter(F.size("_reasons") == 0).select(
+    checked = changes.withColumn("_reasons", change_reasons(changes, payload_ok=payload_ok))
+    valid = checked.filter(F.size("_reasons") == 0).select(
         "change_id",
         doc_key(F.col("rec_id")).alias("_id"),
         normalized_op(F.col("op")).alias("op"),
@@ -84,6 +79,7 @@ def valid_changes(changes: DataFrame, payload_ok: Column | None = None, dedupe:
         "arrived_at",
         "payload",
     )
+    return valid.dropDuplicates(["change_id"]) if dedupe else valid
 
 
 def as_writes(changes: DataFrame) -> DataFrame:

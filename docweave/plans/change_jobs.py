@@ -310,6 +310,10 @@ FROM record_changes GROUP BY change_id HAVING count(*) >= 2
 """
 
 
+# Parts in which the refused upserts of one deleted key are counted.
+COUNT_PARTS = 16
+
+
 def _changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "record_changes")
 
@@ -377,15 +381,14 @@ def redelivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hot_key_report(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
     """The k keys with the most valid changes and their share of the feed."""
-    v = _valid(spark, base_dir)
-    counts = v.groupBy("_id").agg(F.count(F.lit(1)).alias("n_changes"))
-    total = v.count()
+    counts = _valid(spark, base_dir).groupBy("_id").agg(F.count(F.lit(1)).alias("n_changes"))
+    total = counts.agg(F.sum("n_changes")).first()[0] or 1
     top = ranked_top(counts, [F.col("n_changes").desc(), F.col("_id").asc()], k)
     return top.select(
         F.col("rank").cast("int").alias("rank"),
         "_id",
         "n_changes",
-        (F.col("n_changes") / F.lit(float(max(total, 1)))).alias("share"),
+        (F.col("n_changes") / F.lit(float(total))).alias("share"),
     )
 
 
@@ -396,14 +399,12 @@ def change_lag_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     rebuild must look so that late writes are not lost.
     """
     v = _valid(spark, base_dir)
-    total = v.count()
     lag_hour = F.floor((F.unix_millis(F.col("arrived_at")) - F.col("version_ms")) / F.lit(3_600_000))
     per_hour = v.groupBy(lag_hour.cast("long").alias("lag_hour")).agg(F.count(F.lit(1)).alias("n_changes"))
-    # One row per hour of lag: the running sum runs over this small table only.
-    running = F.sum("n_changes").over(
-        Window.orderBy("lag_hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    denominator = F.lit(float(max(total, 1)))
+    # One row per hour of lag: both sums run over this small table only.
+    by_lag = Window.orderBy("lag_hour")
+    running = F.sum("n_changes").over(by_lag.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    denominator = F.sum("n_changes").over(by_lag.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return per_hour.select(
         "lag_hour",
         "n_changes",
@@ -436,15 +437,23 @@ def _state(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tombstones(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Deleted keys the state must remember, and how many later upserts they refused."""
-    dead = _state(spark, base_dir).filter("_deleted").select(
+    """Deleted keys the state must remember, and how many later upserts they refused.
+
+    No body is read into the state. The upserts of a key are counted in
+    `COUNT_PARTS` parts, so a deleted key with very many upserts is spread over tasks.
+    """
+    valid = as_writes(valid_changes(_changes(spark, base_dir), dedupe=False))
+    writes = live_as_writes(snapshot_docs(spark, base_dir)).unionByName(valid).drop("_source")
+    dead = resolve(writes).filter("_deleted").select(
         "_id", F.col("_version").alias("version_ms"), F.col("_arrived_at").alias("_del_at"),
         F.col("_change_id").alias("_del_id"),
     )
     ups = _valid(spark, base_dir).filter(F.col("op") == UPSERT).select("_id", "arrived_at", "change_id")
     later = F.struct(F.col("arrived_at"), F.col("change_id")) > F.struct(F.col("_del_at"), F.col("_del_id"))
+    parted = dead.select("_id", "_del_at", "_del_id", F.explode(F.sequence(F.lit(0), F.lit(COUNT_PARTS - 1))).alias("_part"))
     refused = (
-        ups.join(dead.select("_id", "_del_at", "_del_id"), "_id")
+        ups.withColumn("_part", F.pmod(F.hash("change_id"), F.lit(COUNT_PARTS)))
+        .join(parted, ["_id", "_part"])
         .filter(later)
         .groupBy("_id")
         .agg(F.count(F.lit(1)).alias("refused"))

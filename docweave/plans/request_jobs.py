@@ -154,7 +154,7 @@ def upsert_by_id(spark: SparkSession, base_dir: str, run_ms: int = DEFAULT_LOAD_
         .select("rec_id")
         .distinct()
     )
-    found = asked.join(accepted_bodies(source(spark, base_dir)), "rec_id").select(
+    found = accepted_bodies(source(spark, base_dir), asked).select(
         doc_key(F.col("rec_id")).alias("_id"), F.lit(run_ms).cast("long").alias("_version"), "_source"
     )
     return _replace(snapshot_docs(spark, base_dir), found)

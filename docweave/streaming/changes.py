@@ -43,8 +43,8 @@ def _start(stream: DataFrame, sink, checkpoint: str, refresh_interval_s: float |
 
 def quarantined(batch: DataFrame) -> DataFrame:
     """Invalid change rows of a batch, each change id once, with their reasons."""
-    checked = batch.dropDuplicates(["change_id"]).withColumn("reasons", change_reasons(batch))
-    return checked.filter(F.size("reasons") > 0).select("change_id", "rec_id", "op", "version_ms", "reasons")
+    checked = batch.withColumn("reasons", change_reasons(batch)).filter(F.size("reasons") > 0)
+    return checked.select("change_id", "rec_id", "op", "version_ms", "reasons").dropDuplicates(["change_id"])
 
 
 def apply_changes(
