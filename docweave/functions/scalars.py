@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from docweave.spec import FieldType
+
 # Leading or trailing white space of any kind (Unicode aware).
 _BLANKS = r"(?U)^[\s\p{Z}]+|[\s\p{Z}]+$"
 # A decimal or exponent number in plain ASCII notation.
@@ -100,3 +102,13 @@ def date_or_null(raw: Column) -> Column:
         .when(text.rlike(_DATE), midnight)
         .otherwise(epoch)
     )
+
+
+# How the raw text of each scalar type that can fail is read.
+COERCIONS = {
+    FieldType.DOUBLE: double_or_null,
+    FieldType.INTEGER: integer_or_null,
+    FieldType.FLOAT: float_or_null,
+    FieldType.BOOLEAN: boolean_or_null,
+    FieldType.DATE: date_or_null,
+}

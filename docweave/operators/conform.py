@@ -5,8 +5,8 @@ keywords become exact text, numbers, flags and dates are coerced strictly,
 text fields become a struct of analyzed sub-fields, objects and lists of
 objects apply their sub-specs. Each coercion that can fail also yields a
 failure flag, so bad rows can be listed with their reasons while the rest
-load. Only PINYIN analysis needs a join (see `docweave.operators.pinyin`);
-everything else is a projection and stays in whole-stage code generation.
+load. Only PINYIN analysis needs a join, one for all such fields of a row
+(see `docweave.operators.pinyin`); everything else is a projection and stays in whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from docweave.functions import analysis, scalars
 from docweave.functions.keys import doc_key
-from docweave.operators.pinyin import romanize
+from docweave.functions.nested import gathered
+from docweave.operators.pinyin import romanized, with_readings
 from docweave.spec import Analyzer, DocSpec, FieldSpec, FieldType, SpecError
 
 
@@ -61,7 +62,7 @@ def _scalar(ftype: FieldType, c: Column, dt: T.DataType) -> tuple[Column, Column
     raise SpecError(f"not a scalar type: {ftype}")
 
 
-def _text(f: FieldSpec, c: Column, pinyin: Column | None) -> Column:
+def _text(f: FieldSpec, c: Column, readings: Column | None) -> Column:
     raw = c.cast("string")
     toks = analysis.tokens(raw)
     a = f.text_analyzer
@@ -70,8 +71,9 @@ def _text(f: FieldSpec, c: Column, pinyin: Column | None) -> Column:
     elif a == Analyzer.RAW_LOWER:
         parts = [toks.alias("tokens"), analysis.lower_text(raw).alias("text"), raw.alias("raw")]
     else:
-        if pinyin is None:
-            raise SpecError(f"{f.name}: pinyin analysis is not supported inside lists")
+        if readings is None:
+            raise SpecError(f"{f.name}: pinyin analysis needs the readings of the row")
+        pinyin = romanized(toks, readings)
         joined = F.array_join(pinyin, "")
         if a == Analyzer.PINYIN:
             parts = [
@@ -92,13 +94,13 @@ def _child_type(dt: T.DataType, name: str) -> T.DataType:
     return dt[name].dataType
 
 
-def field_value(f: FieldSpec, c: Column, dt: T.DataType, path: str, pinyin: dict[str, Column]) -> Column:
-    """The conformed value of one declared field; `pinyin` maps paths to romanized tokens."""
+def field_value(f: FieldSpec, c: Column, dt: T.DataType, path: str, readings: Column | None = None) -> Column:
+    """The conformed value of one declared field; `readings` maps the row's Han characters to syllables."""
     if f.type == FieldType.TEXT:
-        return _text(f, c, pinyin.get(path))
+        return _text(f, c, readings)
     if f.type == FieldType.OBJECT:
         subs = [
-            field_value(s, c.getField(s.name), _child_type(dt, s.name), f"{path}.{s.name}", pinyin).alias(s.name)
+            field_value(s, c.getField(s.name), _child_type(dt, s.name), f"{path}.{s.name}", readings).alias(s.name)
             for s in f.fields
         ]
         return F.when(c.isNotNull(), F.struct(*subs))
@@ -109,22 +111,23 @@ def field_value(f: FieldSpec, c: Column, dt: T.DataType, path: str, pinyin: dict
         if f.element is not None:
             return F.array_compact(F.transform(c, lambda x: _scalar(f.element, x, et)[0]))
         obj = FieldSpec(f.name, FieldType.OBJECT, fields=f.fields)
-        return F.transform(c, lambda x: field_value(obj, x, et, path, {}))
+        return F.transform(c, lambda x: field_value(obj, x, et, path, readings))
     return _scalar(f.type, c, dt)[0]
 
 
-def _pinyin_paths(spec: DocSpec) -> list[str]:
-    out: list[str] = []
+def _pinyin_texts(spec: DocSpec) -> list[Column]:
+    """Per field with pinyin analysis, its texts in a row as an array."""
+    out: list[Column] = []
 
-    def walk(fields: tuple[FieldSpec, ...], prefix: str) -> None:
+    def walk(fields: tuple[FieldSpec, ...], prefix: str, depth: int) -> None:
         for f in fields:
             p = f"{prefix}{f.name}"
             if f.type == FieldType.TEXT and f.text_analyzer in (Analyzer.PINYIN, Analyzer.PINYIN_RAW):
-                out.append(p)
-            elif f.type == FieldType.OBJECT:
-                walk(f.fields, p + ".")
+                out.append(gathered(p, depth))
+            elif f.type in (FieldType.OBJECT, FieldType.LIST):
+                walk(f.fields, p + ".", depth + (f.type == FieldType.LIST))
 
-    walk(spec.fields, "")
+    walk(spec.fields, "", 0)
     return out
 
 
@@ -201,17 +204,16 @@ def failures_column(df: DataFrame, spec: DocSpec, only: tuple[str, ...] | None =
     return F.array_compact(F.array(*[F.when(fl, F.lit(p)) for p, fl in flags]))
 
 
-def conformed_columns(df: DataFrame, spec: DocSpec, pinyin: dict[str, Column]) -> list[Column]:
+def conformed_columns(df: DataFrame, spec: DocSpec, readings: Column | None) -> list[Column]:
     """Typed and analyzed columns in field order, copy targets after their last source."""
     return _cached(
-        "conformed", df, spec, tuple(sorted((k, str(v)) for k, v in pinyin.items())),
-        lambda: _conformed_columns(df, spec, pinyin),
+        "conformed", df, spec, (str(readings),), lambda: _conformed_columns(df, spec, readings)
     )
 
 
-def _conformed_columns(df: DataFrame, spec: DocSpec, pinyin: dict[str, Column]) -> list[Column]:
+def _conformed_columns(df: DataFrame, spec: DocSpec, readings: Column | None) -> list[Column]:
     schema = df.schema
-    built = [(f, field_value(f, F.col(f.name), schema[f.name].dataType, f.name, pinyin)) for f in spec.fields]
+    built = [(f, field_value(f, F.col(f.name), schema[f.name].dataType, f.name, readings)) for f in spec.fields]
     last_source: dict[str, str] = {}
     for f in spec.fields:
         if f.copy_to:
@@ -226,17 +228,17 @@ def _conformed_columns(df: DataFrame, spec: DocSpec, pinyin: dict[str, Column])
     return cols
 
 
-def with_pinyin(df: DataFrame, spec: DocSpec, readings: DataFrame | None, row_key: str) -> tuple[DataFrame, dict[str, Column]]:
-    """Adds romanized token columns for every PINYIN-analyzed path."""
-    pinyin: dict[str, Column] = {}
-    for i, path in enumerate(_pinyin_paths(spec)):
-        if readings is None:
-            raise SpecError(f"{path}: pinyin analysis needs a reading dictionary")
-        tok, out = f"_tok{i}", f"_py{i}"
-        df = df.withColumn(tok, analysis.tokens(F.col(path)))
-        df = romanize(df, row_key, tok, readings, out).drop(tok)
-        pinyin[path] = F.col(out)
-    return df, pinyin
+def with_pinyin(
+    df: DataFrame, spec: DocSpec, readings: DataFrame | None, row_key: str
+) -> tuple[DataFrame, Column | None]:
+    """Adds the readings of the Han characters in all texts with pinyin analysis, if the spec has any."""
+    texts = _pinyin_texts(spec)
+    if not texts:
+        return df, None
+    if readings is None:
+        raise SpecError(f"{spec.name}: pinyin analysis needs a reading dictionary")
+    toks = analysis.tokens(F.array_join(F.concat(*texts), "\n"))
+    return with_readings(df, row_key, toks, readings, "_readings"), F.col("_readings")
 
 
 def conform(
@@ -264,4 +266,5 @@ def conform(
 
 def source_json(spec: DocSpec) -> Column:
     """The stored body: JSON of the stored columns, null values left out."""
-    return F.to_json(F.struct(*[F.col(c) for c in spec.stored]))
+    exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return F.to_json(F.struct(*[F.col(c) for c in spec.stored]), exact)

@@ -34,25 +34,32 @@ def best_readings(dictionary: DataFrame) -> DataFrame:
     return broadcast_if_bounded(best, dictionary.count())
 
 
-def romanize(
-    df: DataFrame, row_key: str, token_col: str, readings: DataFrame, out_col: str
-) -> DataFrame:
-    """Adds `out_col`, the tokens of `token_col` with Han tokens romanized.
+def with_readings(df: DataFrame, row_key: str, toks: Column, readings: DataFrame, out_col: str) -> DataFrame:
+    """Adds `out_col`: the readings of the Han characters among `toks`, as a map (null without any).
 
-    `row_key` must identify rows uniquely; null token arrays stay null.
+    `row_key` must identify rows uniquely.
     """
     han = (
-        df.select(F.col(row_key).alias("_rk"), F.explode(token_col).alias("_tok"))
+        df.select(F.col(row_key).alias("_rk"), F.explode(toks).alias("_tok"))
         .filter(is_han_token(F.col("_tok")))
     )
     per_row = (
         han.join(readings.select(F.col("ch").alias("_tok"), "syllable"), "_tok", "inner")
         .groupBy("_rk")
-        .agg(F.map_from_entries(F.collect_set(F.struct("_tok", "syllable"))).alias("_readings"))
+        .agg(F.map_from_entries(F.collect_set(F.struct("_tok", "syllable"))).alias(out_col))
     )
-    joined = df.join(per_row, df[row_key] == per_row["_rk"], "left")
-    mapped = romanized(F.col(token_col), F.col("_readings"))
-    return joined.withColumn(out_col, mapped).drop("_rk", "_readings")
+    return df.join(per_row, df[row_key] == per_row["_rk"], "left").drop("_rk")
+
+
+def romanize(
+    df: DataFrame, row_key: str, token_col: str, readings: DataFrame, out_col: str
+) -> DataFrame:
+    """Adds `out_col`, the tokens of `token_col` with Han tokens romanized.
+
+    `row_key` must identify rows uniquely; null token arrays stay null.
+    """
+    joined = with_readings(df, row_key, F.col(token_col), readings, "_readings")
+    return joined.withColumn(out_col, romanized(F.col(token_col), F.col("_readings"))).drop("_readings")
 
 
 def romanized(token_array: Column, reading_map: Column) -> Column:

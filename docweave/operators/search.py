@@ -1,129 +1,207 @@
 """Term search over a document table: analysis of terms, matching, top-k.
 
-A term is analyzed the way its target field was analyzed, then compared
-with the stored values: token paths match when a token is shared, whole-value
-paths when the value equals the term, list paths when some element equals it.
-Matching is unscored.
-
-Many logged queries are answered in one pass: the requested paths of every
-document are exploded into (path, value, _id) rows, the analyzed query terms
-into (path, value, query_id) rows, and the two meet in one equi-join on
-(path, value). Adaptive execution splits a skewed value (a very common
-token) across tasks; every match is kept.
+The spec of a collection says which paths can be searched. A term is read the
+way its target field was read, then compared with the stored values: token
+paths match when a token is shared, other paths when some value equals the
+term. Matching is unscored.
+
+One term is a plain filter. Many logged queries are answered in one pass: the
+requested paths of every document are exploded into (path, value, _id) rows,
+the analyzed query terms into (path, value, query_id) rows, and the two meet
+in one equi-join on (path, value). Adaptive execution splits a skewed value (a
+very common token) across tasks; every match is kept.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docweave.functions import analysis
+from docweave.functions.nested import gathered
+from docweave.functions.scalars import COERCIONS
+from docweave.operators.joins import BROADCAST_MAX_ROWS
 from docweave.operators.pinyin import romanize
-
-TOKEN = "any"
-WHOLE = "whole"
-
-# Search paths of the catalogue collection: how a term is analyzed for each
-# ("tokens", "pinyin", "pinyin_raw", "lower" or "exact") and how it matches.
-PATHS: dict[str, tuple[str, str]] = {
-    "title": ("tokens", TOKEN),
-    "title.pinyin": ("pinyin", TOKEN),
-    "title.raw": ("exact", WHOLE),
-    "title.raw_lower": ("lower", WHOLE),
-    "title.pinyin_raw": ("pinyin_raw", WHOLE),
-    "subtitle": ("tokens", TOKEN),
-    "body": ("tokens", TOKEN),
-    "all_text": ("tokens", TOKEN),
-    "brand": ("tokens", TOKEN),
-    "brand.raw": ("exact", WHOLE),
-    "category": ("exact", WHOLE),
-    "tags": ("exact", WHOLE),
-    "shop.shop_name": ("tokens", TOKEN),
-    "variants.color": ("exact", WHOLE),
+from docweave.spec import Analyzer, DocSpec, FieldSpec, FieldType
+
+TOKENS, PINYIN, PINYIN_RAW, LOWER, EXACT = "tokens", "pinyin", "pinyin_raw", "lower", "exact"
+
+# Per text analysis: the searchable sub-fields, how a term on each is read, and the stored part it is compared with.
+_TEXT_PATHS = {
+    Analyzer.DEFAULT: {"": (TOKENS, "tokens"), ".raw": (EXACT, "raw")},
+    Analyzer.STANDARD: {"": (TOKENS, "tokens"), ".text": (TOKENS, "tokens"), ".raw": (EXACT, "raw")},
+    Analyzer.RAW_LOWER: {"": (TOKENS, "tokens"), ".text": (LOWER, "text"), ".raw": (EXACT, "raw")},
+    Analyzer.PINYIN: {
+        "": (TOKENS, "tokens"), ".text": (TOKENS, "tokens"), ".pinyin": (PINYIN, "pinyin"), ".raw": (EXACT, "raw"),
+        ".raw_lower": (LOWER, "raw_lower"), ".pinyin_raw": (PINYIN_RAW, "pinyin_raw"),
+    },
+    Analyzer.PINYIN_RAW: {"": (TOKENS, "tokens"), ".text": (PINYIN_RAW, "text"), ".raw": (EXACT, "raw")},
 }
 
 
-def doc_values(path: str) -> Column:
-    """The values of a document that a term on `path` is compared with, as an array."""
-    c = {
-        "title": F.col("title.tokens"),
-        "title.pinyin": F.col("title.pinyin"),
-        "title.raw": F.array(F.col("title.raw")),
-        "title.raw_lower": F.array(F.col("title.raw_lower")),
-        "title.pinyin_raw": F.array(F.col("title.pinyin_raw")),
-        "subtitle": F.col("subtitle.tokens"),
-        "body": F.col("body.tokens"),
-        "all_text": F.col("all_text"),
-        "brand": F.col("brand.tokens"),
-        "brand.raw": F.array(F.col("brand.raw")),
-        "category": F.array(F.col("category")),
-        "tags": F.col("tags"),
-        "shop.shop_name": F.col("shop.shop_name.tokens"),
-        "variants.color": F.transform(F.col("variants"), lambda v: v.getField("color")),
-    }[path]
-    return F.array_compact(c)
+@dataclass(frozen=True)
+class SearchPath:
+    """Where the values of a searchable path lie in a document, and how a term on it is read.
+
+    `kind` is an analysis or the name of a scalar type; `depth` counts the
+    lists around one value.
+    """
+
+    kind: str
+    column: str
+    depth: int
+
+    @property
+    def mode(self) -> str:
+        return "any" if self.kind in (TOKENS, PINYIN) else "whole"
+
+    def values(self) -> Column:
+        """The values of a document as an array of texts."""
+        return F.transform(gathered(self.column, self.depth), lambda v: _comparable(self.kind, v))
+
+
+def _comparable(kind: str, value: Column) -> Column:
+    """A typed value as text that is equal for equal values (0.0 and -0.0 are)."""
+    if kind == FieldType.DATE.value:
+        return F.unix_micros(value).cast("string")
+    if kind in (FieldType.DOUBLE.value, FieldType.FLOAT.value):
+        return (value.cast("double") + F.lit(0.0)).cast("string")
+    return value.cast("string")
+
+
+def search_paths(spec: DocSpec) -> dict[str, SearchPath]:
+    """Every path of a collection that a term can be searched on."""
+    out: dict[str, SearchPath] = {}
+
+    def kind(t: FieldType) -> str:
+        return EXACT if t == FieldType.KEYWORD else t.value
+
+    def walk(fields: tuple[FieldSpec, ...], prefix: str, depth: int) -> None:
+        for f in fields:
+            p = prefix + f.name
+            if f.type == FieldType.TEXT:
+                for sub, (read, part) in _TEXT_PATHS[f.text_analyzer].items():
+                    out[p + sub] = SearchPath(read, f"{p}.{part}", depth + (read in (TOKENS, PINYIN)))
+                if f.copy_to:
+                    out[f.copy_to] = SearchPath(TOKENS, f.copy_to, 1)
+            elif f.fields:
+                walk(f.fields, p + ".", depth + (f.type == FieldType.LIST))
+            elif f.type == FieldType.LIST:
+                out[p] = SearchPath(kind(f.element), p, depth + 1)
+            else:
+                out[p] = SearchPath(kind(f.type), p, depth)
+
+    walk(spec.fields, "", 0)
+    return out
 
 
 def analyze_terms(
-    queries: DataFrame, readings: DataFrame, key: str = "query_id", field: str = "field", term: str = "term"
+    queries: DataFrame,
+    readings: DataFrame,
+    paths: dict[str, SearchPath],
+    key: str = "query_id",
+    field: str = "field",
+    term: str = "term",
 ) -> DataFrame:
     """`queries` plus `terms` (the analyzed term) and `mode` (any or whole).
 
-    `mode` follows the field: `any` for token paths, `whole` for one-token
-    paths. A null term gives null terms; a path that is not searchable gives
-    null terms and mode.
+    `mode` follows the field: `any` for token paths, `whole` for the others.
+    A null term gives null terms, a term that its type cannot read gives none;
+    a path that is not searchable gives null terms and mode.
     """
-    kind = F.lit(None).cast("string")
-    mode = F.lit(None).cast("string")
-    for p, (k, m) in PATHS.items():
-        kind = F.when(F.col(field) == p, F.lit(k)).otherwise(kind)
-        mode = F.when(F.col(field) == p, F.lit(m)).otherwise(mode)
-    staged = queries.withColumn("_kind", kind).withColumn("_mode", mode)
-    staged = staged.withColumn(
-        "_tok", F.when(F.col("_kind").isin("pinyin", "pinyin_raw"), analysis.tokens(F.col(term)))
-    )
+
+    def of_path(value) -> Column:
+        entries = [F.lit(x) for p, s in paths.items() for x in (p, value(s))]
+        return F.try_element_at(F.create_map(*entries), F.col(field))
+
+    staged = queries.withColumn("_kind", of_path(lambda s: s.kind)).withColumn("mode", of_path(lambda s: s.mode))
+    staged = staged.withColumn("_tok", F.when(F.col("_kind").isin(PINYIN, PINYIN_RAW), analysis.tokens(F.col(term))))
     staged = romanize(staged, key, "_tok", readings, "_py")
     t = F.col(term)
     terms = (
-        F.when(F.col("_kind") == "tokens", analysis.tokens(t))
-        .when(F.col("_kind") == "pinyin", F.col("_py"))
-        .when(F.col("_kind") == "pinyin_raw", F.array(F.array_join(F.col("_py"), "")))
-        .when(F.col("_kind") == "lower", F.array(analysis.lower_text(t)))
-        .when(F.col("_kind") == "exact", F.array(t))
+        F.when(F.col("_kind") == TOKENS, analysis.tokens(t))
+        .when(F.col("_kind") == PINYIN, F.col("_py"))
+        .when(F.col("_kind") == PINYIN_RAW, F.array(F.array_join(F.col("_py"), "")))
+        .when(F.col("_kind") == LOWER, F.array(analysis.lower_text(t)))
+        .when(F.col("_kind") == EXACT, F.array(t))
     )
+    for scalar in {s.kind for s in paths.values()} & {t.value for t in COERCIONS}:
+        read = _comparable(scalar, COERCIONS[FieldType(scalar)](t))
+        terms = terms.when(F.col("_kind") == scalar, F.array_compact(F.array(read)))
     usable = t.isNotNull() & F.col("_kind").isNotNull()
-    return staged.withColumn("terms", F.when(usable, terms)).withColumn(
-        "mode", F.col("_mode")
-    ).drop("_kind", "_mode", "_tok", "_py")
+    return staged.withColumn("terms", F.when(usable, terms)).drop("_kind", "_tok", "_py")
+
+
+def matching(docs: DataFrame, path: SearchPath, terms: list[str]) -> DataFrame:
+    """The documents with one of the analyzed `terms` on `path`."""
+    if not terms:
+        return docs.limit(0)
+    wanted = F.array(*[F.lit(t) for t in terms])
+    return docs.filter(F.coalesce(F.arrays_overlap(path.values(), wanted), F.lit(False)))
+
+
+def value_index(docs: DataFrame, paths: dict[str, SearchPath], carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document and distinct value of each path: `_path`, `_v`, `_id` and `carry`."""
+    entries = F.array(*[F.struct(F.lit(p).alias("_path"), s.values().alias("_vals")) for p, s in paths.items()])
+    return docs.select("_id", *carry, F.explode(entries).alias("_e")).select(
+        "_id", *carry, F.col("_e._path").alias("_path"), F.explode(F.array_distinct("_e._vals")).alias("_v")
+    )
+
+
+def _wanted(analyzed: DataFrame, paths: dict[str, SearchPath], *keep: str, field: str = "field") -> DataFrame:
+    """One row per query and distinct analyzed term: `keep`, `_path` and `_v`."""
+    return analyzed.filter(F.col(field).isin(list(paths))).select(
+        *keep, F.col(field).alias("_path"), F.explode(F.array_distinct("terms")).alias("_v")
+    )
 
 
 def match_pairs(
     docs: DataFrame,
     analyzed: DataFrame,
-    paths: list[str],
+    paths: dict[str, SearchPath],
     key: str = "query_id",
-    field: str = "field",
     carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Distinct (`key`, `_id`, `carry`...) of every query and document that match.
 
-    `paths` lists the search paths to index; queries on other paths match
-    nothing. `carry` names document columns to bring along (such as a sort
-    field), so the documents are read once.
+    Queries on paths other than `paths` match nothing. `carry` names document
+    columns to bring along, so the documents are read once.
     """
     if not paths:
         return docs.select(F.lit(None).cast("long").alias(key), "_id", *carry).limit(0)
-    entries = F.array(
-        *[F.struct(F.lit(p).alias("_path"), doc_values(p).alias("_vals")) for p in paths]
-    )
-    index = (
-        docs.select("_id", *carry, F.explode(entries).alias("_e"))
-        .select("_id", *carry, F.col("_e._path").alias("_path"), F.explode(F.array_distinct("_e._vals")).alias("_v"))
-    )
-    wanted = analyzed.filter(F.col("terms").isNotNull() & F.col(field).isin(paths)).select(
-        key, F.col(field).alias("_path"), F.explode(F.array_distinct("terms")).alias("_v")
-    )
-    return wanted.join(index, ["_path", "_v"], "inner").select(key, "_id", *carry).distinct()
+    wanted = _wanted(analyzed, paths, key)
+    return wanted.join(value_index(docs, paths, carry), ["_path", "_v"]).select(key, "_id", *carry).distinct()
+
+
+def best_matches(
+    docs: DataFrame,
+    analyzed: DataFrame,
+    paths: dict[str, SearchPath],
+    order: list[Column],
+    carry: tuple[str, ...],
+    k_max: int,
+    key: str = "query_id",
+    k: str = "k",
+) -> DataFrame:
+    """Per query its first `k` matching documents in `order`, numbered in `rank`.
+
+    A query's best documents are among the best of each of its terms, so every
+    (path, value) is cut to `k_max` documents, on each task and then in all,
+    before it meets the queries. `order` reads only `_id` and `carry`.
+    """
+    if not paths:
+        return docs.select(F.lit(None).cast("long").alias(key), "_id", *carry, F.lit(1).alias("rank")).limit(0)
+    wanted = _wanted(analyzed, paths, key, k)
+    index = value_index(docs, paths, carry)
+    values = wanted.select("_path", "_v").distinct()
+    if values.count() <= BROADCAST_MAX_ROWS:
+        index = index.join(F.broadcast(values), ["_path", "_v"], "left_semi")
+    per_value = Window.partitionBy("_path", "_v").orderBy(*order)
+    best = index.withColumn("_n", F.row_number().over(per_value)).filter(F.col("_n") <= F.lit(k_max)).drop("_n")
+    hits = best.join(wanted, ["_path", "_v"]).select(key, k, "_id", *carry).distinct()
+    return ranked_top_per_group(hits, key, order, F.col(k), k_max)
 
 
 def ranked_top(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:

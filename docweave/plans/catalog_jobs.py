@@ -414,7 +414,7 @@ GROUP BY rec_id
 
 def _value(df: DataFrame, name: str):
     """The conformed value of a top-level catalogue field (no pinyin)."""
-    return field_value(CATALOGUE.field(name), F.col(name), df.schema[name].dataType, name, {})
+    return field_value(CATALOGUE.field(name), F.col(name), df.schema[name].dataType, name)
 
 
 # Keys and bodies -----------------------------------------------------------

@@ -14,18 +14,25 @@ from pyspark.sql import functions as F
 from docweave.catalogue import CATALOGUE
 from docweave.functions import analysis
 from docweave.operators.search import (
-    PATHS,
+    EXACT,
+    SearchPath,
     analyze_terms,
+    best_matches,
     match_pairs,
+    matching,
     ranked_top,
-    ranked_top_per_group,
+    search_paths,
 )
 from docweave.plans.catalog_jobs import COLLECTION_SQL
 from docweave.plans.common import collection, readings
 from docweave.sources.tables import read_table
+from docweave.spec import SpecError
 
 DEFAULT_K = 10
 
+# What a term can be searched on: every declared field, and the key as it was before long keys are replaced.
+PATHS = search_paths(CATALOGUE) | {CATALOGUE.key: SearchPath(EXACT, "_key", 0)}
+
 # DuckDB statements of what the jobs return, over views named as the tables.
 
 # Highlighting the registered default term `the` in bodies: the text is cut
@@ -179,6 +186,24 @@ SELECT _id FROM docvals
 WHERE list_has_any(v_title, regexp_extract_all(lower('mini'), '\p{Han}|[^\p{Han}\p{P}\p{S}\p{Z}\p{C}\p{M}]+'))
 """
 
+QUERY_FACETS_SQL = SEARCH_SQL + """
+SELECT m.query_id, d.category, count(*) AS n_docs
+FROM matches m JOIN docs d USING (_id) WHERE d.category IS NOT NULL GROUP BY ALL
+"""
+
+SEARCH_PARITY_REPORT_SQL = SEARCH_SQL + """
+, hits AS (SELECT DISTINCT query_id, hit_id FROM search_hits)
+SELECT *, CASE WHEN n_hits > 0 THEN n_common / n_hits END AS confirmed FROM (
+  SELECT query_id,
+    (SELECT count(*) FROM hits h WHERE h.query_id = q.query_id) AS n_hits,
+    (SELECT count(*) FROM matches m WHERE m.query_id = q.query_id) AS n_matches,
+    (SELECT count(*) FROM hits h JOIN matches m ON m.query_id = h.query_id AND m._id = h.hit_id
+     WHERE h.query_id = q.query_id) AS n_common,
+    (SELECT count(*) FROM hits h WHERE h.query_id = q.query_id AND h.hit_id NOT IN (SELECT _id FROM docs)) AS n_gone
+  FROM search_queries q
+)
+"""
+
 FIELD_COVERAGE_REPORT_SQL = COLLECTION_SQL + """
 SELECT field, n_docs, n_docs / (SELECT count(*) FROM docs) AS share
 FROM (
@@ -214,13 +239,17 @@ def _analyzed(spark: SparkSession, base_dir: str, field: str | None = None) -> D
     q = _queries(spark, base_dir)
     if field is not None:
         q = q.filter(F.col("field") == field)
-    return analyze_terms(q, readings(spark, base_dir))
+    return analyze_terms(q, readings(spark, base_dir), PATHS)
 
 
-def _requested_paths(queries: DataFrame) -> list[str]:
+def _requested_paths(queries: DataFrame) -> dict[str, SearchPath]:
     """Searchable paths named by the queries (at most the known paths)."""
     rows = queries.filter(F.col("field").isin(list(PATHS))).select("field").distinct().collect()
-    return sorted(r["field"] for r in rows)
+    return {name: PATHS[name] for name in sorted(r["field"] for r in rows)}
+
+
+def _searchable(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("_key", F.get_json_object("_source", f"$.{CATALOGUE.key}"))
 
 
 def query_term_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -234,7 +263,7 @@ def _docs(spark: SparkSession, base_dir: str, docs: DataFrame | None) -> DataFra
 
 def _pairs_for(spark: SparkSession, base_dir: str, field: str, docs: DataFrame | None) -> DataFrame:
     analyzed = _analyzed(spark, base_dir, field)
-    return match_pairs(_docs(spark, base_dir, docs), analyzed, [field])
+    return match_pairs(_docs(spark, base_dir, docs), analyzed, {field: PATHS[field]})
 
 
 def pinyin_search(spark: SparkSession, base_dir: str, docs: DataFrame | None = None) -> DataFrame:
@@ -260,27 +289,70 @@ def tag_filter(spark: SparkSession, base_dir: str, docs: DataFrame | None = None
 def field_match(
     spark: SparkSession, base_dir: str, field: str = "title", term: str = "mini", docs: DataFrame | None = None
 ) -> DataFrame:
-    """Documents matching one term on one field or sub-field."""
-    params = spark.createDataFrame([(0, field, term)], "query_id long, field string, term string")
-    analyzed = analyze_terms(params, readings(spark, base_dir))
-    paths = [field] if field in PATHS else []
-    return match_pairs(_docs(spark, base_dir, docs), analyzed, paths).select("_id")
+    """Documents matching one term on one declared field or sub-field; any other field is an error."""
+    found = matching(_searchable(_docs(spark, base_dir, docs)), *term_on(spark, base_dir, PATHS, field, term))
+    return found.select("_id")
+
+
+def term_on(
+    spark: SparkSession, base_dir: str, paths: dict[str, SearchPath], field: str, term: str | None
+) -> tuple[SearchPath, list[str]]:
+    """The path that `field` names and the term as it is compared there."""
+    if field not in paths:
+        raise SpecError(f"{field} is not a declared field")
+    one = spark.range(1).select(F.col("id").alias("query_id"), F.lit(field).alias("field"), F.lit(term).cast("string").alias("term"))
+    return paths[field], analyze_terms(one, readings(spark, base_dir), paths).first()["terms"] or []
 
 
 def batch_term_search(spark: SparkSession, base_dir: str, docs: DataFrame | None = None) -> DataFrame:
     """Every logged query's best k hits by the default sort."""
     queries = _queries(spark, base_dir)
-    analyzed = analyze_terms(queries, readings(spark, base_dir))
-    docs = _docs(spark, base_dir, docs)
+    queries = queries.withColumn("k", F.coalesce(F.col("k"), F.lit(DEFAULT_K)))
+    analyzed = analyze_terms(queries, readings(spark, base_dir), PATHS)
+    docs = _searchable(_docs(spark, base_dir, docs))
     sort_name = CATALOGUE.sort_field.name
-    pairs = match_pairs(docs, analyzed, _requested_paths(queries), carry=(sort_name,))
-    k = F.coalesce(F.col("k"), F.lit(DEFAULT_K))
-    k_max = queries.agg(F.max(k)).first()[0] or DEFAULT_K
-    hits = pairs.join(queries.select("query_id", k.alias("_k")), "query_id")
-    top = ranked_top_per_group(hits, "query_id", _default_sort(), F.col("_k"), int(k_max))
+    k_max = int(queries.agg(F.max("k")).first()[0] or DEFAULT_K)
+    top = best_matches(docs, analyzed, _requested_paths(queries), _default_sort(), (sort_name,), k_max)
     return top.select("query_id", F.col("rank").cast("int").alias("rank"), "_id", sort_name)
 
 
+def _all_matches(spark: SparkSession, base_dir: str, docs: DataFrame, *carry: str) -> DataFrame:
+    """Every (query_id, _id) that match, whatever the query's k."""
+    queries = _queries(spark, base_dir)
+    analyzed = analyze_terms(queries, readings(spark, base_dir), PATHS)
+    return match_pairs(_searchable(docs), analyzed, _requested_paths(queries), carry=carry)
+
+
+def query_facets(spark: SparkSession, base_dir: str, docs: DataFrame | None = None) -> DataFrame:
+    """Per logged query, how many of all its matching documents each category holds."""
+    pairs = _all_matches(spark, base_dir, _docs(spark, base_dir, docs), "category")
+    return pairs.filter("category is not null").groupBy("query_id", "category").agg(F.count(F.lit(1)).alias("n_docs"))
+
+
+def search_parity_report(spark: SparkSession, base_dir: str, docs: DataFrame | None = None) -> DataFrame:
+    """Per logged query, how far the hits of an outside search agree with the documents that match here.
+
+    Counts the outside hits, the matches, the hits that match and the hits
+    whose document the collection does not hold.
+    """
+    docs = _docs(spark, base_dir, docs)
+    hits = read_table(spark, base_dir, "search_hits").select("query_id", F.col("hit_id").alias("_id")).distinct()
+    known = docs.select("_id", F.lit(True).alias("_known"))
+    hit = hits.join(known, "_id", "left").select("query_id", "_id", F.lit(True).alias("_hit"), "_known")
+    pairs = _all_matches(spark, base_dir, docs).withColumn("_match", F.lit(True))
+    counts = hit.join(pairs, ["query_id", "_id"], "full_outer").groupBy("query_id").agg(
+        F.count("_hit").alias("n_hits"),
+        F.count("_match").alias("n_matches"),
+        F.count_if(F.col("_hit") & F.col("_match")).alias("n_common"),
+        F.count_if(F.col("_hit") & F.col("_known").isNull()).alias("n_gone"),
+    )
+    names = ("n_hits", "n_matches", "n_common", "n_gone")
+    all_queries = _queries(spark, base_dir).select("query_id").join(counts, "query_id", "left")
+    return all_queries.select("query_id", *[F.coalesce(n, F.lit(0)).alias(n) for n in names]).withColumn(
+        "confirmed", F.try_divide("n_common", "n_hits")
+    )
+
+
 def sort_default_topk(
     spark: SparkSession, base_dir: str, k: int = DEFAULT_K, docs: DataFrame | None = None
 ) -> DataFrame:
