@@ -728,7 +728,7 @@ def source_fetch_misses(spark: SparkSession, base_dir: str) -> DataFrame:
 def _write_load(spark: SparkSession, base_dir: str, load_ms: int, suffix: str) -> tuple[str, int]:
     generation = f"{COLLECTION}{suffix}"
     docs = collection(spark, base_dir, load_ms)
-    n = write_generation(docs, generation)
+    n = write_generation(docs, generation, COLLECTION)
     bad = rejects(source(spark, base_dir), CATALOGUE, SEQ)
     bad.withColumn("_generation", F.lit(generation)).write.mode("errorifexists").format("parquet").saveAsTable(
         f"{generation}__rejects"

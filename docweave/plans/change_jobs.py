@@ -429,7 +429,7 @@ def version_tie_report(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _state(spark: SparkSession, base_dir: str) -> DataFrame:
+def resolved_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Snapshot plus every valid change, resolved per key (tombstones kept)."""
     valid = valid_changes(_changes(spark, base_dir), dedupe=False)
     writes = live_as_writes(snapshot_docs(spark, base_dir)).unionByName(as_writes(valid))
@@ -463,7 +463,7 @@ def tombstones(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _parsed_body(df: DataFrame, body_col: str) -> DataFrame:
+def parsed_body(df: DataFrame, body_col: str) -> DataFrame:
     """`df` plus the stored record's fields parsed from JSON by the record schema."""
     parsed = df.withColumn("_rec", F.from_json(F.col(body_col), RECORD_SCHEMA))
     return parsed.select(*df.columns, *[F.col(f"_rec.{f.name}").alias(f.name) for f in RECORD_SCHEMA.fields])
@@ -474,7 +474,7 @@ def payload_conform(spark: SparkSession, base_dir: str) -> DataFrame:
     ups = _valid(spark, base_dir).filter(F.col("op") == UPSERT).select(
         "change_id", F.col("_id").alias("_key"), "payload"
     )
-    body = _parsed_body(ups, "payload")
+    body = parsed_body(ups, "payload")
     out = conform(
         body,
         CATALOGUE,
@@ -498,7 +498,7 @@ def _write_state(spark: SparkSession, state: DataFrame, suffix: str) -> DataFram
     state_table = f"{generation}__state"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     write_generation(state, state_table, buckets=buckets)
-    n = write_generation(live(spark.table(state_table)), generation)
+    n = write_generation(live(spark.table(state_table)), generation, COLLECTION)
     return publish(spark, COLLECTION, generation, n)
 
 
@@ -512,7 +512,7 @@ def apply_change_batch(
     in consecutive runs.
     """
     if previous_state is None:
-        state = _state(spark, base_dir)
+        state = resolved_state(spark, base_dir)
     else:
         valid = valid_changes(_changes(spark, base_dir), dedupe=False)
         state = merge_into_state(spark.table(previous_state), as_writes(valid))
@@ -542,11 +542,11 @@ def rebuild_with_replay(
     payload_ok = is_json_object(F.col("payload")) & (F.size(failures_column(staged, CATALOGUE)) == 0)
     replay = valid_changes(staged, payload_ok=payload_ok, dedupe=False)
     state = resolve(live_as_writes(rebuilt).unionByName(as_writes(replay)))
-    docs = _parsed_body(live(state), "_source")
+    docs = parsed_body(live(state), "_source")
     conformed = conform(
         docs, CATALOGUE, readings(spark, base_dir), row_key="_id", keep=(), extra=(F.col("_version"), F.col("_source")),
         id_col=F.col("_id"),
     )
     generation = f"{COLLECTION}{suffix or new_suffix(load_ms)}"
-    n = write_generation(conformed, generation)
+    n = write_generation(conformed, generation, COLLECTION)
     return publish(spark, COLLECTION, generation, n)

@@ -120,7 +120,7 @@ def rebuild_orders(
 ) -> DataFrame:
     """Every order as one document, written as a new generation and published."""
     generation = f"{ORDER_COLLECTION}{suffix or new_suffix(load_ms)}"
-    n = write_generation(order_documents(spark, base_dir, load_ms), generation)
+    n = write_generation(order_documents(spark, base_dir, load_ms), generation, ORDER_COLLECTION)
     return publish(spark, ORDER_COLLECTION, generation, n)
 
 
@@ -152,7 +152,7 @@ def reindex_customers(
     again = order_documents(spark, base_dir, run_ms, orders.join(asked, "o_custkey", "left_semi"))
     kept = live.join(again.select("_id"), "_id", "left_anti")
     generation = f"{ORDER_COLLECTION}{suffix or new_suffix(run_ms)}"
-    n = write_generation(kept.unionByName(again), generation)
+    n = write_generation(kept.unionByName(again), generation, ORDER_COLLECTION)
     misses = asked.join(orders.select("o_custkey"), "o_custkey", "left_anti").withColumnRenamed("o_custkey", "cust_key")
     misses.write.mode("errorifexists").format("parquet").saveAsTable(f"{generation}__misses")
     return publish(spark, ORDER_COLLECTION, generation, n)

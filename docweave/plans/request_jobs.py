@@ -177,7 +177,7 @@ def apply_reindex_requests(
     reqs, src = _requests(spark, base_dir), source(spark, base_dir)
     result = replay_calls(snapshot_docs(spark, base_dir), call_writes(reqs, src, run_ms))
     generation = f"{COLLECTION}{suffix or new_suffix(run_ms)}"
-    n = write_generation(result, generation)
+    n = write_generation(result, generation, COLLECTION)
     index_misses(reqs, src).write.mode("errorifexists").format("parquet").saveAsTable(f"{generation}__misses")
     return publish(spark, COLLECTION, generation, n)
 
@@ -205,7 +205,7 @@ def delete_stale_documents(spark: SparkSession, base_dir: str, suffix: str | Non
     """Documents whose key no accepted source row holds removed; next generation written."""
     kept = snapshot_docs(spark, base_dir).join(_accepted_ids(source(spark, base_dir)), "_id", "left_semi")
     generation = f"{COLLECTION}{suffix or new_suffix(DEFAULT_LOAD_MS)}"
-    n = write_generation(kept, generation)
+    n = write_generation(kept, generation, COLLECTION)
     return publish(spark, COLLECTION, generation, n)
 
 

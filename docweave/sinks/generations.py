@@ -15,16 +15,23 @@ replaced. Three prior states of the name are handled:
 
 Any failure before the switch leaves the name and its rows unchanged. The
 view records its generation in a table property, so the next publish knows
-what to drop.
+what to drop. A generation records its collection, its rows and when its
+writing finished, so all generations of a collection can be listed.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import time
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 GENERATION_PROPERTY = "docweave.generation"
+COLLECTION_PROPERTY = "docweave.collection"
+ROWS_PROPERTY = "docweave.rows"
+WRITTEN_PROPERTY = "docweave.written_at"
 
 
 class PublishError(RuntimeError):
@@ -40,9 +47,12 @@ def qualified_name(spark: SparkSession, name: str) -> str:
     return f"spark_catalog.`{db}`.`{name}`"
 
 
-def write_generation(df: DataFrame, table: str, buckets: int | None = None, bucket_col: str = "_id") -> int:
-    """Writes `df` as a new table; fails if the table exists. Returns its row count.
+def write_generation(
+    df: DataFrame, table: str, collection: str | None = None, buckets: int | None = None, bucket_col: str = "_id"
+) -> int:
+    """Writes `df` as a new table; fails if the table exists. Returns the rows counted while writing.
 
+    With `collection`, the finished table is marked as a generation of it.
     With `buckets`, rows are hash-bucketed and sorted by `bucket_col`, so a
     later join or aggregation on that column reads the table without
     shuffling it.
@@ -50,11 +60,19 @@ def write_generation(df: DataFrame, table: str, buckets: int | None = None, buck
     spark = df.sparkSession
     if spark.catalog.tableExists(table):
         raise GenerationExists(table)
-    writer = df.write.mode("errorifexists").format("parquet")
+    written = Observation()
+    writer = df.observe(written, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").format("parquet")
     if buckets:
         writer = writer.bucketBy(buckets, bucket_col).sortBy(bucket_col)
     writer.saveAsTable(table)
-    return spark.table(table).count()
+    n = int(written.get["n"])
+    if collection:
+        now = dt.datetime.now(dt.timezone.utc).isoformat()
+        spark.sql(
+            f"ALTER TABLE {qualified_name(spark, table)} SET TBLPROPERTIES ("
+            f"'{COLLECTION_PROPERTY}' = '{collection}', '{ROWS_PROPERTY}' = '{n}', '{WRITTEN_PROPERTY}' = '{now}')"
+        )
+    return n
 
 
 def _kind(spark: SparkSession, name: str) -> str | None:
@@ -65,49 +83,78 @@ def _kind(spark: SparkSession, name: str) -> str | None:
     return None
 
 
+def _properties(spark: SparkSession, name: str) -> dict[str, str]:
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {qualified_name(spark, name)}").collect()}
+
+
 def published_generation(spark: SparkSession, name: str) -> str | None:
     """The generation the view `name` currently reads, if recorded."""
-    if _kind(spark, name) != "view":
-        return None
-    for row in spark.sql(f"SHOW TBLPROPERTIES {qualified_name(spark, name)}").collect():
-        if row["key"] == GENERATION_PROPERTY:
-            return row["value"]
-    return None
+    return _properties(spark, name).get(GENERATION_PROPERTY) if _kind(spark, name) == "view" else None
+
+
+def generation_history(spark: SparkSession, name: str) -> DataFrame:
+    """Every existing generation of the collection `name`, oldest first, with its rows, write time and whether it is live.
+
+    Only what the catalog records about the tables is read, none of their rows.
+    """
+    live = published_generation(spark, name)
+    found = []
+    for t in spark.catalog.listTables(spark.catalog.currentDatabase(), f"{name}*"):
+        marks = _properties(spark, t.name) if t.tableType in ("MANAGED", "EXTERNAL") else {}
+        if marks.get(COLLECTION_PROPERTY) == name:
+            written = dt.datetime.fromisoformat(marks[WRITTEN_PROPERTY])
+            found.append((written, t.name, int(marks[ROWS_PROPERTY])))
+    rows = [(i, table, n, written, table == live) for i, (written, table, n) in enumerate(sorted(found), 1)]
+    return spark.createDataFrame(
+        rows, "generation_no int, generation string, n_rows bigint, written_at timestamp, is_live boolean"
+    )
 
 
-def _create_view(spark: SparkSession, name: str, generation: str, replace: bool) -> None:
+def _create_view(spark: SparkSession, name: str, generation: str, replace: bool, rows: str) -> None:
     verb = "CREATE OR REPLACE VIEW" if replace else "CREATE VIEW"
     spark.sql(
         f"{verb} {qualified_name(spark, name)} "
         f"TBLPROPERTIES ('{GENERATION_PROPERTY}' = '{generation}') "
-        f"AS SELECT * FROM {qualified_name(spark, generation)}"
+        f"AS {rows.format(qualified_name(spark, generation))}"
     )
 
 
 def publish(
-    spark: SparkSession, name: str, generation: str, expected_rows: int, drop_replaced: bool = True
+    spark: SparkSession,
+    name: str,
+    generation: str,
+    expected_rows: int | None,
+    drop_replaced: bool = True,
+    rows: str = "SELECT * FROM {}",
+    keep: Collection[str] = (),
 ) -> DataFrame:
-    """Points `name` at `generation` and returns what `name` reads afterwards."""
+    """Points `name` at `generation` and returns what `name` reads afterwards.
+
+    `expected_rows` is what was counted while writing (None: not checked).
+    `rows` selects what readers see of the generation, and tables in `keep`
+    are never dropped.
+    """
     if not spark.catalog.tableExists(generation):
         raise PublishError(f"generation {generation} does not exist")
-    actual = spark.table(generation).count()
-    if actual != expected_rows:
-        raise PublishError(f"generation {generation} has {actual} rows, expected {expected_rows}")
+    if expected_rows is not None:
+        actual = spark.table(generation).count()
+        if actual != expected_rows:
+            raise PublishError(f"generation {generation} has {actual} rows, expected {expected_rows}")
     kind = _kind(spark, name)
     replaced: str | None = None
     if kind is None:
-        _create_view(spark, name, generation, replace=False)
+        _create_view(spark, name, generation, replace=False, rows=rows)
     elif kind == "view":
         replaced = published_generation(spark, name)
-        _create_view(spark, name, generation, replace=True)
+        _create_view(spark, name, generation, replace=True, rows=rows)
     else:
         aside = f"{name}__replaced_{int(time.time() * 1000)}"
-        spark.table(generation).createOrReplaceTempView(name)
+        spark.sql(rows.format(qualified_name(spark, generation))).createOrReplaceTempView(name)
         renamed = False
         try:
             spark.sql(f"ALTER TABLE {qualified_name(spark, name)} RENAME TO `{aside}`")
             renamed = True
-            _create_view(spark, name, generation, replace=False)
+            _create_view(spark, name, generation, replace=False, rows=rows)
         except Exception:
             if renamed:
                 spark.sql(f"ALTER TABLE {qualified_name(spark, aside)} RENAME TO `{name}`")
@@ -115,6 +162,6 @@ def publish(
         finally:
             spark.catalog.dropTempView(name)
         replaced = aside
-    if drop_replaced and replaced and replaced != generation:
+    if drop_replaced and replaced and replaced != generation and replaced not in keep:
         spark.sql(f"DROP TABLE IF EXISTS {qualified_name(spark, replaced)}")
     return spark.table(name)

@@ -25,7 +25,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docweave.sinks.generations import qualified_name
+from docweave.sinks.generations import publish, qualified_name
 
 
 def _remove(spark: SparkSession, path: str) -> None:
@@ -164,9 +164,9 @@ class StateSink:
             return
         state = self._read(self.latest)
         cols = ", ".join(f"`{c}`" for c in self.live(state).columns)
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {qualified_name(self.spark, self.name)} AS "
-            f"SELECT {cols} FROM {qualified_name(self.spark, self._table(self.latest))} WHERE NOT `_deleted`"
+        publish(
+            self.spark, self.name, self._table(self.latest), None,
+            rows=f"SELECT {cols} FROM {{}} WHERE NOT `_deleted`", keep=[self._table(t) for t in self._made],
         )
         self.published = self.latest
         self._last_publish = time.monotonic()

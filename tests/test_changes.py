@@ -70,7 +70,7 @@ def test_latest_wins_matches_replay(spark, data_root, name):
 def test_batch_apply_matches_replay(spark, data_root, name):
     base = f"{data_root}/{name}"
     want = {k: s for k, s in replay(spark, base).items() if not s["deleted"]}
-    got = {r._id: r for r in change_jobs._state(spark, base).filter("NOT _deleted").collect()}
+    got = {r._id: r for r in change_jobs.resolved_state(spark, base).filter("NOT _deleted").collect()}
     assert set(got) == set(want)
     for k, w in want.items():
         assert got[k]._version == w["v"]

@@ -28,7 +28,7 @@ def _docs(df):
 def test_change_stream_equals_batch_and_survives_restart(spark, data_root, scratch):
     src = f"{data_root}/odd"
     _split_copy(spark, src, scratch, "record_changes", 3, ["change_id"])
-    want = _docs(change_jobs._state(spark, src).filter("NOT _deleted").select("_id", "_version", "_source"))
+    want = _docs(change_jobs.resolved_state(spark, src).filter("NOT _deleted").select("_id", "_version", "_source"))
 
     one_by_one = stream_jobs.stream_apply_changes(spark, scratch, work_dir=f"{scratch}/w1", max_files_per_trigger=1)
     assert _docs(one_by_one) == want
@@ -56,7 +56,7 @@ def test_change_stream_equals_batch_and_survives_restart(spark, data_root, scrat
 def test_restart_with_other_shuffle_partitions_and_a_late_refresh(spark, data_root, scratch):
     src = f"{data_root}/odd"
     _split_copy(spark, src, scratch, "record_changes", 4, ["change_id"])
-    want = _docs(change_jobs._state(spark, src).filter("NOT _deleted").select("_id", "_version", "_source"))
+    want = _docs(change_jobs.resolved_state(spark, src).filter("NOT _deleted").select("_id", "_version", "_source"))
     folder, before = f"{scratch}/record_changes.parquet", spark.conf.get("spark.sql.shuffle.partitions")
     held = sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))[1:]
     os.makedirs(f"{scratch}/later")
@@ -102,7 +102,7 @@ def test_consecutive_batch_runs_equal_one_run(spark, data_root, scratch):
     from docweave.sinks.generations import GENERATION_PROPERTY
 
     src = f"{data_root}/odd"
-    want = _docs(change_jobs._state(spark, src).filter("NOT _deleted").select("_id", "_version", "_source"))
+    want = _docs(change_jobs.resolved_state(spark, src).filter("NOT _deleted").select("_id", "_version", "_source"))
     changes = read_table(spark, src, "record_changes")
     half = F.abs(F.xxhash64("change_id")) % 2
     for name, part in (("first", 0), ("second", 1)):
