@@ -14,20 +14,32 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docweave.plans import catalog_jobs, change_jobs, hit_jobs, request_jobs, search_jobs, stream_jobs
+from docweave.plans import (
+    catalog_jobs,
+    change_jobs,
+    hit_jobs,
+    order_jobs,
+    query_log_jobs,
+    request_jobs,
+    restore_jobs,
+    search_jobs,
+    stream_jobs,
+)
 
-_MODULES = (catalog_jobs, search_jobs, change_jobs, request_jobs, hit_jobs, stream_jobs)
+_MODULES = (
+    catalog_jobs, search_jobs, change_jobs, request_jobs, restore_jobs, order_jobs, query_log_jobs, hit_jobs, stream_jobs
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job: public functions of the plan modules taking (spark, base_dir, ...)."""
+    """Every job: public functions of the plan modules that need only (spark, base_dir)."""
     found: dict[str, Callable[..., DataFrame]] = {}
     for module in _MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "base_dir"]:
+            needed = [p.name for p in inspect.signature(fn).parameters.values() if p.default is p.empty]
+            if needed == ["spark", "base_dir"]:
                 found[name] = fn
     return found
 
