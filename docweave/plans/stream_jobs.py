@@ -9,6 +9,7 @@ checkpoint directory.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,9 +53,10 @@ def stream_visibility(spark: SparkSession, base_dir: str, refresh_interval_s: fl
 def stream_quarantine_changes(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Invalid change rows set aside by a stream, each once, with their reasons."""
     work = _work_dir(spark, "quarantine", work_dir)
-    query = quarantine(read_stream(spark, base_dir, "record_changes"), work)
+    table = f"{COLLECTION}__quarantine_{hashlib.sha1(work.encode()).hexdigest()[:10]}"
+    query = quarantine(read_stream(spark, base_dir, "record_changes"), table, work)
     query.awaitTermination()
-    return spark.read.parquet(f"{work}/rows")
+    return spark.table(table)
 
 
 def stream_reindex_requests(

@@ -12,7 +12,7 @@ the result is the same for any split into batches and across restarts.
 call order: the state remembers, per key, the call that last decided it.
 
 `quarantine` is a stateless-plus-dedup stream: invalid rows, each change id
-once, appended exactly once to a Parquet sink.
+once, appended exactly once to a table.
 """
 
 from __future__ import annotations
@@ -24,9 +24,13 @@ from pyspark.sql.streaming import StreamingQuery
 from docweave.operators.requests import call_writes, index_misses, initial_call_state, merge_calls_into_state
 from docweave.operators.versioning import (
     as_writes,
+    call_order_resolve,
     change_reasons,
     live_as_writes,
     merge_into_state,
+    newer_writes,
+    own_order,
+    resolve,
     valid_changes,
 )
 from docweave.streaming.state import StateSink
@@ -58,17 +62,18 @@ def apply_changes(
 ) -> tuple[StreamingQuery, StateSink]:
     """Starts the stream; the collection `name` is republished as batches apply."""
 
-    def merge(previous: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-        return merge_into_state(previous, as_writes(valid_changes(batch, dedupe=False)))
+    def writes(batch: DataFrame) -> DataFrame:
+        return as_writes(valid_changes(batch, dedupe=False))
 
     sink = StateSink(
         spark,
         work_dir,
         name,
         initial=lambda: live_as_writes(initial_docs),
-        merge=merge,
-        live=lambda s: s.select("_id", "_version", "_source"),
-        side_outputs=lambda batch, _: {"quarantine": quarantined(batch)},
+        merge=lambda state, batch: merge_into_state(state, writes(batch)),
+        changed=lambda state, batch: newer_writes(state, resolve(writes(batch)), own_order()),
+        side_outputs=lambda batch: {"quarantine": quarantined(batch)},
+        once={"quarantine": "change_id"},
         refresh_interval_s=refresh_interval_s,
     )
     query = _start(changes, sink, f"{work_dir}/checkpoint", refresh_interval_s, available_now)
@@ -86,24 +91,26 @@ def apply_requests(
     available_now: bool = True,
 ) -> tuple[StreamingQuery, StateSink]:
     """Starts the stream of index and delete calls against `source`."""
-    def merge(previous: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-        return merge_calls_into_state(previous, call_writes(batch, source, run_ms))
+
+    def changed(state: DataFrame, batch: DataFrame) -> DataFrame:
+        latest = call_order_resolve(call_writes(batch, source, run_ms), F.col("_call"))
+        return newer_writes(state, latest, F.col("_call"), highest=True)
 
     sink = StateSink(
         spark,
         work_dir,
         name,
         initial=lambda: initial_call_state(initial_docs),
-        merge=merge,
-        live=lambda s: s.select("_id", "_version", "_source"),
-        side_outputs=lambda batch, _: {"misses": index_misses(batch, source)},
+        merge=lambda state, batch: merge_calls_into_state(state, call_writes(batch, source, run_ms)),
+        changed=changed,
+        side_outputs=lambda batch: {"misses": index_misses(batch, source)},
     )
     query = _start(requests, sink, f"{work_dir}/checkpoint", None, available_now)
     return query, sink
 
 
-def quarantine(changes: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Streams invalid change rows, each change id once, into a Parquet folder."""
+def quarantine(changes: DataFrame, table: str, out_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Streams invalid change rows, each change id once, into `table`, whose files lie in `out_dir`."""
     checked = changes.withColumn("reasons", change_reasons(changes)).filter(F.size("reasons") > 0)
     deduped = checked.dropDuplicates(["change_id"]).select("change_id", "rec_id", "op", "version_ms", "reasons")
     writer = (
@@ -114,4 +121,4 @@ def quarantine(changes: DataFrame, out_dir: str, available_now: bool = True) ->
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return writer.toTable(table)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from docweave.plans import change_jobs, request_jobs, stream_jobs
 from docweave.sources.tables import read_table
+from docweave.streaming import state
 
 
 def _split_copy(spark, src_base, dst_base, table, parts, order):
@@ -146,3 +147,39 @@ def test_quarantine_reasons_match_rules(spark, data_root, scratch):
     got = stream_jobs.stream_quarantine_changes(spark, scratch, work_dir=f"{scratch}/q").collect()
     assert {r.change_id: (r.rec_id, r.op, r.version_ms, r.reasons) for r in got} == want
     assert len(got) == len(want)
+
+
+def test_small_batches_write_only_what_they_change(spark, data_root, scratch, monkeypatch):
+    src = f"{data_root}/sf0.001"
+    _split_copy(spark, src, scratch, "record_changes", 1, ["change_id"])
+    folder = f"{scratch}/record_changes.parquet"
+    # Further files with few changes each; the second one delivers the rows of the first again.
+    few = read_table(spark, src, "record_changes").filter("change_id % 50 = 0").withColumn(
+        "version_ms", F.col("version_ms") + 10**9
+    )
+    n_few = few.count()
+    work = f"{scratch}/w"
+    stream_jobs.stream_apply_changes(spark, scratch, work_dir=work)
+    monkeypatch.setattr(state, "MAX_CHANGE_FOLDERS", 2)
+    monkeypatch.setattr(state, "CHANGED_SHARE", 1e9)
+    for _ in range(3):
+        few.coalesce(1).write.mode("append").parquet(folder)
+        got = stream_jobs.stream_apply_changes(spark, scratch, work_dir=work)
+    want = change_jobs.resolved_state(spark, scratch).filter("NOT _deleted").select("_id", "_version", "_source")
+    assert _docs(got) == _docs(want)
+    written = sorted(os.listdir(f"{work}/state"))
+    assert [name[0] for name in written] == ["b", "b", "d", "d"]
+    sizes = [spark.read.parquet(f"{work}/state/{name}").count() for name in written if name[0] == "d"]
+    assert 0 < sizes[0] <= n_few and sizes[1] == 0
+
+
+def test_quarantined_once_over_redeliveries_in_other_batches(spark, data_root, scratch):
+    src = f"{data_root}/odd"
+    _split_copy(spark, src, scratch, "record_changes", 2, ["change_id"])
+    work, folder = f"{scratch}/w", f"{scratch}/record_changes.parquet"
+    stream_jobs.stream_apply_changes(spark, scratch, work_dir=work)
+    read_table(spark, src, "record_changes").write.mode("append").parquet(folder)
+    stream_jobs.stream_apply_changes(spark, scratch, work_dir=work)
+    ids = [r.change_id for r in spark.read.parquet(*(f"{work}/quarantine/{f}" for f in os.listdir(f"{work}/quarantine"))).collect()]
+    assert len(os.listdir(f"{work}/quarantine")) == 2
+    assert len(ids) == len(set(ids)) > 0
