@@ -5,8 +5,7 @@ keywords become exact text, numbers, flags and dates are coerced strictly,
 text fields become a struct of analyzed sub-fields, objects and lists of
 objects apply their sub-specs. Each coercion that can fail also yields a
 failure flag, so bad rows can be listed with their reasons while the rest
-load. Only PINYIN analysis needs a join, one for all such fields of a row
-(see `docweave.operators.pinyin`); everything else is a projection and stays in whole-stage code generation.
+load. Everything is a projection, so columns that a query does not use are never built.
 """
 
 from __future__ import annotations
@@ -17,8 +16,7 @@ from pyspark.sql import types as T
 
 from docweave.functions import analysis, scalars
 from docweave.functions.keys import doc_key
-from docweave.functions.nested import gathered
-from docweave.operators.pinyin import romanized, with_readings
+from docweave.operators.pinyin import Readings
 from docweave.spec import Analyzer, DocSpec, FieldSpec, FieldType, SpecError
 
 
@@ -62,7 +60,7 @@ def _scalar(ftype: FieldType, c: Column, dt: T.DataType) -> tuple[Column, Column
     raise SpecError(f"not a scalar type: {ftype}")
 
 
-def _text(f: FieldSpec, c: Column, readings: Column | None) -> Column:
+def _text(f: FieldSpec, c: Column, readings: Readings | None) -> Column:
     raw = c.cast("string")
     toks = analysis.tokens(raw)
     a = f.text_analyzer
@@ -72,8 +70,8 @@ def _text(f: FieldSpec, c: Column, readings: Column | None) -> Column:
         parts = [toks.alias("tokens"), analysis.lower_text(raw).alias("text"), raw.alias("raw")]
     else:
         if readings is None:
-            raise SpecError(f"{f.name}: pinyin analysis needs the readings of the row")
-        pinyin = romanized(toks, readings)
+            raise SpecError(f"{f.name}: pinyin analysis needs a reading dictionary")
+        pinyin = readings.romanized(toks)
         joined = F.array_join(pinyin, "")
         if a == Analyzer.PINYIN:
             parts = [
@@ -94,8 +92,8 @@ def _child_type(dt: T.DataType, name: str) -> T.DataType:
     return dt[name].dataType
 
 
-def field_value(f: FieldSpec, c: Column, dt: T.DataType, path: str, readings: Column | None = None) -> Column:
-    """The conformed value of one declared field; `readings` maps the row's Han characters to syllables."""
+def field_value(f: FieldSpec, c: Column, dt: T.DataType, path: str, readings: Readings | None = None) -> Column:
+    """The conformed value of one declared field; pinyin analysis needs `readings`."""
     if f.type == FieldType.TEXT:
         return _text(f, c, readings)
     if f.type == FieldType.OBJECT:
@@ -115,22 +113,6 @@ def field_value(f: FieldSpec, c: Column, dt: T.DataType, path: str, readings: Co
     return _scalar(f.type, c, dt)[0]
 
 
-def _pinyin_texts(spec: DocSpec) -> list[Column]:
-    """Per field with pinyin analysis, its texts in a row as an array."""
-    out: list[Column] = []
-
-    def walk(fields: tuple[FieldSpec, ...], prefix: str, depth: int) -> None:
-        for f in fields:
-            p = f"{prefix}{f.name}"
-            if f.type == FieldType.TEXT and f.text_analyzer in (Analyzer.PINYIN, Analyzer.PINYIN_RAW):
-                out.append(gathered(p, depth))
-            elif f.type in (FieldType.OBJECT, FieldType.LIST):
-                walk(f.fields, p + ".", depth + (f.type == FieldType.LIST))
-
-    walk(spec.fields, "", 0)
-    return out
-
-
 def field_failure_flags(f: FieldSpec, c: Column, dt: T.DataType, path: str) -> list[tuple[str, Column]]:
     """(path, flag) for the values of one field that can fail, building nothing else."""
     if f.type in (FieldType.TEXT, FieldType.KEYWORD):
@@ -204,14 +186,14 @@ def failures_column(df: DataFrame, spec: DocSpec, only: tuple[str, ...] | None =
     return F.array_compact(F.array(*[F.when(fl, F.lit(p)) for p, fl in flags]))
 
 
-def conformed_columns(df: DataFrame, spec: DocSpec, readings: Column | None) -> list[Column]:
+def conformed_columns(df: DataFrame, spec: DocSpec, readings: Readings | None) -> list[Column]:
     """Typed and analyzed columns in field order, copy targets after their last source."""
     return _cached(
-        "conformed", df, spec, (str(readings),), lambda: _conformed_columns(df, spec, readings)
+        "conformed", df, spec, (readings,), lambda: _conformed_columns(df, spec, readings)
     )
 
 
-def _conformed_columns(df: DataFrame, spec: DocSpec, readings: Column | None) -> list[Column]:
+def _conformed_columns(df: DataFrame, spec: DocSpec, readings: Readings | None) -> list[Column]:
     schema = df.schema
     built = [(f, field_value(f, F.col(f.name), schema[f.name].dataType, f.name, readings)) for f in spec.fields]
     last_source: dict[str, str] = {}
@@ -228,24 +210,10 @@ def _conformed_columns(df: DataFrame, spec: DocSpec, readings: Column | None) ->
     return cols
 
 
-def with_pinyin(
-    df: DataFrame, spec: DocSpec, readings: DataFrame | None, row_key: str
-) -> tuple[DataFrame, Column | None]:
-    """Adds the readings of the Han characters in all texts with pinyin analysis, if the spec has any."""
-    texts = _pinyin_texts(spec)
-    if not texts:
-        return df, None
-    if readings is None:
-        raise SpecError(f"{spec.name}: pinyin analysis needs a reading dictionary")
-    toks = analysis.tokens(F.array_join(F.concat(*texts), "\n"))
-    return with_readings(df, row_key, toks, readings, "_readings"), F.col("_readings")
-
-
 def conform(
     df: DataFrame,
     spec: DocSpec,
-    readings: DataFrame | None,
-    row_key: str,
+    readings: Readings | None,
     keep: tuple[str, ...] = (),
     extra: tuple[Column, ...] = (),
     id_col: Column | None = None,
@@ -253,14 +221,13 @@ def conform(
     """`keep` columns, `_id`, then the conformed fields of every row.
 
     Rows are not filtered or deduplicated here; use `reasons_column` to set
-    rejects aside first. `row_key` must be unique per row.
+    rejects aside first.
     """
-    staged, pinyin = with_pinyin(df, spec, readings, row_key)
-    return staged.select(
+    return df.select(
         *[F.col(k) for k in keep],
         (doc_key(F.col(spec.key)) if id_col is None else id_col).alias("_id"),
         *extra,
-        *conformed_columns(staged, spec, pinyin),
+        *conformed_columns(df, spec, readings),
     )
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from docweave.functions.keys import doc_key
 from docweave.operators.conform import conform, reasons_column, source_json
 from docweave.operators.ordering import with_positions
+from docweave.operators.pinyin import Readings
 from docweave.spec import DocSpec
 
 PAGE_SIZE = 500
@@ -100,7 +101,7 @@ def winners(paged: DataFrame, order_col: str) -> DataFrame:
 def documents(
     source: DataFrame,
     spec: DocSpec,
-    readings: DataFrame | None,
+    readings: Readings | None,
     load_ms: int,
     order_col: str = "src_seq",
 ) -> DataFrame:
@@ -116,7 +117,6 @@ def documents(
         rows,
         spec,
         readings,
-        row_key=order_col,
         extra=(
             (F.lit(load_ms).cast("long") + F.col("page_no")).alias("_version"),
             source_json(spec).alias("_source"),

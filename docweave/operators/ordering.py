@@ -37,6 +37,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def written_once(df: DataFrame) -> DataFrame:
+    """`df` written to the checkpoint directory, for a narrow table that several steps read."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 # Rows per range partition when numbering; narrow rows, so a partition stays
 # well within one task's memory while sorting.
 ROWS_PER_PARTITION = 4_000_000

@@ -5,62 +5,43 @@ Han token becomes the syllable with the highest frequency (ties go to the
 smaller syllable); Han characters missing from the dictionary and all other
 tokens pass through unchanged.
 
-The work is a join, not a lookup table shipped through the Spark driver: the
-tokens of each row are exploded, joined to the best
-readings, and gathered back into a per-row map. The readings side is
-broadcast only after the dictionary's row count (read from Parquet
-metadata) has been checked against a bound; a larger dictionary takes a
-shuffle join instead.
+The readings are a constant of the plan, an array by code point. It holds one
+syllable per character, so it cannot outgrow the Han script, and rows are
+romanized where they lie, without a join.
 """
 
 from __future__ import annotations
 
+import json
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docweave.functions.analysis import is_han_token
-from docweave.operators.joins import broadcast_if_bounded
-
 
 def best_readings(dictionary: DataFrame) -> DataFrame:
-    """One row per character: (ch, syllable) with the preferred reading.
-
-    The result has at most as many rows as the dictionary; it is marked for
-    broadcasting only when the dictionary's row count is within the bound.
-    """
-    best = dictionary.groupBy("ch").agg(
+    """One row per character: (ch, syllable) with the preferred reading."""
+    return dictionary.groupBy("ch").agg(
         F.min_by("syllable", F.struct(F.negative(F.col("freq")), F.col("syllable"))).alias("syllable")
     )
-    return broadcast_if_bounded(best, dictionary.count())
-
-
-def with_readings(df: DataFrame, row_key: str, toks: Column, readings: DataFrame, out_col: str) -> DataFrame:
-    """Adds `out_col`: the readings of the Han characters among `toks`, as a map (null without any).
-
-    `row_key` must identify rows uniquely.
-    """
-    han = (
-        df.select(F.col(row_key).alias("_rk"), F.explode(toks).alias("_tok"))
-        .filter(is_han_token(F.col("_tok")))
-    )
-    per_row = (
-        han.join(readings.select(F.col("ch").alias("_tok"), "syllable"), "_tok", "inner")
-        .groupBy("_rk")
-        .agg(F.map_from_entries(F.collect_set(F.struct("_tok", "syllable"))).alias(out_col))
-    )
-    return df.join(per_row, df[row_key] == per_row["_rk"], "left").drop("_rk")
 
 
-def romanize(
-    df: DataFrame, row_key: str, token_col: str, readings: DataFrame, out_col: str
-) -> DataFrame:
-    """Adds `out_col`, the tokens of `token_col` with Han tokens romanized.
+@dataclass(frozen=True)
+class Readings:
+    """The preferred syllables of the characters from code point `first` on, as a JSON array."""
 
-    `row_key` must identify rows uniquely; null token arrays stay null.
-    """
-    joined = with_readings(df, row_key, F.col(token_col), readings, "_readings")
-    return joined.withColumn(out_col, romanized(F.col(token_col), F.col("_readings"))).drop("_readings")
+    first: int
+    syllables: str
 
+    @classmethod
+    def of(cls, dictionary: DataFrame) -> Readings:
+        # At most one row per character of the script.
+        single = dictionary.filter(F.char_length("ch") == 1)
+        rows = {ord(r["ch"]): r["syllable"] for r in best_readings(single).collect()}
+        first = min(rows, default=0)
+        return cls(first, json.dumps([rows.get(c) for c in range(first, max(rows, default=-1) + 1)]))
 
-def romanized(token_array: Column, reading_map: Column) -> Column:
-    return F.transform(token_array, lambda t: F.coalesce(F.try_element_at(reading_map, t), t))
+    def romanized(self, tokens: Column) -> Column:
+        """The tokens with Han characters replaced by their readings; null stays null."""
+        table = F.from_json(F.lit(self.syllables), "array<string>")
+        return F.transform(tokens, lambda t: F.coalesce(F.get(table, F.ascii(t) - self.first), t))

@@ -23,7 +23,7 @@ from docweave.functions import analysis
 from docweave.functions.nested import gathered
 from docweave.functions.scalars import COERCIONS
 from docweave.operators.joins import BROADCAST_MAX_ROWS
-from docweave.operators.pinyin import romanize
+from docweave.operators.pinyin import Readings
 from docweave.spec import Analyzer, DocSpec, FieldSpec, FieldType
 
 TOKENS, PINYIN, PINYIN_RAW, LOWER, EXACT = "tokens", "pinyin", "pinyin_raw", "lower", "exact"
@@ -99,7 +99,7 @@ def search_paths(spec: DocSpec) -> dict[str, SearchPath]:
 
 def analyze_terms(
     queries: DataFrame,
-    readings: DataFrame,
+    readings: Readings,
     paths: dict[str, SearchPath],
     key: str = "query_id",
     field: str = "field",
@@ -118,7 +118,7 @@ def analyze_terms(
 
     staged = queries.withColumn("_kind", of_path(lambda s: s.kind)).withColumn("mode", of_path(lambda s: s.mode))
     staged = staged.withColumn("_tok", F.when(F.col("_kind").isin(PINYIN, PINYIN_RAW), analysis.tokens(F.col(term))))
-    staged = romanize(staged, key, "_tok", readings, "_py")
+    staged = staged.withColumn("_py", readings.romanized(F.col("_tok")))
     t = F.col(term)
     terms = (
         F.when(F.col("_kind") == TOKENS, analysis.tokens(t))

@@ -19,7 +19,6 @@ from docweave.operators.conform import (
     failures_column,
     reasons_column,
     source_json,
-    with_pinyin,
 )
 from docweave.operators.joins import broadcast_if_bounded
 from docweave.operators.lists import flat_match, leaf_values, same_element
@@ -31,7 +30,7 @@ from docweave.operators.loading import (
     source_pages as pages_of,
     winner_weight,
 )
-from docweave.operators.pinyin import romanize
+from docweave.operators.pinyin import best_readings
 from docweave.plans.common import DEFAULT_LOAD_MS, collection, new_suffix, readings, source
 from docweave.sinks.generations import publish, write_generation
 from docweave.sources.fetch import fetch_by_id, fetch_misses
@@ -567,9 +566,8 @@ def text_raw_lower(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _title_pinyin(spark: SparkSession, base_dir: str) -> DataFrame:
-    src = source(spark, base_dir).select(SEQ, "title")
-    src = src.withColumn("_tok", analysis.tokens(F.col("title")))
-    return romanize(src, SEQ, "_tok", readings(spark, base_dir), "pinyin")
+    pinyin = readings(spark, base_dir).romanized(analysis.tokens(F.col("title")))
+    return source(spark, base_dir).select(SEQ, pinyin.alias("pinyin"))
 
 
 def text_pinyin(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -585,10 +583,9 @@ def text_pinyin_raw(spark: SparkSession, base_dir: str) -> DataFrame:
 def text_multi_field(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five sub-fields of the pinyin-analyzed title."""
     src = source(spark, base_dir).select(SEQ, "title")
-    staged, pinyin = with_pinyin(src, CATALOGUE, readings(spark, base_dir), SEQ)
     f = CATALOGUE.field("title")
-    title = field_value(f, F.col("title"), src.schema["title"].dataType, "title", pinyin)
-    return staged.select(SEQ, title.alias("title"))
+    title = field_value(f, F.col("title"), src.schema["title"].dataType, "title", readings(spark, base_dir))
+    return src.select(SEQ, title.alias("title"))
 
 
 def text_copy_to(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -609,7 +606,7 @@ def _accepted(src: DataFrame) -> DataFrame:
 def conform_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every accepted source row projected onto its typed, analyzed fields."""
     src = _accepted(source(spark, base_dir))
-    return conform(src, CATALOGUE, readings(spark, base_dir), row_key=SEQ, keep=(SEQ,))
+    return conform(src, CATALOGUE, readings(spark, base_dir), keep=(SEQ,))
 
 
 def bulk_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -684,7 +681,7 @@ def pinyin_dict_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 def polyphone_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Title characters with several readings and the reading analysis picks."""
     dictionary = read_table(spark, base_dir, "pinyin_dict")
-    best = readings(spark, base_dir).withColumnRenamed("syllable", "chosen")
+    best = best_readings(read_table(spark, base_dir, "pinyin_dict")).withColumnRenamed("syllable", "chosen")
     several = (
         dictionary.groupBy("ch")
         .agg(F.array_sort(F.collect_set("syllable")).alias("_all"))

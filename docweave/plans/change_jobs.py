@@ -479,7 +479,6 @@ def payload_conform(spark: SparkSession, base_dir: str) -> DataFrame:
         body,
         CATALOGUE,
         readings(spark, base_dir),
-        row_key="change_id",
         keep=("change_id",),
         extra=(failures_column(body, CATALOGUE).alias("failed"),),
         id_col=F.col("_key"),
@@ -544,7 +543,7 @@ def rebuild_with_replay(
     state = resolve(live_as_writes(rebuilt).unionByName(as_writes(replay)))
     docs = parsed_body(live(state), "_source")
     conformed = conform(
-        docs, CATALOGUE, readings(spark, base_dir), row_key="_id", keep=(), extra=(F.col("_version"), F.col("_source")),
+        docs, CATALOGUE, readings(spark, base_dir), keep=(), extra=(F.col("_version"), F.col("_source")),
         id_col=F.col("_id"),
     )
     generation = f"{COLLECTION}{suffix or new_suffix(load_ms)}"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docweave.catalogue import CATALOGUE
 from docweave.operators.loading import documents
-from docweave.operators.pinyin import best_readings
+from docweave.operators.pinyin import Readings
 from docweave.sources.tables import read_table
 
 # Default load and run time of the jobs: 2026-03-01 00:00:00 UTC in epoch ms.
@@ -19,8 +19,8 @@ def source(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "catalog_source")
 
 
-def readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return best_readings(read_table(spark, base_dir, "pinyin_dict"))
+def readings(spark: SparkSession, base_dir: str) -> Readings:
+    return Readings.of(read_table(spark, base_dir, "pinyin_dict"))
 
 
 def collection(spark: SparkSession, base_dir: str, load_ms: int = DEFAULT_LOAD_MS) -> DataFrame:

@@ -109,7 +109,6 @@ def order_documents(spark: SparkSession, base_dir: str, version: int, orders: Da
         order_records(spark, base_dir, orders),
         ORDERS,
         readings(spark, base_dir),
-        row_key="order_key",
         extra=(F.lit(version).cast("long").alias("_version"), source_json(ORDERS).alias("_source")),
         id_col=F.col("order_key").cast("string"),
     )

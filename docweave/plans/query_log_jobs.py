@@ -52,7 +52,6 @@ def rebuild_query_log(
         queries.withColumn("hits", F.coalesce("hits", F.array())),
         QUERY_LOG,
         readings(spark, base_dir),
-        row_key="query_id",
         extra=(F.lit(load_ms).cast("long").alias("_version"),),
         id_col=F.col("query_id").cast("string"),
     )

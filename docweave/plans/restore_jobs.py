@@ -51,7 +51,6 @@ def restore_collection(spark: SparkSession, base_dir: str, suffix: str | None =
         bodies.join(best.select("doc_id"), "doc_id", "left_semi"),
         CATALOGUE,
         readings(spark, base_dir),
-        row_key="doc_id",
         extra=(F.col("_version"), F.col("_source")),
     )
     generation = f"{COLLECTION}{suffix or new_suffix(DEFAULT_LOAD_MS)}"

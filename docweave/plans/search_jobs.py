@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from docweave.catalogue import CATALOGUE
 from docweave.functions import analysis
+from docweave.operators.ordering import written_once
 from docweave.operators.search import (
     EXACT,
     SearchPath,
@@ -381,6 +382,7 @@ def shop_topk(
     """Newest k documents of one shop (by default the shop with most documents)."""
     docs = _docs(spark, base_dir, docs).select("_id", "listed_at", F.col("shop.shop_id").alias("_shop"))
     if shop_id is None:
+        docs = written_once(docs)
         busiest = (
             docs.filter(F.col("_shop").isNotNull())
             .groupBy("_shop")
@@ -437,9 +439,9 @@ def shop_skew_report(spark: SparkSession, base_dir: str, k: int = 20, docs: Data
     share of all documents), to size per-shop queries and skew handling.
     """
     d = _docs(spark, base_dir, docs).select(F.col("shop.shop_id").alias("shop_id"))
-    total = d.count()
-    counts = d.filter(F.col("shop_id").isNotNull()).groupBy("shop_id").agg(F.count(F.lit(1)).alias("n_docs"))
-    top = ranked_top(counts, [F.col("n_docs").desc(), F.col("shop_id").asc()], k)
+    counts = written_once(d.groupBy("shop_id").agg(F.count(F.lit(1)).alias("n_docs")))
+    total = counts.agg(F.sum("n_docs")).first()[0] or 0
+    top = ranked_top(counts.filter("shop_id is not null"), [F.col("n_docs").desc(), F.col("shop_id").asc()], k)
     return top.select(
         F.col("rank").cast("int").alias("rank"),
         "shop_id",
@@ -454,8 +456,8 @@ def brand_skew_report(spark: SparkSession, base_dir: str, docs: DataFrame | None
     Shows how large a filter on one brand gets, and which spellings belong together.
     """
     d = _docs(spark, base_dir, docs).select(F.col("brand.raw").alias("brand"))
-    counts = d.groupBy("brand").agg(F.count(F.lit(1)).alias("n_docs"))
-    total = F.lit(float(max(d.count(), 1)))
+    counts = written_once(d.groupBy("brand").agg(F.count(F.lit(1)).alias("n_docs")))
+    total = F.lit(float(max(counts.agg(F.sum("n_docs")).first()[0] or 0, 1)))
     spellings = counts.where("brand is not null").withColumn("brand_lower", F.lower("brand"))
     folded = Window.partitionBy("brand_lower")
     return spellings.withColumn("n_docs_lower", F.sum("n_docs").over(folded)).select(

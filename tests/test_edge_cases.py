@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from docweave.functions import analysis, scalars
 from docweave.functions.keys import doc_key
-from docweave.operators.pinyin import best_readings, romanize
+from docweave.operators.pinyin import Readings
 
 
 def _one(spark, col, value, schema="v string"):
@@ -83,15 +83,17 @@ def test_pinyin(spark):
     # A made-up dictionary for the test; 行 has two readings.
     dictionary = spark.createDataFrame(
         [("刘", "liu", 10), ("德", "de", 10), ("华", "hua", 10), ("北", "bei", 5), ("京", "jing", 5),
-         ("中", "zhong", 9), ("国", "guo", 9), ("行", "xing", 50), ("行", "hang", 50)],
+         ("中", "zhong", 9), ("国", "guo", 9), ("行", "xing", 50), ("行", "hang", 50),
+         ("𠀀", "he", 1)],
         "ch string, syllable string, freq int",
     )
     titles = spark.createDataFrame(
-        [(1, "刘德华"), (2, "北京"), (3, "中国abc"), (4, None), (5, "行"), (6, "龘x")], "id long, t string"
+        [(1, "刘德华"), (2, "北京"), (3, "中国abc"), (4, None), (5, "行"), (6, "龘x"), (7, "𠀀한국")], "id long, t string"
     ).withColumn("tok", analysis.tokens(F.col("t")))
-    got = {r.id: r.py for r in romanize(titles, "id", "tok", best_readings(dictionary), "py").collect()}
+    got = {r.id: r.py for r in titles.select("id", Readings.of(dictionary).romanized(F.col("tok")).alias("py")).collect()}
     assert got == {
         1: ["liu", "de", "hua"], 2: ["bei", "jing"], 3: ["zhong", "guo", "abc"], 4: None, 5: ["hang"], 6: ["龘", "x"],
+        7: ["he", "한국"],
     }
 
 
