@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from docweave.llm.common import count_words
 
 BACKOFF = 0.4
-ORDER = 2
+ORDER = 3
 # Characters of a batch of documents.
 BATCH_CHARS = 8_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -50,6 +50,15 @@ def _ngrams(texts: pd.Series, order: int) -> tuple[np.ndarray, list[np.ndarray],
     return doc, hashes, ends
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Bytes in order of significance: the zeros of small numbers lie together, so they compress when exchanged."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
 def _cuts(sorted_hashes: np.ndarray, parts: int) -> np.ndarray:
     """Where each of `parts` equal ranges of the hash space begins and the last ends."""
     edges = np.array([(i << 64) // parts for i in range(parts)], np.uint64)
@@ -70,7 +79,8 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, id_col: str = "doc_id",
             grams, counts = np.unique(hashes[n][ends[n]], return_counts=True)
             cuts = _cuts(grams, parts)
             rows += [
-                (i, part["batch"].iloc[0], n, grams[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes())
+                (i, part["batch"].iloc[0], n, _packed(np.diff(grams[a:b], prepend=np.uint64(0))),
+                 _packed(counts[a:b].astype(np.uint32)))
                 for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b or i == 0
             ]
         return pd.DataFrame(rows, columns=["part", "batch", "n", "grams", "counts"])
@@ -79,12 +89,13 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, id_col: str = "doc_id",
         out = []
         for _, asked in part.groupby("n"):
             sizes = asked["grams"].map(len).to_numpy() // 8
-            grams = np.frombuffer(b"".join(asked["grams"]), np.uint64)
-            counts = np.frombuffer(b"".join(asked["counts"]), np.uint32)
+            # Sorted hashes travel as the gaps between them.
+            grams = np.concatenate([np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in asked["grams"]])
+            counts = np.concatenate([_unpacked(x, np.uint32) for x in asked["counts"]])
             _, which = np.unique(grams, return_inverse=True)
             sums = np.bincount(which, weights=counts).astype(np.uint64)[which] if len(which) else np.zeros(0, np.uint64)
             out.append(asked[["batch", "n", "part"]].assign(
-                sums=[x.tobytes() for x in np.split(sums, np.cumsum(sizes)[:-1])]
+                sums=[_packed(x) for x in np.split(sums, np.cumsum(sizes)[:-1])]
             ))
         return pd.concat(out)
 
@@ -99,7 +110,7 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, id_col: str = "doc_id",
         context = sum((e.astype(np.int64) for e in ends[1:]), np.zeros(len(doc), np.int64))
         for n in range(order):
             got = answered[answered["n"] == n].sort_values("part")
-            sums = np.frombuffer(b"".join(got["sums"]), np.uint64).astype(np.int64)
+            sums = np.concatenate([_unpacked(x, np.uint64) for x in got["sums"]]).astype(np.int64)
             _, which = np.unique(hashes[n][ends[n]], return_inverse=True)
             _, own, own_counts = np.unique(which * len(part) + doc[ends[n]], return_inverse=True, return_counts=True)
             others = np.zeros(len(doc), np.int64)
