@@ -23,12 +23,15 @@ def _bytes_of_symbols() -> dict[str, int]:
 def _encoding(path: str) -> tiktoken.Encoding:
     with open(path, encoding="utf-8") as file:
         tokenizer = json.load(file)
-    special = {t["content"] for t in tokenizer.get("added_tokens", [])}
+    special = {t["content"]: t["id"] for t in tokenizer.get("added_tokens", [])}
     symbols = _bytes_of_symbols()
     ranks = {bytes(symbols[c] for c in t): i for t, i in tokenizer["model"]["vocab"].items() if t not in special}
-    return tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def document_ids(path: str, text: str | None, end_id: int) -> np.ndarray:
-    """The ids of a text by the tokenizer file at `path`, then `end_id`; null counts as empty."""
-    return np.array([*_encoding(path).encode_ordinary(text or ""), end_id], "<u4")
+    """The ids of a text by the tokenizer file at `path`, then `end_id`; null counts as empty.
+
+    The file's added tokens have their single id wherever a text contains them.
+    """
+    return np.array([*_encoding(path).encode(text or "", allowed_special="all"), end_id], "<u4")
