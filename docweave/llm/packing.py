@@ -80,6 +80,12 @@ def opening_credits(counts: DataFrame) -> tuple[dict, dict]:
     return dict(zip(served.columns, shares)), {p: dict(zip(served.columns, row)) for p, row in zip(served.index, credits)}
 
 
+def queue_of(source: str | None, shares: dict) -> tuple:
+    """Key of a source's own queue, or of the shared one; the null source has a key that no other has."""
+    own = (None, True) if source is None else (source, False)
+    return own if own in shares else (None, False)
+
+
 class Packer:
     """Fills windows from source queues by deficit round robin."""
 
@@ -155,9 +161,8 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW, en
 
         for part in parts:
             for doc_id, source, ids, n in zip(part["doc_id"], part["source"], part["ids"], part["n_ids"]):
-                named = (None if pd.isna(source) else source, False)
-                queue = named if named in shares else (None, pd.isna(source) and (None, True) in shares)
-                packer.add(queue, (None if pd.isna(doc_id) else doc_id, named[0]),
+                source = None if pd.isna(source) else source
+                packer.add(queue_of(source, shares), (None if pd.isna(doc_id) else doc_id, source),
                            np.frombuffer(ids, "<u2" if len(ids) == 2 * n else "<u4"))
             yield from frame(buffered)
         yield from frame(0)
