@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docweave.llm import backoff, exact_dedup, mixing, packing, ranking, secret_scan, simhash, site_style, surrogates, target_ratio
+from docweave.llm import backoff, exact_dedup, mixing, packing, ranking, secret_scan, simhash, site_style, suffix_dedup, surrogates, target_ratio
 from docweave.sources.tables import read_table
 
 # Documents whose id falls in this remainder are held out of training.
@@ -81,3 +81,9 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return site_style.main_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses to 400-byte strings that also start elsewhere, and a digest of the rest."""
+    left = suffix_dedup.drop_repeats(read_table(spark, folder, "documents"))
+    return left.withColumn("kept", F.sha2("kept", 256)).withColumnRenamed("kept", "kept_sha256")
