@@ -57,8 +57,11 @@ class Buckets:
     """Bucket names of the suffixes of `data`, by powers of two of the depth."""
 
     def __init__(self, data: bytes, length: int) -> None:
-        raw = np.frombuffer(data, np.uint8)
-        self.grams = np.lib.stride_tricks.sliding_window_view(raw, 8).copy().view("<u8").ravel()
+        grams = np.frombuffer(data, np.uint8)
+        for size, wider in ((1, np.uint16), (2, np.uint32), (4, np.uint64)):
+            grams = grams.astype(wider)
+            grams = grams[:-size] | grams[size:] << wider(8 * size)
+        self.grams = grams
         self.names, depth = {8: self.grams}, 8
         while depth * 2 <= length:
             name = self.names[depth]
@@ -88,8 +91,8 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def sampled(data: bytes, length: int = LENGTH) -> dict[str, np.ndarray]:
-    """The suffixes of a text that stand for others.
+def sampled(data: bytes, length: int = LENGTH, only_near: bool = False) -> dict[str, np.ndarray]:
+    """The suffixes of a text that stand for others; with `only_near` just their buckets.
 
     `at` is where one starts, `first` and `last` the start positions of `length`
     bytes it stands for, `near` its bucket and `whole` the bucket of everything
@@ -98,7 +101,7 @@ def sampled(data: bytes, length: int = LENGTH) -> dict[str, np.ndarray]:
     depth = max(8, length // 4)
     found: dict[str, list[np.ndarray]] = {k: [] for k in ("at", "first", "last", "near", "whole")}
     for begin in range(0, len(data) - length + 1, BLOCK):
-        buckets = Buckets(data[begin : begin + BLOCK + length - 1], length)
+        buckets = Buckets(data[begin : begin + BLOCK + length - 1], depth if only_near else length)
         n = len(buckets.grams) + 8 - length
         # The lowest gram, and the first of equal ones: its place is in the low bits.
         low = np.uint64((1 << 20) - 1)
@@ -106,9 +109,12 @@ def sampled(data: bytes, length: int = LENGTH) -> dict[str, np.ndarray]:
         order = ((order * _B) & ~low) | np.arange(len(order), dtype=np.uint64)
         at = (_lowest(order, length - depth + 1)[:n] & low).astype(np.int64)
         cuts = np.flatnonzero(at[1:] != at[:-1]) + 1
-        first, last = np.r_[0, cuts], np.r_[cuts - 1, n - 1]
+        first = np.concatenate(([0], cuts))
         at = at[first]
         found["near"].append(buckets.at(at, depth))
+        if only_near:
+            continue
+        last = np.concatenate((cuts - 1, [n - 1]))
         found["whole"].append(_together(buckets, at, first, last, length))
         for name, value in (("at", at), ("first", first), ("last", last)):
             found[name].append(value + begin)
@@ -152,6 +158,18 @@ def _suffixes(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInPandas(run, "text_a long, text_b long, " + ", ".join(f"{k} long" for k in names))
 
 
+def _near(texts: DataFrame, length: int) -> DataFrame:
+    """The buckets of the sampled suffixes of all texts, and how many of a batch of texts each holds."""
+
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            if len(part):
+                near, n = np.unique(np.concatenate([sampled(d, length, True)["near"] for d in part["data"]]), return_counts=True)
+                yield pd.DataFrame({"near": near.view(np.int64), "n": n})
+
+    return texts.select("data").mapInPandas(run, "near long, n long")
+
+
 def _cells(pieces: DataFrame, length: int) -> DataFrame:
     """Buckets of cells of start positions: `inner` is what all strings of a whole cell share, `outer` all they reach."""
 
@@ -217,9 +235,8 @@ def repeated_starts(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     `texts` has the columns text_a, text_b (together the identity of a text) and data, its bytes.
     """
     texts = texts.where(F.octet_length("data") >= length)
-    suffixes = _suffixes(texts, length)
-    near = _shared(suffixes.select("near", F.lit(1).alias("n")), "near")
-    suffixes = _written(suffixes.join(near, "near", "left_semi"))
+    near = _shared(_near(texts, length), "near")
+    suffixes = _written(_suffixes(texts, length).join(near, "near", "left_semi"))
 
     # Suffixes with equal surroundings are settled. One of each kind is refined further, against the other kinds.
     place = F.struct(*TEXT_ID, "at", "first", "last")
