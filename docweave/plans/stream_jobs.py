@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from docweave.catalogue import COLLECTION
 from docweave.operators.ordering import ensure_checkpoint_dir
 from docweave.plans.common import DEFAULT_LOAD_MS, snapshot_docs, source
-from docweave.sources.tables import read_stream
+from docweave.sources.tables import read_stream, read_table
 from docweave.streaming.changes import apply_changes, apply_requests, quarantine
+from docweave.streaming.unanswered import unanswered_calls, watch_calls
 
 
 def _work_dir(spark: SparkSession, job: str, work_dir: str | None) -> str:
@@ -71,3 +72,23 @@ def stream_reindex_requests(
     query.awaitTermination()
     sink.publish()
     return spark.table(COLLECTION)
+
+
+def stream_requests_without_change(
+    spark: SparkSession,
+    base_dir: str,
+    work_dir: str | None = None,
+    span: str = "24 HOURS",
+    lateness: str = "40 days",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Index calls that no valid change of the same document followed within `span`.
+
+    The streams remember calls and changes for `span` and `lateness`, so that files may be read in any order.
+    """
+    work = _work_dir(spark, "unanswered", work_dir)
+    requests = read_stream(spark, base_dir, "reindex_requests", max_files_per_trigger)
+    changes = read_stream(spark, base_dir, "record_changes", max_files_per_trigger)
+    for query in watch_calls(requests, changes, work, span, lateness):
+        query.awaitTermination()
+    return unanswered_calls(spark, work, span, read_table(spark, base_dir, "record_changes"))
