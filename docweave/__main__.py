@@ -17,17 +17,21 @@ from pyspark.sql import DataFrame, SparkSession
 from docweave.plans import (
     catalog_jobs,
     change_jobs,
+    history_jobs,
     hit_jobs,
     order_jobs,
     query_log_jobs,
     request_jobs,
     restore_jobs,
+    schema_jobs,
     search_jobs,
     stream_jobs,
+    text_jobs,
 )
 
 _MODULES = (
-    catalog_jobs, search_jobs, change_jobs, request_jobs, restore_jobs, order_jobs, query_log_jobs, hit_jobs, stream_jobs
+    catalog_jobs, search_jobs, change_jobs, request_jobs, restore_jobs, order_jobs, query_log_jobs, hit_jobs, stream_jobs,
+    text_jobs, history_jobs, schema_jobs,
 )
 
 
