@@ -39,12 +39,12 @@ from docweave.operators.joins import broadcast_if_bounded
 LEAST = 0.3
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>"
+    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^<>]*>"
     # An empty drawing has no end tag.
-    r"|<svg(?=[\s/>])(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+    r"|<svg(?=[\s/>])(?:[^<>\"']++|\"[^\"]*\"|'[^']*')*+(?<=/)>"
     r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>"
-    r"|</?[a-z][^>]*>",
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/<>]*)(?P<rest>(?:[^<>\"']++|\"[^\"]*\"|'[^']*')*+)>"
+    r"|</?[a-z][^<>]*>",
     re.IGNORECASE | re.DOTALL,
 )
 NAMES = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
@@ -58,10 +58,12 @@ INLINE = frozenset(
 )
 # Elements that the start of another one of them ends.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
-          "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+          "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}, "a": {"a"}}
 LISTS = frozenset("ul ol dl table article section div main nav aside header footer body".split())
 # Tags, and words in class, id and role, that say what a branch is.
 MAIN = frozenset("article main".split())
+# Elements around the whole page: their names say how it looks.
+WHOLE = frozenset("html body".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ASIDE_TAGS = frozenset("nav header footer aside form button select input dialog menu head".split())
 ASIDE_NAMES = frozenset(
@@ -73,18 +75,30 @@ ASIDE_NAMES = frozenset(
 )
 
 
+# Words before a name that tell how the page looks, not what the branch is, as in has-sidebar.
+STATES = frozenset("has with no not without is".split())
+
+
+def _calls_aside(name: str) -> bool:
+    """Whether a class name, id or role begins or ends with a word for surroundings."""
+    words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", name).lower())
+    return bool(words) and words[0] not in STATES and not ASIDE_NAMES.isdisjoint((words[0], words[-1]))
+
+
 def _label(tag: str, rest: str) -> tuple[str, int]:
     """Name of a style node, and 1 for the article, -1 for what surrounds it, else 0."""
-    names = []
+    names, aside = [], False
     if rest and "=" in rest or "hidden" in rest:
         for name, *values in NAMES.findall(rest):
             value = "".join(values).lower()
             if "hidden" in name.lower():
                 names += ["hidden"] * (value != "false")
+                aside |= value != "false"
             else:
                 names += re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", "".join(values)).lower())
+                aside |= any(map(_calls_aside, "".join(values).split()))
     label = ".".join([tag, *names])
-    if tag in ASIDE_TAGS or tag not in HEADINGS and not ASIDE_NAMES.isdisjoint(names):
+    if tag in ASIDE_TAGS or aside and tag not in HEADINGS and tag not in WHOLE:
         return label, -1
     return label, int(tag in MAIN or "main" in names and tag not in INLINE)
 
@@ -127,6 +141,8 @@ class Page:
                     open_.append((tag, parent))
                 continue
             label, presentation = _label(tag, token["rest"])
+            if tag in MAIN and presentation > 0:
+                self._keep_around(parent)
             if (parent, label) not in known:
                 known[parent, label] = len(self.branches)
                 path, above, _, _ = self.branches[parent]
@@ -138,6 +154,18 @@ class Page:
         if at < len(source):
             self.pieces.append((open_[-1][1], source[at:]))
 
+    def _keep_around(self, branch: int) -> None:
+        """A branch that holds the article is no surroundings, whatever its names are; its tag counts."""
+        around = []
+        while branch > 0:
+            path, presentation, parent, children = self.branches[branch]
+            if path.rpartition("/")[2].partition(".")[0] in ASIDE_TAGS:
+                return
+            around.append((branch, (path, max(presentation, 0), parent, children)))
+            branch = parent
+        for branch, kept in around:
+            self.branches[branch] = kept
+
     def style_nodes(self) -> Iterator[tuple[str, int, int, int]]:
         """Path, presentation, hash of the child elements and hash of the text of every branch with text."""
         texts: dict[int, list[str]] = {}

@@ -44,6 +44,8 @@ FIRST_NAMES = {
     ("female", "latin"): "Ada Bella Clara Diana Emma Flora Greta Hanna Ida Julia Klara Lena Mia Nora Olga Paula".split(),
     ("male", "cyrillic"): "Антон Борис Виктор Глеб Денис Егор Иван Кирилл Лев Максим Никита Олег".split(),
     ("female", "cyrillic"): "Анна Вера Галина Дарья Елена Жанна Ирина Ксения Лидия Мария Нина Ольга".split(),
+    ("male", "greek"): "Ανδρέας Βασίλης Γιώργος Δημήτρης Ηλίας Κώστας Λευτέρης Μανώλης Νίκος Πέτρος Σταύρος Χρήστος".split(),
+    ("female", "greek"): "Άννα Βασιλική Γεωργία Δήμητρα Ελένη Ζωή Κατερίνα Λυδία Μαρία Νεφέλη Σοφία Χριστίνα".split(),
 }
 
 # Characters that tables and decorated text put between the groups of a number.
@@ -58,7 +60,7 @@ _ORDINARY = (
 _NAME = (rf"(?!(?:{_ORDINARY}|{TITLES})(?!\p{{L}}))\p{{Lu}}(?:\p{{L}}++|(?=['’]\p{{L}}{{2}}))"
          r"(?:['’-](?!s(?!\p{L}))\p{L}++)*+")
 _INITIAL = r"(?!I )\p{Lu}\.?"
-_BEFORE = rf"(?:(?:{_INITIAL}|van|von|der|den|de|del|della|di|da|dos|du|la|le|ten|ter|zu|zur|bin|ibn|al|el) )*"
+_BEFORE = rf"(?:(?:{_INITIAL}|van|von|der|den|de|del|della|di|da|dos|du|la|le|ten|ter|zu|zur|bin|ibn|al|el) )*+"
 _NUMBER = r"\d(?:[ -]?\d){11,18}"
 PATTERNS = {
     "mail": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
@@ -73,7 +75,7 @@ PATTERNS = {
     # Country, check digits and account, in one word or in groups of four.
     "account": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)(?![\p{L}\p{N}])",
     # The form of address stays.
-    "name": rf"(?<!\p{{L}})(?:{TITLES})\.? {_BEFORE}{_NAME}(?: {_BEFORE}{_NAME})*",
+    "name": rf"(?<!\p{{L}})(?:{TITLES})\.? {_BEFORE}{_NAME}(?: {_BEFORE}{_NAME})*+",
 }
 # Most entities begin with one of a few characters; asked first, this passes most places quickly.
 _FIRST = "".join(sorted({name[0] for name in MALE + FEMALE}))
@@ -86,7 +88,12 @@ SIGN = rf"[\d@]|(?=[{_FIRST}])(?:{TITLES})\.? "
 
 _TITLE = rf"^(?:{TITLES})\.? "
 # Letters that surrogates are made of, in turn, by script.
-_LETTERS = {"latin": ("bdfgklmnprstvz", "aeiou"), "cyrillic": ("бвгдзклмнпрст", "аеиоу")}
+_LETTERS = {"latin": ("bdfgklmnprstvz", "aeiou"), "cyrillic": ("бвгдзклмнпрст", "аеиоу"), "greek": ("βγδζθκλμνπρστφχ", "αεηιο")}
+
+
+def script_of(text: Column) -> Column:
+    """The script in `_LETTERS` that a text has letters of; latin for all others."""
+    return F.when(text.rlike(r"\p{IsCyrillic}"), "cyrillic").when(text.rlike(r"\p{IsGreek}"), "greek").otherwise("latin")
 
 
 def pattern_of(text: Column) -> Column:
@@ -96,7 +103,7 @@ def pattern_of(text: Column) -> Column:
     own = F.array_distinct(F.regexp_extract_all(stems, F.lit(rf"(?<!\p{{L}}){_NAME}"), F.lit(0)))
     either = lambda names: F.array_join(F.array_distinct(F.concat(names, F.transform(names, F.upper))), "|")
     mentions = let(let(own, either), lambda one: F.when(one != "", F.concat(
-        F.lit(ANY + r"|(?<![\p{L}\p{N}])(?=\p{Lu})(?:"), one, F.lit(r")(?!\p{L})(?: (?:"), one, F.lit(r")(?!\p{L}))*"))))
+        F.lit(ANY + r"|(?<![\p{L}\p{N}])(?=\p{Lu})(?:"), one, F.lit(r")(?!\p{L})(?: (?:"), one, F.lit(r")(?!\p{L}))*+"))))
     return F.coalesce(F.when(text.rlike(rf"(?=[{_FIRST}])(?:{TITLES})\.? "), mentions), F.lit(ANY))
 
 
@@ -159,6 +166,7 @@ def draw(kind: Column, form: Column, attempt: int, key: str) -> Column:
             return (
                 F.when(c.rlike(r"\d"), number(h, i, 10).cast("string"))
                 .when(c.rlike(r"\p{IsCyrillic}"), letter(i, "cyrillic"))
+                .when(c.rlike(r"\p{IsGreek}"), letter(i, "greek"))
                 .when(c.rlike(r"\p{L}"), letter(i, "latin"))
                 .otherwise(c)
             )
@@ -169,7 +177,7 @@ def draw(kind: Column, form: Column, attempt: int, key: str) -> Column:
         """A listed name; where those are taken, letters with an ending of the gender."""
         chosen = F.lit(None)
         for (gender, script), names in FIRST_NAMES.items():
-            fits = (kind == gender) & (text.rlike(r"\p{IsCyrillic}") == F.lit(script == "cyrillic"))
+            fits = (kind == gender) & (script_of(text) == script)
             consonants, vowels = _LETTERS[script]
             endings = consonants if gender == "male" else vowels[0]
             ending = F.substring(F.lit(endings), number(h, 19, len(endings)) + 1, F.lit(1))
@@ -194,7 +202,7 @@ def draw(kind: Column, form: Column, attempt: int, key: str) -> Column:
 def other_initial(initial: Column, key: str) -> Column:
     """Another letter of the same script for each capital letter."""
     turned = []
-    for letters in ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ"):
+    for letters in ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ"):
         order = random.Random(f"{key}/{letters}").sample(letters, len(letters))
         turned += zip(order, order[1:] + order[:1])
     return F.translate(initial, *map("".join, zip(*turned)))
