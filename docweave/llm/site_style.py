@@ -42,7 +42,7 @@ TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^<>]*>"
     # An empty drawing has no end tag.
     r"|<svg(?=[\s/>])(?:[^<>\"']++|\"[^\"]*\"|'[^']*')*+(?<=/)>"
-    r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg)(?=[\s/>])[^<>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/<>]*)(?P<rest>(?:[^<>\"']++|\"[^\"]*\"|'[^']*')*+)>"
     r"|</?[a-z][^<>]*>",
     re.IGNORECASE | re.DOTALL,
