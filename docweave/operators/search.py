@@ -175,6 +175,33 @@ def match_pairs(
     return wanted.join(value_index(docs, paths, carry), ["_path", "_v"]).select(key, "_id", *carry).distinct()
 
 
+def match_counts(
+    docs: DataFrame,
+    analyzed: DataFrame,
+    paths: dict[str, SearchPath],
+    by: tuple[str, ...] = (),
+    key: str = "query_id",
+) -> DataFrame:
+    """`n_docs` matching documents per `key` and document columns `by`; queries without a match have no row.
+
+    Documents are counted per value before they meet the queries. Only a query of
+    several tokens, which may all be in one document, needs the documents themselves.
+    """
+    n = F.size(F.array_distinct("terms"))
+    per_value = value_index(docs, paths, by).groupBy("_path", "_v", *by).agg(F.count(F.lit(1)).alias("n_docs"))
+    single = _wanted(analyzed.filter(n == 1), paths, key).join(per_value, ["_path", "_v"]).select(key, *by, "n_docs")
+    several = match_pairs(docs, analyzed.filter(n > 1), paths, key, by)
+    return single.unionByName(several.groupBy(key, *by).agg(F.count(F.lit(1)).alias("n_docs")))
+
+
+def confirmed_hits(
+    hits: DataFrame, docs: DataFrame, analyzed: DataFrame, paths: dict[str, SearchPath], key: str = "query_id"
+) -> DataFrame:
+    """The distinct (`key`, `_id`) of `hits` whose document matches the query."""
+    asked = hits.select(key, "_id").join(_wanted(analyzed, paths, key), key)
+    return asked.join(value_index(docs, paths), ["_id", "_path", "_v"], "left_semi").select(key, "_id").distinct()
+
+
 def best_matches(
     docs: DataFrame,
     analyzed: DataFrame,

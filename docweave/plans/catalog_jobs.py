@@ -766,6 +766,7 @@ def concurrent_publish_reads(spark: SparkSession, base_dir: str, readers: int =
     """
     import threading
     import time
+    from concurrent.futures import ThreadPoolExecutor
 
     first_ms, second_ms = DEFAULT_LOAD_MS, DEFAULT_LOAD_MS + 3_600_000
     g1, n1 = _write_load(spark, base_dir, first_ms, new_suffix(first_ms))
@@ -785,12 +786,12 @@ def concurrent_publish_reads(spark: SparkSession, base_dir: str, readers: int =
                 seen.append((reader, i, gen, int(r["n"]), bool(whole)))
             time.sleep(0.25)
 
-    threads = [threading.Thread(target=read, args=(k,)) for k in range(readers)]
-    for t in threads:
-        t.start()
-    publish(spark, COLLECTION, g2, n2, drop_replaced=False)
-    for t in threads:
-        t.join()
+    with ThreadPoolExecutor(readers) as pool:
+        running = [pool.submit(read, k) for k in range(readers)]
+        publish(spark, COLLECTION, g2, n2, drop_replaced=False)
+        # A read that failed fails the job.
+        for reader in running:
+            reader.result()
     spark.sql(f"DROP TABLE IF EXISTS `{g1}`")
     return spark.createDataFrame(
         seen, "reader int, read_no int, generation string, n_rows long, whole boolean"

@@ -19,6 +19,8 @@ from docweave.operators.search import (
     SearchPath,
     analyze_terms,
     best_matches,
+    confirmed_hits,
+    match_counts,
     match_pairs,
     matching,
     ranked_top,
@@ -317,17 +319,14 @@ def batch_term_search(spark: SparkSession, base_dir: str, docs: DataFrame | None
     return top.select("query_id", F.col("rank").cast("int").alias("rank"), "_id", sort_name)
 
 
-def _all_matches(spark: SparkSession, base_dir: str, docs: DataFrame, *carry: str) -> DataFrame:
-    """Every (query_id, _id) that match, whatever the query's k."""
-    queries = _queries(spark, base_dir)
-    analyzed = analyze_terms(queries, readings(spark, base_dir), PATHS)
-    return match_pairs(_searchable(docs), analyzed, _requested_paths(queries), carry=carry)
-
-
 def query_facets(spark: SparkSession, base_dir: str, docs: DataFrame | None = None) -> DataFrame:
     """Per logged query, how many of all its matching documents each category holds."""
-    pairs = _all_matches(spark, base_dir, _docs(spark, base_dir, docs), "category")
-    return pairs.filter("category is not null").groupBy("query_id", "category").agg(F.count(F.lit(1)).alias("n_docs"))
+    queries = _queries(spark, base_dir)
+    analyzed = analyze_terms(queries, readings(spark, base_dir), PATHS)
+    docs = _searchable(_docs(spark, base_dir, docs)).filter("category is not null")
+    # The category is also a searched field, so it is carried under another name.
+    counts = match_counts(docs.withColumn("_facet", F.col("category")), analyzed, _requested_paths(queries), ("_facet",))
+    return counts.select("query_id", F.col("_facet").alias("category"), "n_docs")
 
 
 def search_parity_report(spark: SparkSession, base_dir: str, docs: DataFrame | None = None) -> DataFrame:
@@ -336,20 +335,23 @@ def search_parity_report(spark: SparkSession, base_dir: str, docs: DataFrame | N
     Counts the outside hits, the matches, the hits that match and the hits
     whose document the collection does not hold.
     """
-    docs = _docs(spark, base_dir, docs)
+    queries = _queries(spark, base_dir)
+    analyzed = analyze_terms(queries, readings(spark, base_dir), PATHS)
+    paths = _requested_paths(queries)
+    docs = _searchable(_docs(spark, base_dir, docs))
     hits = read_table(spark, base_dir, "search_hits").select("query_id", F.col("hit_id").alias("_id")).distinct()
-    known = docs.select("_id", F.lit(True).alias("_known"))
-    hit = hits.join(known, "_id", "left").select("query_id", "_id", F.lit(True).alias("_hit"), "_known")
-    pairs = _all_matches(spark, base_dir, docs).withColumn("_match", F.lit(True))
-    counts = hit.join(pairs, ["query_id", "_id"], "full_outer").groupBy("query_id").agg(
-        F.count("_hit").alias("n_hits"),
-        F.count("_match").alias("n_matches"),
-        F.count_if(F.col("_hit") & F.col("_match")).alias("n_common"),
-        F.count_if(F.col("_hit") & F.col("_known").isNull()).alias("n_gone"),
-    )
+    count = lambda rows, name: rows.groupBy("query_id").agg(F.count(F.lit(1)).alias(name))
+    parts = [
+        count(hits, "n_hits"),
+        match_counts(docs, analyzed, paths).withColumnRenamed("n_docs", "n_matches"),
+        count(confirmed_hits(hits, docs, analyzed, paths), "n_common"),
+        count(hits.join(docs.select("_id"), "_id", "left_anti"), "n_gone"),
+    ]
+    found = queries.select("query_id")
+    for part in parts:
+        found = found.join(part, "query_id", "left")
     names = ("n_hits", "n_matches", "n_common", "n_gone")
-    all_queries = _queries(spark, base_dir).select("query_id").join(counts, "query_id", "left")
-    return all_queries.select("query_id", *[F.coalesce(n, F.lit(0)).alias(n) for n in names]).withColumn(
+    return found.select("query_id", *[F.coalesce(n, F.lit(0)).alias(n) for n in names]).withColumn(
         "confirmed", F.try_divide("n_common", "n_hits")
     )
 

@@ -56,6 +56,37 @@ def test_phrase_search(spark, base, docs):
     assert want
 
 
+def values_of(doc):
+    """The searched values of a document by field: tokens, or whole values."""
+    found = {field: {t for run in runs for t in run} for field, runs in runs_of(doc).items()}
+    for field, part in (("title", doc.title), ("subtitle", doc.subtitle), ("body", doc.body), ("brand", doc.brand)):
+        found |= {f"{field}.{name}": {value} for name, value in (part.asDict() if part else {}).items() if isinstance(value, str)}
+    colors = {v.color for v in doc.variants or [] if v}
+    return found | {"tags": set(doc.tags or []), "category": {doc.category}, "variants.color": colors}
+
+
+def test_facets_and_parity(spark, base, docs):
+    queries = spark.read.parquet(f"{base}/search_queries.parquet")
+    hits = defaultdict(set)
+    for h in spark.read.parquet(f"{base}/search_hits.parquet").collect():
+        hits[h.query_id].add(h.hit_id)
+    texts = {d._id: (d.category, values_of(d)) for d in docs.collect()}
+    facets, parity = {}, set()
+    for q in analyze_terms(queries, readings(spark, base), search_paths(CATALOGUE)).collect():
+        terms = {t for t in q.terms or [] if t is not None}
+        matching = {k for k, (_, values) in texts.items() if terms & values.get(q.field, set())}
+        for key in matching:
+            if texts[key][0] is not None:
+                facets[q.query_id, texts[key][0]] = facets.get((q.query_id, texts[key][0]), 0) + 1
+        found = hits[q.query_id]
+        common = len(found & matching)
+        parity.add((q.query_id, len(found), len(matching), common, len(found - texts.keys()), common / len(found) if found else None))
+    got = search_jobs.query_facets(spark, base, docs).collect()
+    assert len(got) == len(facets) and {(r.query_id, r.category): r.n_docs for r in got} == facets
+    got = [tuple(r) for r in search_jobs.search_parity_report(spark, base, docs).collect()]
+    assert len(got) == len(parity) and set(got) == parity
+
+
 def test_result_snippets(spark, base, docs):
     n = 20
     terms = {r.query_id: (r.field, set(brute.tokens(r.term) or [])) for r in spark.read.parquet(f"{base}/search_queries.parquet").collect()}
