@@ -1,4 +1,4 @@
-"""Restoring the collection from its own dump when the source is unavailable."""
+"""Restoring the collection: from its own dump alone, or with every write since."""
 
 from __future__ import annotations
 
@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from docweave.catalogue import CATALOGUE, COLLECTION
 from docweave.functions.keys import doc_key
 from docweave.operators.conform import conform, reasons_column
-from docweave.operators.versioning import is_json_object
+from docweave.operators.replay import replayed
+from docweave.operators.versioning import as_writes, is_json_object, live_as_writes, valid_changes
 from docweave.plans.change_jobs import BODY_CONFORM_CTES, CONFORMED_BODY_COLUMNS_SQL, parsed_body
-from docweave.plans.common import DEFAULT_LOAD_MS, new_suffix, readings
+from docweave.plans.common import DEFAULT_LOAD_MS, new_suffix, readings, snapshot_docs, source
 from docweave.sinks.generations import publish, write_generation
 from docweave.sources.tables import read_table
 
@@ -58,3 +59,15 @@ def restore_collection(spark: SparkSession, base_dir: str, suffix: str | None =
     rejected = checked.filter("size(reasons) > 0").select("doc_id", "_version", "reasons")
     rejected.write.mode("errorifexists").format("parquet").saveAsTable(f"{generation}__rejects")
     return publish(spark, COLLECTION, generation, n)
+
+
+def replay_all_writes(spark: SparkSession, base_dir: str, suffix: str | None = None) -> DataFrame:
+    """The live collection recovered after a loss: every write since the dump replayed in order, then published."""
+    changes = as_writes(valid_changes(read_table(spark, base_dir, "record_changes"), dedupe=False))
+    docs = replayed(
+        live_as_writes(snapshot_docs(spark, base_dir)), changes, read_table(spark, base_dir, "reindex_requests"), source(spark, base_dir)
+    )
+    origin = F.element_at(F.array(*map(F.lit, ("snapshot", "change", "request"))), F.col("_origin") + 1)
+    generation = f"{COLLECTION}{suffix or new_suffix(DEFAULT_LOAD_MS)}"
+    n = write_generation(docs.select("_id", "_version", "_source", origin.alias("origin")), generation, COLLECTION)
+    return publish(spark, COLLECTION, generation, n)
