@@ -122,6 +122,21 @@ def test_browse_pages(spark, base, docs):
     assert read_page(spark, table, len(rows)).collect() == []
 
 
+def test_build_completions(spark, base, docs):
+    hits = Counter(h.hit_id for h in spark.read.parquet(f"{base}/search_hits.parquet").dropDuplicates(["query_id", "hit_rank"]).collect())
+    shown, begun = Counter(), defaultdict(set)
+    for d in docs.collect():
+        if d.title and d.title.tokens:
+            shown[d.title.raw] += hits[d._id]
+            for form in ("".join(d.title.tokens), d.title.pinyin_raw):
+                for n in range(1, min(10, len(form)) + 1):
+                    begun[form[:n]].add(d.title.raw)
+    order = lambda t: (-shown[t], t.encode())
+    want = {(p, i, t, shown[t]) for p, titles in begun.items() for i, t in enumerate(sorted(titles, key=order)[:10], 1)}
+    got = [tuple(r) for r in text_jobs.build_completions(spark, base, docs=docs).collect()]
+    assert len(got) == len(want) and set(got) == want
+
+
 def test_a_page_reads_one_block(spark):
     table = f"pages_{uuid.uuid4().hex[:8]}"
     write_pages(spark.range(1000).select(F.col("id").cast("string").alias("_id")), [F.col("_id")], 10, table, pages_per_block=5)
