@@ -156,3 +156,10 @@ def test_a_long_conversation(spark):
     assert (row.cost, row.edits) == (3, "K" * 20001 + "I")
     last = turn_repair.repair(chats, judged).orderBy(F.desc("place")).first()
     assert (last.place, last.role, last.text) == (20001, "assistant", "")
+
+
+def test_no_rows(spark):
+    chats = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    judged = turn_repair.judge(chats)
+    assert judged.collect() == turn_repair.repair(chats, judged).collect() == []
+    assert periodic_runs.find_runs(spark.createDataFrame([], "doc_id long, text string")).collect() == []
