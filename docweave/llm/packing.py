@@ -1,16 +1,20 @@
 """Packing documents into fixed windows with a controlled mixture of sources.
 
-Documents are spread over partitions by a hash and tokenized there. In each
-partition every source has a queue, and windows are filled by deficit round
-robin: a window credits each source with its share of the window, and the
-sources are served in order of credit, each up to its credit. What a source
-could not deliver, or delivered too much, stays in its credit for the next
-window. A partition begins with the credits that the partitions before it end
-with; they follow from the token counts, so partitions are packed in parallel.
-
-Documents are cut freely, every token lies in exactly one window, and only the
-last window of a partition can be short. An empty or null text has the end
-token alone. Sources beyond the `MAX_QUEUES` largest share one queue.
+Documents are tokenized where they are read, then spread over partitions, and
+ordered there, by a hash of their place, so every partition meets the sources
+in mixed order however the input was ordered. In each partition every source has
+a queue, and windows are filled by deficit round robin: a window credits each
+source with its share of the window, and the sources are served in order of
+credit, each up to its credit. What a source could not deliver, or delivered too
+much, stays in its credit for the next window. A partition begins with the
+credits that the partitions before it end with; they follow from the token
+counts, so partitions are packed in parallel.
+
+What a partition holds of each source differs a little from its share, so its
+last windows take what is left. Documents are cut freely, every token lies in
+exactly one window, and only the last window of a partition can be short. An
+empty or null text has the end token alone. A null source is a source like any
+other.
 """
 
 from __future__ import annotations
@@ -21,7 +25,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,10 +33,12 @@ from docweave.llm.tokens import document_ids
 
 WINDOW = 2048
 END_ID = 1
-# Credits handed to every task: at most so many per partition.
-MAX_QUEUES = 1000
-# Tokens that a task holds before it packs; more than a window for every queue.
+# Tokens that a partition gets, as long as there are no more partitions than the session shuffles into.
+PARTITION_TOKENS = 4_000_000
+# Tokens that a task holds before it packs.
 BUFFERED = 4_000_000
+# A window has room for so many least pieces; smaller credits are served in advance and owed.
+PIECES = 64
 
 
 def tokenized(docs: DataFrame, tokenizer: str, end_id: int = END_ID, id_col: str = "doc_id",
@@ -51,48 +56,39 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int = END_ID, id_col: str
 
     rows = docs.select(docs[id_col].alias("doc_id"), docs[source_col].alias("source"), docs[text_col].alias("text"))
     kinds = dict(rows.dtypes)
-    return rows.repartition(F.xxhash64("doc_id")).mapInPandas(
-        encode, f"doc_id {kinds['doc_id']}, source {kinds['source']}, ids binary, n_ids long"
-    )
+    return rows.mapInPandas(encode, f"doc_id {kinds['doc_id']}, source {kinds['source']}, ids binary, n_ids long")
 
 
-def opening_credits(counts: DataFrame) -> tuple[dict, dict]:
-    """Shares of the queues, and each partition's credits when it begins.
+def opening_credits(counts: DataFrame) -> DataFrame:
+    """`counts(part, source, tokens)` plus each source's share of all tokens and its credit when the partition begins.
 
-    `counts` has partition, source and tokens. Both results are bounded by
-    `MAX_QUEUES` numbers per partition.
+    The credit is the source's share of all tokens in earlier partitions, less its own tokens there.
     """
-    totals = counts.groupBy("source").agg(F.sum("tokens").alias("total"))
-    largest = [r["source"] for r in totals.orderBy(F.desc("total"), "source").limit(MAX_QUEUES - 1).collect()]
-    queue = F.when(F.col("source").isin([s for s in largest if s is not None]), F.col("source"))
-    rows = counts.select(
-        "partition", "tokens", queue.alias("queue"),
-        (F.col("source").isNull() & F.lit(None in largest)).alias("unnamed"),
-    ).groupBy("partition", "queue", "unnamed").agg(F.sum("tokens").alias("tokens")).collect()
-    table = pd.DataFrame([(r["partition"], (r["queue"], r["unnamed"]), r["tokens"]) for r in rows],
-                         columns=["partition", "queue", "tokens"])
-    if table.empty:
-        return {}, {}
-    served = table.pivot(index="partition", columns="queue", values="tokens").fillna(0.0).sort_index()
-    shares = served.sum() / served.to_numpy().sum()
-    before = served.cumsum() - served
-    credits = np.outer(before.sum(axis=1), shares) - before.to_numpy()
-    return dict(zip(served.columns, shares)), {p: dict(zip(served.columns, row)) for p, row in zip(served.index, credits)}
-
-
-def queue_of(source: str | None, shares: dict) -> tuple:
-    """Key of a source's own queue, or of the shared one; the null source has a key that no other has."""
-    own = (None, True) if source is None else (source, False)
-    return own if own in shares else (None, False)
+    earlier = (Window.unboundedPreceding, -1)
+    parts = counts.groupBy("part").agg(F.sum("tokens").alias("part_tokens")).select(
+        "part",
+        F.coalesce(F.sum("part_tokens").over(Window.orderBy("part").rowsBetween(*earlier)), F.lit(0)).alias("all_before"),
+        F.sum("part_tokens").over(Window.partitionBy()).alias("all_tokens"),
+    )
+    own = Window.partitionBy("source")
+    own_before = F.coalesce(F.sum("tokens").over(own.orderBy("part").rowsBetween(*earlier)), F.lit(0))
+    return (
+        counts.withColumn("own_before", own_before).withColumn("own_tokens", F.sum("tokens").over(own))
+        .join(parts, "part")
+        .withColumn("share", F.col("own_tokens") / F.col("all_tokens"))
+        .select("part", "source", "tokens", "share", (F.col("share") * F.col("all_before") - F.col("own_before")).alias("credit"))
+    )
 
 
 class Packer:
     """Fills windows from source queues by deficit round robin."""
 
-    def __init__(self, shares: dict, credits: dict, window: int):
-        self.queues = {q: deque() for q in shares}
-        self.shares, self.credits = shares, dict(credits)
-        self.window, self.held, self.sequence = window, 0, 0
+    def __init__(self, part: int, window: int):
+        self.queues, self.shares, self.credits = {}, {}, {}
+        self.window, self.least, self.held, self.sequence = window, max(1, window // PIECES), 0, part << 33
+
+    def open(self, queue, share: float, credit: float) -> None:
+        self.queues[queue], self.shares[queue], self.credits[queue] = deque(), share, credit
 
     def add(self, queue, doc, ids: np.ndarray) -> None:
         self.queues[queue].append([doc, ids, 0])
@@ -109,7 +105,8 @@ class Packer:
             for queue in order:
                 room = self.window - offset
                 if up_to_credit:
-                    room = min(room, int(np.ceil(self.credits[queue])))
+                    credit = self.credits[queue]
+                    room = min(room, max(self.least, int(np.ceil(credit)))) if credit > 0 else 0
                 waiting = self.queues[queue]
                 while room > 0 and waiting:
                     doc, ids, start = waiting[0]
@@ -135,18 +132,26 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW, en
     the folder that TOKENIZER_DIR names. `columns`: id_col, text_col, source_col.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    tokens = materialized(tokenized(docs, path, end_id, **columns))
-    counts = tokens.groupBy(F.spark_partition_id().alias("partition"), "source").agg(F.sum("n_ids").alias("tokens"))
-    shares, credits = opening_credits(materialized(counts))
-    shared = docs.sparkSession.sparkContext.broadcast((shares, credits))
+    place = F.xxhash64(F.monotonically_increasing_id())
+    tokens = materialized(tokenized(docs, path, end_id, **columns).withColumn("place", place))
+    total = tokens.agg(F.sum("n_ids")).first()[0] or 0
+    parts = min(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // PARTITION_TOKENS)) or 1
+    spread = tokens.withColumn("part", F.pmod("place", F.lit(parts)).cast("int"))
+    credits = opening_credits(materialized(spread.groupBy("part", "source").agg(F.sum("n_ids").alias("tokens"))))
+    kinds = dict(tokens.dtypes)
+    # A partition's credits have no place, so they come before its documents.
+    rows = spread.withColumns({"share": F.lit(0.0), "credit": F.lit(0.0)}).unionByName(
+        credits.drop("tokens").withColumns({
+            "doc_id": F.lit(None).cast(kinds["doc_id"]), "ids": F.lit(None).cast("binary"),
+            "n_ids": F.lit(0).cast("long"), "place": F.lit(None).cast("long"),
+        })
+    )
     buffered = max(BUFFERED, 4 * window)
 
-    def fill(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shares, credits = shared.value
-        partition = TaskContext.get().partitionId()
-        packer = Packer(shares, credits.get(partition, dict.fromkeys(shares, 0.0)), window)
+    def fill(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        packer = None
 
-        def frame(least: int) -> Iterator[pd.DataFrame]:
+        def windows(least: int) -> Iterator[pd.DataFrame]:
             while packer.held > least:
                 pieces = []
                 while packer.held > least and len(pieces) < 20_000:
@@ -156,19 +161,24 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW, en
                     "source": pd.Series([p[0][1] for p in pieces], dtype=object),
                     "start": [p[1] for p in pieces], "length": [len(p[2]) for p in pieces],
                     "ids": [p[2].astype("<u4").tobytes() for p in pieces], "doc_tokens": [p[3] for p in pieces],
-                    "sequence_id": [(partition << 33) + p[4] for p in pieces], "offset": [p[5] for p in pieces],
+                    "sequence_id": [p[4] for p in pieces], "offset": [p[5] for p in pieces],
                 })
 
-        for part in parts:
-            for doc_id, source, ids, n in zip(part["doc_id"], part["source"], part["ids"], part["n_ids"]):
+        for frame in frames:
+            packer = packer or Packer(int(frame["part"].iloc[0]), window)
+            columns = (frame[c] for c in ("doc_id", "source", "ids", "n_ids", "share", "credit"))
+            for doc_id, source, ids, n, share, credit in zip(*columns):
                 source = None if pd.isna(source) else source
-                packer.add(queue_of(source, shares), (None if pd.isna(doc_id) else doc_id, source),
-                           np.frombuffer(ids, "<u2" if len(ids) == 2 * n else "<u4"))
-            yield from frame(buffered)
-        yield from frame(0)
-
-    kinds = dict(tokens.dtypes)
-    return tokens.mapInPandas(
+                if ids is None:
+                    packer.open(source, share, credit)
+                else:
+                    packer.add(source, (None if pd.isna(doc_id) else doc_id, source),
+                               np.frombuffer(ids, "<u2" if len(ids) == 2 * n else "<u4"))
+            yield from windows(buffered)
+        if packer:
+            yield from windows(0)
+
+    return rows.repartitionById(parts, F.col("part")).sortWithinPartitions(F.col("place").asc_nulls_first()).mapInPandas(
         fill,
         f"doc_id {kinds['doc_id']}, source {kinds['source']}, start long, length long, ids binary, "
         "doc_tokens long, sequence_id long, offset long",
