@@ -26,6 +26,8 @@ ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["
 ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEXADECIMAL = r"(?<![0-9a-f])[0-9a-f]{32,}+"
 LEAST_VALUE = 8
+# Elements whose sums are built together.
+BLOCK = 128
 
 WINDOW = 20
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}+"
@@ -86,20 +88,26 @@ def is_random(text: Column) -> Column:
     return F.when(allowed, False).otherwise(window_entropy(text) >= least)
 
 
+def running_sums(values: Column) -> Column:
+    """Array of the sums of the first 1, 2, ... elements, built in blocks so that long arrays aren't copied for every element."""
+    summed = lambda parts, of: F.aggregate(
+        parts, F.array(F.lit(0)), lambda sums, x: F.concat(sums, F.array(F.element_at(sums, -1) + of(x)))
+    )
+    starts = F.sequence(F.lit(1), F.size(values), F.lit(BLOCK))
+    blocks = F.transform(starts, lambda i: summed(F.slice(values, i, BLOCK), lambda x: x))
+    placed = lambda blocks: let(summed(blocks, lambda block: F.element_at(block, -1)), lambda before: F.flatten(
+        F.transform(blocks, lambda block, i: F.transform(F.slice(block, 2, BLOCK), lambda x: x + F.get(before, i)))))
+    return F.when(F.size(values) > 0, let(blocks, placed)).otherwise(F.array().cast("array<int>"))
+
+
 def _spans(text: Column, pattern: str, kind: int, value_group: int = 0) -> Column:
     """Array of (start, kind, end, value) for every match, by the lengths of what lies between matches."""
 
     def placed(between: Column, found: Column, values: Column) -> Column:
-        def step(state: Column, i: Column) -> Column:
-            start = state["at"] + F.length(F.get(between, i))
-            end = start + F.length(F.get(found, i))
-            span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), F.get(values, i).alias("value"))
-            return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
-
-        none = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
-        return F.aggregate(
-            F.sequence(F.lit(0), F.size(found) - 1), F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"]
-        )
+        lengths = F.transform(found, lambda match, i: F.length(F.get(between, i)) + F.length(match))
+        return let(running_sums(lengths), lambda ends: F.transform(found, lambda match, i: F.struct(
+            (F.get(ends, i) - F.length(match)).alias("start"), F.lit(kind).alias("kind"), F.get(ends, i).alias("end"),
+            F.get(values, i).alias("value"))))
 
     every = lambda group: F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     none = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
@@ -107,6 +115,17 @@ def _spans(text: Column, pattern: str, kind: int, value_group: int = 0) -> Colum
         every(value_group), lambda values: placed(between, found, values))))).otherwise(none)
 
 
+def overlaps(span: Column, others: Column) -> Column:
+    """Whether a span shares a character with one of `others`, which are in order and disjoint.
+
+    Only the last one that starts before the span's end can; halving steps find it.
+    """
+    halvings = F.transform(F.sequence(F.ceil(F.log2(F.size(others) + 1)).cast("int"), F.lit(0)), lambda b: F.pow(F.lit(2), b).cast("int"))
+    starts_before = lambda i: F.coalesce(F.get(others, i)["start"] < span["end"], F.lit(False))
+    last = F.aggregate(halvings, F.lit(0), lambda n, step: F.when(starts_before(n + step - 1), n + step).otherwise(n))
+    return F.when(F.size(others) > 0, F.coalesce(F.get(others, last - 1)["end"] > span["start"], F.lit(False))).otherwise(False)
+
+
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of `docs`: doc_id, known and added, arrays of (start, kind, end, value).
 
@@ -115,15 +134,15 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     text = F.coalesce(docs[text_col], F.lit(""))
     scanned = docs.select(
         docs[id_col].alias("doc_id"),
-        F.array_sort(F.concat(
-            F.filter(_spans(text, ASSIGNMENT, 0, 1), lambda s: F.length(s["value"]) >= LEAST_VALUE),
-            _spans(text, ACCESS_KEY, 1), _spans(text, HEXADECIMAL, 2),
-        )).alias("known"),
+        F.filter(_spans(text, ASSIGNMENT, 0, 1), lambda s: F.length(s["value"]) >= LEAST_VALUE).alias("assignments"),
+        _spans(text, ACCESS_KEY, 1).alias("access_keys"), _spans(text, HEXADECIMAL, 2).alias("hexadecimals"),
         _spans(text, CANDIDATE, 3).alias("candidates"),
     )
-    apart = lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
+    known = ("assignments", "access_keys", "hexadecimals")
+    taken = lambda s: overlaps(s, F.col(known[0])) | overlaps(s, F.col(known[1])) | overlaps(s, F.col(known[2]))
     return scanned.select(
-        "doc_id", "known", F.filter("candidates", lambda s: F.when(apart(s), is_random(s["value"])).otherwise(False)).alias("added")
+        "doc_id", F.array_sort(F.concat(*known)).alias("known"),
+        F.filter("candidates", lambda s: F.when(taken(s), False).otherwise(is_random(s["value"]))).alias("added"),
     )
 
 
