@@ -82,20 +82,3 @@ def initial_call_state(live: DataFrame) -> DataFrame:
             F.lit(None).cast("long").alias("request_id"),
         ).alias("_call"),
     )
-
-
-def merge_calls_into_state(state: DataFrame, writes: DataFrame) -> DataFrame:
-    """A call-ordered state with new call writes applied (same columns as `state`).
-
-    The new writes are reduced to the latest call per key, then joined to the
-    state on `_id`; a state table bucketed by `_id` is read in place.
-    """
-    cols = [c for c in state.columns if c != "_id"]
-    fresh = call_order_resolve(writes.select("_id", *cols), F.col("_call"))
-    s = state.select("_id", F.struct(*[F.col(c) for c in cols]).alias("_s"))
-    n = fresh.select("_id", F.struct(*[F.col(c) for c in cols]).alias("_n"))
-    joined = s.join(n, "_id", "full_outer")
-    pick = F.when(F.col("_n").isNull(), F.col("_s")).when(F.col("_s").isNull(), F.col("_n")).when(
-        F.col("_n._call") > F.col("_s._call"), F.col("_n")
-    ).otherwise(F.col("_s"))
-    return joined.select("_id", pick.alias("_w")).select("_id", *[F.col(f"_w.{c}").alias(c) for c in cols])

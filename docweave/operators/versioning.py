@@ -119,11 +119,13 @@ def version_order(version: Column, deleted: Column, origin: Column, arrived: Col
     )
 
 
+# `version_order` over the columns of a table of writes, in SQL.
+OWN_ORDER = "struct(-_version, if(_deleted, 0, 1), _origin, _arrived_at, _change_id)"
+
+
 def own_order() -> Column:
     """`version_order` over the columns of a table of writes."""
-    return version_order(
-        F.col("_version"), F.col("_deleted"), F.col("_origin"), F.col("_arrived_at"), F.col("_change_id")
-    )
+    return F.expr(OWN_ORDER)
 
 
 def resolve(writes: DataFrame) -> DataFrame:
@@ -146,16 +148,6 @@ def call_order_resolve(writes: DataFrame, order: Column) -> DataFrame:
     return writes.groupBy("_id").agg(best.alias("_w")).select("_id", *[F.col(f"_w.{c}").alias(c) for c in cols])
 
 
-def newer_writes(state: DataFrame, writes: DataFrame, order: Column, highest: bool = False) -> DataFrame:
-    """The rows of `writes`, one per key, that win over what `state` holds (columns of `state`).
-
-    The lowest `order` wins, or the highest. Bodies of the state are not read.
-    """
-    held = state.select("_id", order.alias("_held"))
-    wins = order > F.col("_held") if highest else order < F.col("_held")
-    return writes.join(held, "_id", "left").filter(F.col("_held").isNull() | wins).select(*state.columns)
-
-
 def merge_into_state(state: DataFrame, writes: DataFrame) -> DataFrame:
     """A resolved state with new writes applied (same columns as `state`).
 

@@ -2,14 +2,14 @@
 
 `apply_changes` keeps a collection current from a stream of versioned
 upserts and deletes. Each micro-batch validates its rows (invalid ones go to
-quarantine with their reasons), turns valid ones into writes and resolves
-them against the previous state by external versioning. Tombstones stay in
-the state, so a late upsert older than a delete stays refused, and no
+quarantine with their reasons), turns valid ones into writes and appends the
+winning one of each key; readers resolve them by external versioning. Tombstones
+stay in the table, so a late upsert older than a delete stays refused, and no
 watermark is needed: the resolution does not depend on arrival order, so
 the result is the same for any split into batches and across restarts.
 
 `apply_requests` does the same for index and delete calls, which apply in
-call order: the state remembers, per key, the call that last decided it.
+call order: of the calls for a key the last one decides.
 
 `quarantine` is a stateless-plus-dedup stream: invalid rows, each change id
 once, appended exactly once to a table.
@@ -21,18 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docweave.operators.requests import call_writes, index_misses, initial_call_state, merge_calls_into_state
-from docweave.operators.versioning import (
-    as_writes,
-    call_order_resolve,
-    change_reasons,
-    live_as_writes,
-    merge_into_state,
-    newer_writes,
-    own_order,
-    resolve,
-    valid_changes,
-)
+from docweave.operators.requests import call_writes, index_misses, initial_call_state
+from docweave.operators.versioning import OWN_ORDER, as_writes, change_reasons, live_as_writes, valid_changes
 from docweave.streaming.state import StateSink
 
 
@@ -62,18 +52,14 @@ def apply_changes(
 ) -> tuple[StreamingQuery, StateSink]:
     """Starts the stream; the collection `name` is republished as batches apply."""
 
-    def writes(batch: DataFrame) -> DataFrame:
-        return as_writes(valid_changes(batch, dedupe=False))
-
     sink = StateSink(
         spark,
         work_dir,
         name,
         initial=lambda: live_as_writes(initial_docs),
-        merge=lambda state, batch: merge_into_state(state, writes(batch)),
-        changed=lambda state, batch: newer_writes(state, resolve(writes(batch)), own_order()),
+        writes=lambda batch: as_writes(valid_changes(batch, dedupe=False)),
+        winner=f"min_by({{}}, {OWN_ORDER})",
         side_outputs=lambda batch: {"quarantine": quarantined(batch)},
-        once={"quarantine": "change_id"},
         refresh_interval_s=refresh_interval_s,
     )
     query = _start(changes, sink, f"{work_dir}/checkpoint", refresh_interval_s, available_now)
@@ -92,17 +78,13 @@ def apply_requests(
 ) -> tuple[StreamingQuery, StateSink]:
     """Starts the stream of index and delete calls against `source`."""
 
-    def changed(state: DataFrame, batch: DataFrame) -> DataFrame:
-        latest = call_order_resolve(call_writes(batch, source, run_ms), F.col("_call"))
-        return newer_writes(state, latest, F.col("_call"), highest=True)
-
     sink = StateSink(
         spark,
         work_dir,
         name,
         initial=lambda: initial_call_state(initial_docs),
-        merge=lambda state, batch: merge_calls_into_state(state, call_writes(batch, source, run_ms)),
-        changed=changed,
+        writes=lambda batch: call_writes(batch, source, run_ms),
+        winner="max_by({}, _call)",
         side_outputs=lambda batch: {"misses": index_misses(batch, source)},
     )
     query = _start(requests, sink, f"{work_dir}/checkpoint", None, available_now)

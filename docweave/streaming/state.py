@@ -1,61 +1,41 @@
 """The state of a collection that a stream keeps current.
 
-Structured Streaming runs each micro-batch through `foreachBatch`. The state
-(live documents plus tombstones) lies in Parquet folders under a work folder
-that survives restarts. The first batch writes a full state; a later one writes
-only the rows that it changes, and reading puts these over the full state. Once
-the changed rows grow to a share of the full state, or lie in many folders, a
-batch writes a full state again.
-
-A batch that is retried after a failure recomputes the same rows from the same
-input into a new folder, so the sink is idempotent, and the stream's checkpoint
-guarantees that no batch is skipped or applied twice.
-
-After writing, the batch republishes the collection name as a view over the
-live rows of the state, either on every batch or once a refresh interval has
-passed. Folders this run created and no longer needs are removed; folders of
-earlier runs are left alone.
+Structured Streaming runs each micro-batch through `foreachBatch`. A batch
+appends its winning write of every key to a Parquet table, partitioned by batch;
+the first batch adds the documents that were live before. Neither reads nor
+rewrites what earlier batches wrote, so its cost follows from its own rows.
+
+Readers use the collection name, a view that resolves the table: of all writes
+to a key the winning one counts. A batch retried after a failure appends the
+same writes again, which never changes a winner.
+
+The view reads the batches up to the last refresh, which follows every batch or
+comes once an interval has passed. A long-lived table is renewed by writing
+`live_rows` as a generation and starting a new stream from it.
 """
 
 from __future__ import annotations
 
 import hashlib
-import re
 import time
-import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docweave.sinks.generations import publish, qualified_name
 
-# A full state is written again when the changes since the last one fill more
-# than this share of its bytes, or more folders than this.
-CHANGED_SHARE = 0.25
-MAX_CHANGE_FOLDERS = 30
-
-
-def _remove(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
+COLUMNS = ("_id", "_version", "_source")
 
 
 class StateSink:
     """A `foreachBatch` function that keeps the state of a collection.
 
-    `merge(state, batch_df)` returns the next full state; the first batch gets
-    `initial` as its state. `changed(state, batch_df)` returns only the rows
-    that the batch changes, with the same columns. `columns` are published.
-    `side_outputs(batch_df)` may return named DataFrames (quarantined rows,
-    misses), which `side_output` reads; with a key column in `once`, a
-    key that an earlier batch wrote is not written again.
-
-    A full state is a table bucketed and sorted by `_id` (with its files in the
-    work folder), so changed rows join it without shuffling it. Every attempt
-    writes a folder of its own, named by kind (b: full state, d: changed rows),
-    batch, run and attempt; any completed folder of a batch holds the same rows.
+    `writes(batch_df)` returns a batch's writes and `initial()` the documents
+    live before, with the same columns. `winner` is the SQL aggregate that picks
+    a key's winning row; `{}` stands for the row. `side_outputs(batch_df)` may
+    return named DataFrames (quarantined rows, misses), which `side_output` reads.
     """
 
     def __init__(
@@ -64,174 +44,58 @@ class StateSink:
         work_dir: str,
         name: str,
         initial: Callable[[], DataFrame],
-        merge: Callable[[DataFrame, DataFrame], DataFrame],
-        changed: Callable[[DataFrame, DataFrame], DataFrame],
-        columns: tuple[str, ...] = ("_id", "_version", "_source"),
+        writes: Callable[[DataFrame], DataFrame],
+        winner: str,
         side_outputs: Callable[[DataFrame], dict[str, DataFrame]] | None = None,
-        once: dict[str, str] | None = None,
         refresh_interval_s: float | None = None,
-        buckets: int | None = None,
     ) -> None:
         self.spark = spark
         self.work_dir = work_dir.rstrip("/")
         self.name = name
         self.initial = initial
-        self.merge = merge
-        self.changed = changed
-        self.columns = columns
-        self.side_outputs = side_outputs
-        self.once = once or {}
+        self.writes = writes
+        self.winner = winner
+        self.side_outputs = side_outputs or (lambda batch: {})
         self.refresh_interval_s = refresh_interval_s
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self._run = uuid.uuid4().hex[:12]
-        self._stream = hashlib.sha1(self.work_dir.encode()).hexdigest()[:10]
-        self._attempts: dict[int, int] = {}
         self._last_publish = 0.0
-        self._made: list[str] = []
-        self.published: list[str] = []
-
-    # Folders and tables ----------------------------------------------------
-
-    def _path(self, folder: str):
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.work_dir}/{folder}")
-        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _completed(self, kind: str, before: int | None = None) -> dict[tuple[str, int], str]:
-        """Completed folders of batches before `before`, by kind and batch; one where a batch has several."""
-        root, fs = self._path(kind)
-        if not fs.exists(root):
-            return {}
-        names = sorted(
-            st.getPath().getName()
-            for st in fs.listStatus(root)
-            if st.isDirectory() and fs.exists(st.getPath().suffix("/_SUCCESS"))
-        )
-        return {(n[0], int(n[1:13])): n for n in names if before is None or int(n[1:13]) < before}
-
-    def _parts(self, before: int | None = None) -> list[str]:
-        """Folders that make up the state before a batch: the newest full state, then the changes since."""
-        done = self._completed("state", before)
-        full = max((batch for kind, batch in done if kind == "b"), default=None)
-        if full is None:
-            return []
-        return [done["b", full], *(done[k] for k in sorted(done) if k[0] == "d" and k[1] > full)]
-
-    def _bytes(self, folder: str) -> int:
-        path, fs = self._path(f"state/{folder}")
-        return fs.getContentSummary(path).getLength()
-
-    def _table(self, folder: str) -> str:
-        return f"{self.name}__stream_{self._stream}_{folder}"
-
-    def _registered(self, folder: str) -> str:
-        """The table over a full state, created if the session does not know it yet."""
-        table = self._table(folder)
-        if not self.spark.catalog.tableExists(table):
-            path = f"{self.work_dir}/state/{folder}"
-            schema = self.spark.read.parquet(path).schema
-            ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-            # The folder name tells how many buckets its files were written in; without it they are read as plain files.
-            written = re.search(r"_n(\d+)$", folder)
-            clustered = f"CLUSTERED BY (_id) SORTED BY (_id) INTO {written[1]} BUCKETS " if written else ""
-            self.spark.sql(
-                f"CREATE TABLE {qualified_name(self.spark, table)} ({ddl}) USING parquet {clustered}LOCATION '{path}'"
-            )
-        return table
-
-    def _query(self, parts: list[str]) -> str:
-        """SQL for the rows of a state; `{}` stands for the table of its full state.
-
-        Of a key's changed rows the latest batch's counts, and it replaces the row of the full state.
-        """
-        if len(parts) == 1:
-            return "SELECT * FROM {}"
-        columns = self.spark.table(self._registered(parts[0])).columns
-        names = ", ".join(f"`{c}`" for c in columns)
-        changes = " UNION ALL ".join(
-            f"SELECT {names}, {int(p[1:13])} AS _batch FROM parquet.`{self.work_dir}/state/{p}`" for p in parts[1:]
-        )
-        latest = f"(SELECT _id, max_by(struct({names}), _batch) AS _row FROM ({changes}) GROUP BY _id)"
-        return (
-            f"SELECT {names} FROM {{}} LEFT ANTI JOIN {latest} USING (_id) "
-            f"UNION ALL SELECT {', '.join(f'_row.`{c}`' for c in columns)} FROM {latest}"
-        )
-
-    def _state(self, parts: list[str]) -> DataFrame:
-        if not parts:
-            return self.initial()
-        return self.spark.sql(self._query(parts).format(qualified_name(self.spark, self._registered(parts[0]))))
-
-    def _is_full(self, parts: list[str]) -> bool:
-        """Whether the next batch writes a full state."""
-        if not parts or len(parts) > MAX_CHANGE_FOLDERS:
-            return True
-        return sum(map(self._bytes, parts[1:])) > CHANGED_SHARE * self._bytes(parts[0])
-
-    # The batch function ---------------------------------------------------
-
-    def side_output(self, kind: str, before: int | None = None) -> DataFrame | None:
-        """All rows of a side output, of batches before `before`; None if there are none yet."""
-        folders = self._completed(kind, before).values()
-        return self.spark.read.parquet(*(f"{self.work_dir}/{kind}/{f}" for f in folders)) if folders else None
-
-    def _write_side_outputs(self, batch_df: DataFrame, batch_id: int, tag: str) -> None:
-        for kind, out in self.side_outputs(batch_df).items():
-            if ("b", batch_id) in self._completed(kind):
-                continue
-            earlier = self.side_output(kind, batch_id) if kind in self.once else None
-            if earlier is not None:
-                out = out.join(earlier.select(self.once[kind]), self.once[kind], "left_anti")
-            out.write.mode("errorifexists").parquet(f"{self.work_dir}/{kind}/b{tag}")
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        attempt = self._attempts.get(batch_id, 0)
-        self._attempts[batch_id] = attempt + 1
-        tag = f"{batch_id:012d}_{self._run}_{attempt}"
-        if self.side_outputs is not None:
-            self._write_side_outputs(batch_df, batch_id, tag)
-        before = self._parts(batch_id)
-        if self._is_full(before):
-            folder = f"b{tag}_n{self.buckets}"
-            (
-                self.merge(self._state(before), batch_df)
-                .write.mode("errorifexists")
-                .format("parquet")
-                .bucketBy(self.buckets, "_id")
-                .sortBy("_id")
-                .option("path", f"{self.work_dir}/state/{folder}")
-                .saveAsTable(self._table(folder))
-            )
-        else:
-            folder = f"d{tag}"
-            self.changed(self._state(before), batch_df).write.mode("errorifexists").parquet(
-                f"{self.work_dir}/state/{folder}"
-            )
-        self._made.append(folder)
-        now = time.monotonic()
-        if self.refresh_interval_s is None or now - self._last_publish >= self.refresh_interval_s:
+        for kind, rows in self.side_outputs(batch_df).items():
+            self._append(rows, kind, batch_id)
+        writes = self.writes(batch_df)
+        if batch_id == 0:
+            writes = self.initial().unionByName(writes)
+        row = f"struct({', '.join(writes.columns)})"
+        self._append(writes.groupBy("_id").agg(F.expr(self.winner.format(row)).alias("row")).select("row.*"), "writes", batch_id)
+        if self.refresh_interval_s is None or time.monotonic() - self._last_publish >= self.refresh_interval_s:
             self.publish()
-        # What a retry of this batch, the next batch and the readers of the view need stays.
-        needed = {*before, *self._parts(), *self.published}
-        for old in [f for f in self._made if f not in needed]:
-            if old[0] == "b":
-                self.spark.sql(f"DROP TABLE IF EXISTS {qualified_name(self.spark, self._table(old))}")
-            _remove(self.spark, f"{self.work_dir}/state/{old}")
-        self._made = [f for f in self._made if f in needed]
 
-    def publish(self) -> None:
-        """Points the collection view at the live rows of the latest state.
+    def _append(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+        rows.write.mode("append").parquet(f"{self.work_dir}/{kind}/batch_no={batch_id}")
 
-        After a restart with nothing new to apply, the newest state a
-        previous run completed is published again.
-        """
-        parts = self._parts()
-        if not parts:
-            return
-        names = ", ".join(f"`{c}`" for c in self.columns)
-        publish(
-            self.spark, self.name, self._registered(parts[0]), None,
-            rows=f"SELECT {names} FROM ({self._query(parts)}) WHERE NOT `_deleted`",
-            keep=[self._table(f) for f in self._made if f[0] == "b"],
+    def side_output(self, kind: str) -> DataFrame:
+        """All rows of a side output, each once however often it was delivered."""
+        return self.spark.read.parquet(f"{self.work_dir}/{kind}").drop("batch_no").distinct()
+
+    def live_rows(self, up_to: int) -> str:
+        """SQL for the live documents after batch `up_to`."""
+        columns = ", ".join(COLUMNS)
+        return (
+            f"SELECT {', '.join(f'row.{c}' for c in COLUMNS)} FROM ("
+            f"SELECT {self.winner.format(f'struct({columns}, _deleted)')} AS row "
+            f"FROM parquet.`{self.work_dir}/writes` WHERE batch_no <= {up_to} GROUP BY _id) WHERE NOT row._deleted"
         )
-        self.published = parts
+
+    def publish(self) -> None:
+        """Points the collection view at the live documents after the newest batch, of whatever run."""
+        folder = f"{self.work_dir}/writes"
+        try:
+            newest = self.spark.read.parquet(folder).agg(F.max("batch_no")).first()[0]
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return
+        table = f"{self.name}__stream_{hashlib.sha1(self.work_dir.encode()).hexdigest()[:10]}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified_name(self.spark, table)} USING parquet LOCATION '{folder}'")
+        publish(self.spark, self.name, table, None, rows=self.live_rows(newest))
         self._last_publish = time.monotonic()

@@ -7,8 +7,8 @@ import shutil
 from pyspark.sql import functions as F
 
 from docweave.plans import change_jobs, request_jobs, stream_jobs
-from docweave.sources.tables import read_table
-from docweave.streaming import state
+from docweave.sources.tables import read_stream, read_table
+from docweave.streaming.changes import apply_changes
 
 
 def _split_copy(spark, src_base, dst_base, table, parts, order):
@@ -149,7 +149,7 @@ def test_quarantine_reasons_match_rules(spark, data_root, scratch):
     assert len(got) == len(want)
 
 
-def test_small_batches_write_only_what_they_change(spark, data_root, scratch, monkeypatch):
+def test_small_batches_write_only_what_they_change(spark, data_root, scratch):
     src = f"{data_root}/sf0.001"
     _split_copy(spark, src, scratch, "record_changes", 1, ["change_id"])
     folder = f"{scratch}/record_changes.parquet"
@@ -157,29 +157,38 @@ def test_small_batches_write_only_what_they_change(spark, data_root, scratch, mo
     few = read_table(spark, src, "record_changes").filter("change_id % 50 = 0").withColumn(
         "version_ms", F.col("version_ms") + 10**9
     )
-    n_few = few.count()
+    keys = change_jobs.valid_changes(few).select("_id").distinct().count()
     work = f"{scratch}/w"
     stream_jobs.stream_apply_changes(spark, scratch, work_dir=work)
-    monkeypatch.setattr(state, "MAX_CHANGE_FOLDERS", 2)
-    monkeypatch.setattr(state, "CHANGED_SHARE", 1e9)
     for _ in range(3):
         few.coalesce(1).write.mode("append").parquet(folder)
         got = stream_jobs.stream_apply_changes(spark, scratch, work_dir=work)
     want = change_jobs.resolved_state(spark, scratch).filter("NOT _deleted").select("_id", "_version", "_source")
     assert _docs(got) == _docs(want)
-    written = sorted(os.listdir(f"{work}/state"))
-    assert [name[0] for name in written] == ["b", "b", "d", "d"]
-    sizes = [spark.read.parquet(f"{work}/state/{name}").count() for name in written if name[0] == "d"]
-    assert 0 < sizes[0] <= n_few and sizes[1] == 0
+    sizes = {r.batch_no: r["count"] for r in spark.read.parquet(f"{work}/writes").groupBy("batch_no").count().collect()}
+    assert sizes[0] > keys > 0 and [sizes[i] for i in (1, 2, 3)] == [keys] * 3
+
+
+def test_a_retried_batch_changes_nothing(spark, data_root, scratch):
+    src = f"{data_root}/odd"
+    _split_copy(spark, src, scratch, "record_changes", 2, ["change_id"])
+    docs = stream_jobs.snapshot_docs(spark, src)
+    query, sink = apply_changes(spark, read_stream(spark, scratch, "record_changes", 1), docs, "retried", f"{scratch}/w")
+    query.awaitTermination()
+    want, aside = _docs(spark.table("retried")), sink.side_output("quarantine").count()
+    for batch in (1, 0):
+        sink(read_table(spark, src, "record_changes").filter("change_id % 3 = 0"), batch)
+    assert _docs(spark.table("retried")) == want and sink.side_output("quarantine").count() == aside
 
 
 def test_quarantined_once_over_redeliveries_in_other_batches(spark, data_root, scratch):
     src = f"{data_root}/odd"
     _split_copy(spark, src, scratch, "record_changes", 2, ["change_id"])
-    work, folder = f"{scratch}/w", f"{scratch}/record_changes.parquet"
-    stream_jobs.stream_apply_changes(spark, scratch, work_dir=work)
-    read_table(spark, src, "record_changes").write.mode("append").parquet(folder)
-    stream_jobs.stream_apply_changes(spark, scratch, work_dir=work)
-    ids = [r.change_id for r in spark.read.parquet(*(f"{work}/quarantine/{f}" for f in os.listdir(f"{work}/quarantine"))).collect()]
-    assert len(os.listdir(f"{work}/quarantine")) == 2
+    folder, docs = f"{scratch}/record_changes.parquet", stream_jobs.snapshot_docs(spark, src)
+    for _ in range(2):
+        query, sink = apply_changes(spark, read_stream(spark, scratch, "record_changes"), docs, "redelivered", f"{scratch}/w")
+        query.awaitTermination()
+        read_table(spark, src, "record_changes").write.mode("append").parquet(folder)
+    ids = [r.change_id for r in sink.side_output("quarantine").collect()]
+    assert len(os.listdir(f"{scratch}/w/quarantine")) == 2
     assert len(ids) == len(set(ids)) > 0
