@@ -7,9 +7,12 @@ after the generation's row count has been checked, then drops what it
 replaced. Three prior states of the name are handled:
 
 1. unused: the view is created;
-2. a plain table: a session view over the new generation shadows the name
-   while the table is renamed away, the catalog view is created, and the old
-   table is dropped;
+2. a plain table: where it is laid out like the generation, the two exchange
+   their files in one statement each, the name first, and the generation's name,
+   which then holds the old rows, is dropped. Otherwise a session view over the
+   new generation shadows the name while the table is renamed away, the catalog
+   view is created, and the old table is dropped; other sessions can miss the
+   name for that moment;
 3. a view over an earlier generation: the view is replaced in one statement
    and the earlier generation is dropped.
 
@@ -22,6 +25,7 @@ writing finished, so all generations of a collection can be listed.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 from collections.abc import Collection
 
@@ -119,13 +123,39 @@ def _create_view(spark: SparkSession, name: str, generation: str, replace: bool,
     )
 
 
+WHOLE = "SELECT * FROM {}"
+
+
+def _layout(spark: SparkSession, table: str) -> tuple[str, tuple]:
+    """Where a table's files lie, and what must be equal for another table to read them."""
+    facts = json.loads(spark.sql(f"DESCRIBE EXTENDED {qualified_name(spark, table)} AS JSON").first()[0])
+    columns = tuple((f.name, f.dataType.simpleString()) for f in spark.table(qualified_name(spark, table)).schema)
+    parts = [facts.get(k) for k in ("type", "provider", "partition_columns", "bucket_columns", "num_buckets")]
+    return facts["location"], (columns, json.dumps(parts))
+
+
+def _exchange_files(spark: SparkSession, name: str, generation: str) -> bool:
+    """Gives the table `name` the generation's files and the generation those of `name`; False if they are laid out differently."""
+    (old, held), (new, wanted) = _layout(spark, name), _layout(spark, generation)
+    if held != wanted:
+        return False
+    move = lambda table, place: spark.sql(f"ALTER TABLE {qualified_name(spark, table)} SET LOCATION '{place}'")
+    move(name, new)
+    try:
+        move(generation, old)
+    except Exception:
+        move(name, old)
+        raise
+    return True
+
+
 def publish(
     spark: SparkSession,
     name: str,
     generation: str,
     expected_rows: int | None,
     drop_replaced: bool = True,
-    rows: str = "SELECT * FROM {}",
+    rows: str = WHOLE,
     keep: Collection[str] = (),
 ) -> DataFrame:
     """Points `name` at `generation` and returns what `name` reads afterwards.
@@ -147,6 +177,8 @@ def publish(
     elif kind == "view":
         replaced = published_generation(spark, name)
         _create_view(spark, name, generation, replace=True, rows=rows)
+    elif rows == WHOLE and drop_replaced and generation not in keep and _exchange_files(spark, name, generation):
+        spark.sql(f"DROP TABLE {qualified_name(spark, generation)}")
     else:
         aside = f"{name}__replaced_{int(time.time() * 1000)}"
         spark.sql(rows.format(qualified_name(spark, generation))).createOrReplaceTempView(name)

@@ -1,5 +1,8 @@
 """Publishing a generation over the three prior states of the name, and failure."""
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from docweave.sinks.generations import GenerationExists, PublishError, publish, write_generation
@@ -27,6 +30,38 @@ def test_publish_unused_view_and_table(spark):
     assert not any(t.startswith("test_b__replaced") for t in tables)
 
 
+def test_other_sessions_read_a_plain_table_throughout(spark):
+    rows = lambda word, n: spark.createDataFrame([(word, str(i)) for i in range(n)], "name string, age string")
+    rows("first", 5).write.saveAsTable("test_p")
+    stop, seen = threading.Event(), []
+
+    def read():
+        while not stop.is_set():
+            # A new session has read nothing of the table yet.
+            seen.append(spark.newSession().catalog.tableExists("test_p"))
+
+    with ThreadPoolExecutor(1) as pool:
+        reader = pool.submit(read)
+        try:
+            for i in (1, 2, 3):
+                _gen(spark, f"test_p{i}", [(f"new{i}", str(k)) for k in range(i)])
+                got = publish(spark, "test_p", f"test_p{i}", i)
+                assert [r.name for r in got.collect()] == [f"new{i}"] * i
+                assert spark.newSession().table("test_p").count() == i
+        finally:
+            stop.set()
+        reader.result()
+    assert len(seen) > 3 and all(seen)
+    assert {t.name for t in spark.catalog.listTables() if t.name.startswith("test_p")} == {"test_p"}
+
+
+def test_a_plain_table_with_other_columns_is_replaced(spark):
+    spark.range(3).write.saveAsTable("test_q")
+    n = _gen(spark, "test_q1", [("new", "2")])
+    assert [r.name for r in publish(spark, "test_q", "test_q1", n).collect()] == ["new"]
+    assert {t.name for t in spark.catalog.listTables() if t.name.startswith("test_q")} == {"test_q", "test_q1"}
+
+
 def test_failed_publish_keeps_old_rows(spark):
     n1 = _gen(spark, "test_c1", [("123", "0")])
     publish(spark, "test_c", "test_c1", n1)
