@@ -166,6 +166,21 @@ def test_ranking_separates_held_out_marks(spark, rows):
     assert {r.score for r in untaught} == {0.5}
 
 
+def test_ranking_learns_from_every_marked_pair(spark):
+    rng = random.Random(8)
+    good = np.array([i % 3 > 0 for i in range(300)])
+    shout = [0.3 if g else 0.5 for g in good]
+    texts = [" ".join(rng.choice(["W!", "7", "| X"]) if rng.random() < p else rng.choice("abcdef") for _ in range(rng.randint(5, 60))) for p in shout]
+    marks = spark.createDataFrame([(i, bool(g)) for i, g in enumerate(good)], "id long, good boolean")
+    weights, cut = ranking.learn(table(spark, [(i, t, "s") for i, t in enumerate(texts)]), marks)
+    x = np.array([ranking.features(t) for t in texts])
+    gaps = (x[good][:, None] - x[~good]).reshape(-1, x.shape[1])
+    slope = 1e-4 * weights - gaps.T @ (1 / (1 + np.exp(gaps @ weights))) / len(gaps)
+    assert np.abs(slope).max() < 2e-5
+    errors = lambda at: ((x @ weights > at) != good).sum()
+    assert errors(cut) == min(errors(s + 1e-9) for s in [-99, *(x @ weights)])
+
+
 def test_counts_of_quality_rules(spark):
     base = " ".join(f"v{i}" for i in range(40))
     texts = [None, "", "a b c", base, base + " " + base, base + "\nv1 v2\n\nv1 v2\n v9 #$ |", "a " * 30, " ".join("abcde" * 2) + " x y z a b c d e"]
