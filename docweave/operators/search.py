@@ -26,6 +26,9 @@ from docweave.operators.joins import BROADCAST_MAX_ROWS
 from docweave.operators.pinyin import Readings
 from docweave.spec import Analyzer, DocSpec, FieldSpec, FieldType
 
+# Most asked terms, in rows of about 100 bytes, that are sent to all documents.
+ASKED_MAX_ROWS = 1_000_000
+
 TOKENS, PINYIN, PINYIN_RAW, LOWER, EXACT = "tokens", "pinyin", "pinyin_raw", "lower", "exact"
 
 # Per text analysis: the searchable sub-fields, how a term on each is read, and the stored part it is compared with.
@@ -142,11 +145,15 @@ def matching(docs: DataFrame, path: SearchPath, terms: list[str]) -> DataFrame:
     return docs.filter(F.coalesce(F.arrays_overlap(path.values(), wanted), F.lit(False)))
 
 
-def value_index(docs: DataFrame, paths: dict[str, SearchPath], carry: tuple[str, ...] = ()) -> DataFrame:
-    """One row per document and distinct value of each path: `_path`, `_v`, `_id` and `carry`."""
+def value_index(docs: DataFrame, paths: dict[str, SearchPath], carry: tuple[str, ...] = (), whole: bool = False) -> DataFrame:
+    """One row per document and distinct value of each path: `_path`, `_v`, `_id` and `carry`.
+
+    With `whole` each row also has all values of the path, `_vals`.
+    """
     entries = F.array(*[F.struct(F.lit(p).alias("_path"), s.values().alias("_vals")) for p, s in paths.items()])
+    names = ["_id", *carry, F.col("_e._path").alias("_path"), *([F.col("_e._vals").alias("_vals")] if whole else [])]
     return docs.select("_id", *carry, F.explode(entries).alias("_e")).select(
-        "_id", *carry, F.col("_e._path").alias("_path"), F.explode(F.array_distinct("_e._vals")).alias("_v")
+        *names, F.explode(F.array_distinct("_e._vals")).alias("_v")
     )
 
 
@@ -164,15 +171,28 @@ def match_pairs(
     key: str = "query_id",
     carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Distinct (`key`, `_id`, `carry`...) of every query and document that match.
+    """One row (`key`, `_id`, `carry`...) for every query and document that match.
 
     Queries on paths other than `paths` match nothing. `carry` names document
-    columns to bring along, so the documents are read once.
+    columns to bring along, so the documents are read once. `_id` and `key`
+    name one document and one query.
+
+    There may be far more pairs than documents and queries, so pairs are never
+    gathered: the asked terms go to the documents, and a document that holds
+    several terms of a query counts at the first of them.
     """
     if not paths:
         return docs.select(F.lit(None).cast("long").alias(key), "_id", *carry).limit(0)
-    wanted = _wanted(analyzed, paths, key)
-    return wanted.join(value_index(docs, paths, carry), ["_path", "_v"]).select(key, "_id", *carry).distinct()
+    terms = F.array_distinct(F.flatten(F.collect_list("terms")))
+    asked = analyzed.filter(F.col("field").isin(list(paths))).groupBy(key, F.col("field").alias("_path")).agg(terms.alias("_terms"))
+    wanted = asked.select(key, "_path", "_terms", F.posexplode("_terms").alias("_n", "_v")).select(
+        key, "_path", "_v", F.slice("_terms", F.lit(1), F.col("_n")).alias("_before")
+    )
+    if wanted.count() > ASKED_MAX_ROWS:
+        return wanted.join(value_index(docs, paths, carry), ["_path", "_v"]).select(key, "_id", *carry).distinct()
+    index = value_index(docs, paths, carry, whole=True)
+    first = (F.size("_before") == 0) | ~F.arrays_overlap("_before", "_vals")
+    return index.join(F.broadcast(wanted), ["_path", "_v"]).filter(first).select(key, "_id", *carry)
 
 
 def match_counts(
