@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from docweave.functions import analysis
 from docweave.functions.nested import gathered
 from docweave.functions.scalars import COERCIONS
-from docweave.operators.joins import BROADCAST_MAX_ROWS
 from docweave.operators.pinyin import Readings
 from docweave.spec import Analyzer, DocSpec, FieldSpec, FieldType
 
@@ -164,6 +163,12 @@ def _wanted(analyzed: DataFrame, paths: dict[str, SearchPath], *keep: str, field
     )
 
 
+def _asked_only(index: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of a value index that some query asks for, unless too many values are asked for to send them around."""
+    values = wanted.select("_path", "_v").distinct()
+    return index.join(F.broadcast(values), ["_path", "_v"], "left_semi") if values.count() <= ASKED_MAX_ROWS else index
+
+
 def match_pairs(
     docs: DataFrame,
     analyzed: DataFrame,
@@ -204,14 +209,22 @@ def match_counts(
 ) -> DataFrame:
     """`n_docs` matching documents per `key` and document columns `by`; queries without a match have no row.
 
-    Documents are counted per value before they meet the queries. Only a query of
-    several tokens, which may all be in one document, needs the documents themselves.
+    Documents are counted per asked value before they meet the queries. Only a query of
+    several tokens, which may all be in one document, needs the documents themselves;
+    queries for the same tokens are counted once.
     """
+    if not paths:
+        return match_pairs(docs, analyzed, paths, key, by).groupBy(key, *by).agg(F.count(F.lit(1)).alias("n_docs"))
     n = F.size(F.array_distinct("terms"))
-    per_value = value_index(docs, paths, by).groupBy("_path", "_v", *by).agg(F.count(F.lit(1)).alias("n_docs"))
-    single = _wanted(analyzed.filter(n == 1), paths, key).join(per_value, ["_path", "_v"]).select(key, *by, "n_docs")
-    several = match_pairs(docs, analyzed.filter(n > 1), paths, key, by)
-    return single.unionByName(several.groupBy(key, *by).agg(F.count(F.lit(1)).alias("n_docs")))
+    wanted = _wanted(analyzed.filter(n == 1), paths, key)
+    per_value = _asked_only(value_index(docs, paths, by), wanted).groupBy("_path", "_v", *by).agg(F.count(F.lit(1)).alias("n_docs"))
+    single = wanted.join(per_value, ["_path", "_v"]).select(key, *by, "n_docs")
+    searches = analyzed.filter(n > 1).select(key, "field", F.array_sort(F.array_distinct("terms")).alias("terms"))
+    distinct = searches.groupBy("field", "terms").agg(F.min(key).alias("_first"))
+    pairs = match_pairs(docs, distinct, paths, "_first", by)
+    counts = pairs.groupBy("_first", *by).agg(F.count(F.lit(1)).alias("n_docs"))
+    several = searches.join(distinct, ["field", "terms"]).join(counts, "_first").select(key, *by, "n_docs")
+    return single.unionByName(several)
 
 
 def confirmed_hits(
@@ -241,10 +254,7 @@ def best_matches(
     if not paths:
         return docs.select(F.lit(None).cast("long").alias(key), "_id", *carry, F.lit(1).alias("rank")).limit(0)
     wanted = _wanted(analyzed, paths, key, k)
-    index = value_index(docs, paths, carry)
-    values = wanted.select("_path", "_v").distinct()
-    if values.count() <= BROADCAST_MAX_ROWS:
-        index = index.join(F.broadcast(values), ["_path", "_v"], "left_semi")
+    index = _asked_only(value_index(docs, paths, carry), wanted)
     per_value = Window.partitionBy("_path", "_v").orderBy(*order)
     best = index.withColumn("_n", F.row_number().over(per_value)).filter(F.col("_n") <= F.lit(k_max)).drop("_n")
     hits = best.join(wanted, ["_path", "_v"]).select(key, k, "_id", *carry).distinct()

@@ -2,7 +2,7 @@
 
 import re
 
-from docweave.operators.search import TOKENS, SearchPath, match_pairs
+from docweave.operators.search import TOKENS, SearchPath, match_counts, match_pairs
 
 PATHS = {"tags": SearchPath(TOKENS, "tags", 1)}
 
@@ -27,3 +27,9 @@ def test_pairs_come_once_and_stay_where_they_arise(spark):
     found = match_pairs(*_tables(spark), PATHS)
     assert sorted(map(tuple, found.collect())) == [(1, "1"), (1, "2"), (2, "1"), (2, "2"), (3, "1"), (3, "2"), (4, "3")]
     assert not re.search(r"hashpartitioning\(query_id#\w+, _id#", _plan(found))
+
+
+def test_counts_hold_only_values_that_are_asked_for(spark):
+    counts = match_counts(*_tables(spark), PATHS, ("kind",))
+    assert sorted(map(tuple, counts.collect())) == [(1, "x", 2), (2, "x", 2), (3, "x", 2), (4, "y", 1)]
+    assert "LeftSemi" in _plan(counts)
