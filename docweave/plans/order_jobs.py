@@ -57,10 +57,12 @@ def order_records(spark: SparkSession, base_dir: str, orders: DataFrame | None =
 
     Pass some rows of the orders table as `orders` to read only theirs.
     Unknown keys give nulls and drop nothing; an order without lines has an empty list.
+    Lines and orders meet by the order key as text, the id of the documents, so that the
+    finished documents can be joined by `_id` where they lie.
     """
     some = orders is not None
     orders = orders if some else read_table(spark, base_dir, "orders")
-    lines = read_table(spark, base_dir, "lineitem")
+    lines = read_table(spark, base_dir, "lineitem").withColumn("_order", F.col("l_orderkey").cast("string"))
     if some:
         lines = lines.join(orders.select(F.col("o_orderkey").alias("l_orderkey")), "l_orderkey", "left_semi")
     nation = read_table(spark, base_dir, "nation").select("n_nationkey", "n_name")
@@ -75,7 +77,7 @@ def order_records(spark: SparkSession, base_dir: str, orders: DataFrame | None =
     line = F.struct("l_linenumber", "l_partkey", "l_quantity", "p_name")
     per_order = (
         lines.join(part, lines["l_partkey"] == part["p_partkey"], "left")
-        .groupBy("l_orderkey")
+        .groupBy("_order")
         .agg(F.sort_array(F.collect_list(line)).alias("_lines"))
     )
     typed = F.transform(
@@ -89,7 +91,7 @@ def order_records(spark: SparkSession, base_dir: str, orders: DataFrame | None =
     )
     return (
         orders.join(customer, orders["o_custkey"] == customer["c_custkey"], "left")
-        .join(per_order, orders["o_orderkey"] == per_order["l_orderkey"], "left")
+        .join(per_order, orders["o_orderkey"].cast("string") == per_order["_order"], "left")
         .select(
             F.col("o_orderkey").alias("order_key"),
             F.col("o_custkey").alias("cust_key"),

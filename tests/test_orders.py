@@ -59,7 +59,7 @@ def test_search_on_numbers_lists_and_unknown_fields(spark, data_root, docs):
         ids("memo", "x")
 
 
-def test_list_texts_are_romanized(spark, tmp_path):
+def _write_tables(spark, folder):
     """Made-up order rows with a Han part name."""
     tables = {
         "orders": ("select 1L o_orderkey, 9L o_custkey, 'O' o_orderstatus, 1D o_totalprice, "
@@ -71,6 +71,22 @@ def test_list_texts_are_romanized(spark, tmp_path):
         "pinyin_dict": "select '红' ch, 'hong' syllable, 1 freq union all select '茶', 'cha', 1",
     }
     for name, sql in tables.items():
-        spark.sql(sql).write.parquet(f"{tmp_path}/{name}.parquet")
+        spark.sql(sql).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_list_texts_are_romanized(spark, tmp_path):
+    _write_tables(spark, tmp_path)
     row = order_jobs.order_documents(spark, str(tmp_path), 1).first()
     assert row.lines[0].part_name.pinyin == ["hong", "cha", "tea"] and row.customer is None
+
+
+def test_documents_are_joined_by_id_where_they_lie(spark, tmp_path):
+    _write_tables(spark, tmp_path)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = order_jobs.order_documents(spark, str(tmp_path), 1).join(spark.createDataFrame([("2",)], "_id string"), "_id", "left_anti")
+        assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(_id#") == 1
+        assert [r._id for r in kept.collect()] == ["1"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
