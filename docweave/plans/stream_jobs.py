@@ -79,16 +79,12 @@ def stream_requests_without_change(
     base_dir: str,
     work_dir: str | None = None,
     span: str = "24 HOURS",
-    lateness: str = "40 days",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Index calls that no valid change of the same document followed within `span`.
-
-    The streams remember calls and changes for `span` and `lateness`, so that files may be read in any order.
-    """
+    """Index calls that no valid change of the same document followed within `span`."""
     work = _work_dir(spark, "unanswered", work_dir)
     requests = read_stream(spark, base_dir, "reindex_requests", max_files_per_trigger)
     changes = read_stream(spark, base_dir, "record_changes", max_files_per_trigger)
-    for query in watch_calls(requests, changes, work, span, lateness):
+    for query in watch_calls(requests, changes, work):
         query.awaitTermination()
     return unanswered_calls(spark, work, span, read_table(spark, base_dir, "record_changes"))

@@ -41,3 +41,19 @@ def test_restarts_with_more_files(spark, data_root, scratch):
             part.write.mode("append").parquet(f"{scratch}/tables/{name}.parquet")
         got = stream_requests_without_change(spark, f"{scratch}/tables", f"{scratch}/work").collect()
     assert len(got) == len(set(got)) and {tuple(r) for r in got} == expected(spark, base)
+
+
+def test_a_change_delivered_late_answers_an_old_call(spark, scratch):
+    def add(name, rows, schema):
+        df = spark.createDataFrame(rows, schema)
+        df.withColumn(df.columns[-1], F.col(df.columns[-1]).cast("timestamp")).coalesce(1).write.mode("append").parquet(f"{scratch}/tables/{name}.parquet")
+
+    calls = "request_id long, rec_id string, action string, requested_at string"
+    changes = "change_id long, rec_id string, op string, version_ms long, payload string, arrived_at string"
+    got = []
+    # Made-up calls and changes: the second delivery is half a year older than the first.
+    for k, day in enumerate(("2026-07-01", "2026-01-01")):
+        add("reindex_requests", [(2 * k, "a", "index", f"{day} 10:00:00"), (2 * k + 1, "b", "index", f"{day} 10:00:00")], calls)
+        add("record_changes", [(2 * k, "a", "delete", 1, None, f"{day} 10:00:00"), (2 * k + 1, "c", "delete", 1, None, "2026-07-05 00:00:00")], changes)
+        got.append({r.request_id for r in stream_requests_without_change(spark, f"{scratch}/tables", f"{scratch}/work").collect()})
+    assert got == [{1}, {1, 3}]
