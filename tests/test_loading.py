@@ -109,3 +109,9 @@ def test_winners_with_a_hot_key(spark):
         if key not in want or page > want[key][1]:
             want[key] = (seq, page)
     assert got == want
+
+
+def test_numbering_spreads_a_large_table_over_tasks(spark):
+    from docweave.operators.ordering import _target_partitions
+
+    assert _target_partitions(spark.range(1_000_001)) == 3
