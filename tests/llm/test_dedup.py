@@ -107,6 +107,12 @@ def test_near_copies(spark, texts):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(expected.values()))
 
 
+def test_near_copies_are_dropped_with_one_fingerprint_per_text_and_branch(spark, texts):
+    kept = simhash.drop_near_copies(spark.createDataFrame(rows_of(texts), SCHEMA))
+    # One branch keeps the rows without near copies, the other one row of each component.
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 2
+
+
 @pytest.mark.parametrize("block", [1 << 18, 7])
 def test_trie_join_finds_all_links(monkeypatch, block):
     monkeypatch.setattr(simhash, "BLOCK", block)
