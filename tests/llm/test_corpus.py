@@ -8,6 +8,7 @@ import time
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -157,6 +158,16 @@ def test_backoff_tells_chained_word_pairs_from_text(spark):
     assert got[4] < min(got[0], got[1]) - 0.05
 
 
+def test_backoff_asks_for_long_ngrams_only_where_both_shorter_ones_are_shared():
+    doc, hashes = np.array([0, 0, 0, 0, 1, 1, 1]), np.array([5, 9, 5, 7, 9, 5, 5], np.uint64)
+    # Of all documents together, with another batch: 9 four times, 5 five times, 7 once.
+    answered = pd.DataFrame({"part": [1, 0], "sums": [backoff._packed(np.array(x, np.uint64)) for x in ([4], [5, 1])]})
+    others = backoff._elsewhere(hashes, doc, np.ones(7, bool), answered)
+    assert others.tolist() == [3, 3, 3, 0, 3, 3, 3]
+    ends = np.array([False, True, True, True, False, True, True])
+    assert backoff._both_shared(others, ends).tolist() == [False, True, True, False, False, True, True]
+
+
 def test_ranking_separates_held_out_marks(spark, rows):
     docs = [(i, t if i % 2 else (t or "x").upper().replace(" ", "!! "), s) for i, t, s in rows if size(t) > 5]
     marks = spark.createDataFrame([(i, bool(i % 2)) for i, *_ in docs if i % 5] + [(None, True), (1, None)], "id long, good boolean")
